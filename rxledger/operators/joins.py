@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only when it is proven small.
+
+    The check counts at most ``max_rows + 1`` rows (a cheap bounded action on a
+    dimension table). Beyond the limit the DataFrame is returned unhinted and the
+    join is planned as a shuffle join, where adaptive execution can still pick a
+    broadcast from runtime sizes or split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
