@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rxledger.operators import expiry, handling, parties, products, profile, search, tax
 from rxledger.sources.records import to_records
 from rxledger.sources.tables import purchase_lines
+from rxledger.sqlref import TOTAL_GST, WITH_LINES, count0, money, party_id
 
 
 # Search and lookup -----------------------------------------------------------------
@@ -285,3 +286,265 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_records(spark: SparkSession, base_dir: str, max_rows: int | None = 100) -> DataFrame:
     """The first lines in file order with dates as text."""
     return to_records(purchase_lines(spark, base_dir), max_rows)
+
+
+# Reference SQL (DuckDB) for the jobs above at their default parameters -------------------
+# Each statement runs over views named after the tables and states what the job
+# returns, written independently of the DataFrame code so tests can compare the two.
+
+_EXPIRY_COLS = "product_name, manufacturer_name, batch_no, expiry_date, qty_packs, buyer_name, invoice_no, line_id"
+_HANDLING_COLS = ("line_id, invoice_no, invoice_date, product_name, manufacturer_name, drug_schedule, "
+                  "batch_no, expiry_date, qty_packs, supplier_name, buyer_name, cold_chain, narcotic_schedule")
+_NEWEST = "ORDER BY invoice_date DESC NULLS LAST, line_id"
+_FIRST_DATE = "arg_min(invoice_date, line_id) FILTER (WHERE invoice_date IS NOT NULL)"
+
+NEWEST_LINES_SQL = WITH_LINES + f"SELECT * FROM lines {_NEWEST} LIMIT 20"
+
+ALL_LINES_COUNT_SQL = WITH_LINES + (
+    "SELECT CAST(count(*) AS BIGINT) AS total_matches, CAST(least(count(*), 20) AS BIGINT) AS returned FROM lines")
+
+ALL_LINES_IN_FILE_ORDER_SQL = WITH_LINES + "SELECT * FROM lines ORDER BY line_id"
+
+INVOICE_REGISTER_SQL = WITH_LINES + f"""
+SELECT invoice_no, arg_min(supplier_name, line_id) AS supplier, arg_min(buyer_name, line_id) AS buyer,
+       {_FIRST_DATE} AS invoice_date, CAST(count(*) AS BIGINT) AS line_items,
+       {money('taxable_amount')} AS total_taxable, {money('cgst_amt')} AS total_cgst,
+       {TOTAL_GST} AS total_gst, {money('total_invoice_amt')} AS total_invoice_amt
+FROM lines GROUP BY invoice_no ORDER BY invoice_no"""
+
+SCHEDULE_H_NEWEST_SQL = WITH_LINES + f"SELECT * FROM lines WHERE lower(drug_schedule) = 'schedule h' {_NEWEST} LIMIT 50"
+
+SCHEDULE_H_COUNTS_SQL = WITH_LINES + (
+    "SELECT CAST(count(*) AS BIGINT) AS total_records, CAST(least(count(*), 50) AS BIGINT) AS returned "
+    "FROM lines WHERE lower(drug_schedule) = 'schedule h'")
+
+EXPIRING_IN_180_DAYS_SQL = WITH_LINES + (
+    f"SELECT {_EXPIRY_COLS} FROM lines WHERE expiry_date > current_date AND expiry_date <= current_date + 180 "
+    "ORDER BY expiry_date, line_id")
+
+EXPIRED_BY_TODAY_SQL = WITH_LINES + (
+    f"SELECT {_EXPIRY_COLS} FROM lines WHERE expiry_date <= current_date ORDER BY expiry_date, line_id")
+
+EXPIRY_COUNTS_TODAY_SQL = WITH_LINES + """
+SELECT strftime(current_date, '%Y-%m-%d') AS check_date, strftime(current_date + 180, '%Y-%m-%d') AS cutoff_date,
+       CAST(count_if(expiry_date > current_date AND expiry_date <= current_date + 180) AS BIGINT) AS expiring_soon_count,
+       CAST(count_if(expiry_date <= current_date) AS BIGINT) AS already_expired_count
+FROM lines"""
+
+EXPIRING_BEFORE_TODAY_SQL = WITH_LINES + (
+    f"SELECT {_EXPIRY_COLS} FROM lines WHERE expiry_date < current_date ORDER BY expiry_date, line_id")
+
+EXPIRY_EXPOSURE_TODAY_SQL = WITH_LINES + f"""
+SELECT {party_id('buyer_gst_no')} AS gstin, buyer_dl_no,
+       CAST(count_if(expiry_date <= current_date) AS BIGINT) AS expired_lines,
+       {count0("CASE WHEN expiry_date <= current_date THEN coalesce(qty_packs, 0) END")} AS expired_packs,
+       CAST(count_if(expiry_date > current_date AND expiry_date <= current_date + 180) AS BIGINT) AS expiring_lines,
+       {count0("CASE WHEN expiry_date > current_date AND expiry_date <= current_date + 180 THEN coalesce(qty_packs, 0) END")} AS expiring_packs,
+       {money("CASE WHEN expiry_date > current_date AND expiry_date <= current_date + 180 THEN taxable_amount END")} AS expiring_value
+FROM lines WHERE expiry_date <= current_date + 180
+GROUP BY 1, 2"""
+
+SHELF_LIFE_ANOMALIES_SQL = WITH_LINES + """
+SELECT line_id, 'expiry_not_after_mfg' AS issue, mfg_date, expiry_date, invoice_date FROM lines
+WHERE mfg_date IS NOT NULL AND expiry_date IS NOT NULL AND expiry_date <= mfg_date
+UNION ALL
+SELECT line_id, 'expired_at_sale', mfg_date, expiry_date, invoice_date FROM lines
+WHERE invoice_date IS NOT NULL AND expiry_date IS NOT NULL AND expiry_date <= invoice_date"""
+
+ALL_SUPPLIERS_POOLED_SQL = WITH_LINES + f"""
+SELECT arg_min(supplier_name, line_id) AS supplier_name, arg_min(supplier_gst_no, line_id) AS supplier_gst,
+       CAST(count(DISTINCT supplier_name) AS BIGINT) AS matched_parties,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS total_invoices, CAST(count(*) AS BIGINT) AS total_line_items,
+       {money('taxable_amount')} AS total_taxable_amount, {TOTAL_GST} AS total_gst_collected,
+       {money('total_invoice_amt')} AS total_invoice_amount
+FROM lines HAVING count(*) > 0"""
+
+TOP_PRODUCTS_BY_TAXABLE_SQL = WITH_LINES + f"""
+SELECT product_name, {money('taxable_amount')} AS total_taxable_amount FROM lines GROUP BY product_name
+ORDER BY total_taxable_amount DESC, product_name LIMIT 10"""
+
+ALL_SUPPLIER_INVOICES_SQL = WITH_LINES + f"""
+SELECT invoice_no, {_FIRST_DATE} AS date, arg_min(buyer_name, line_id) AS buyer,
+       CAST(count(*) AS BIGINT) AS items, {money('total_invoice_amt')} AS total_amt
+FROM lines GROUP BY invoice_no ORDER BY invoice_no"""
+
+ALL_BUYERS_POOLED_SQL = WITH_LINES + f"""
+SELECT arg_min(buyer_name, line_id) AS buyer_name, arg_min(buyer_gst_no, line_id) AS buyer_gst,
+       CAST(count(DISTINCT buyer_name) AS BIGINT) AS matched_parties,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS total_invoices,
+       CAST(count(*) AS BIGINT) AS total_products_purchased, {money('total_invoice_amt')} AS total_spend,
+       {count0('qty_packs')} AS total_quantity_packs
+FROM lines HAVING count(*) > 0"""
+
+SCHEDULE_MIX_SQL = WITH_LINES + """
+SELECT drug_schedule, CAST(count(*) AS BIGINT) AS line_count FROM lines GROUP BY drug_schedule
+ORDER BY line_count DESC, drug_schedule"""
+
+TOP_PRODUCTS_BY_PACKS_SQL = WITH_LINES + f"""
+SELECT product_name, {count0('qty_packs')} AS total_qty_packs FROM lines GROUP BY product_name
+ORDER BY total_qty_packs DESC, product_name LIMIT 10"""
+
+GST_PAID_PER_BUYER_SQL = WITH_LINES + f"""
+SELECT buyer_name, {money('taxable_amount')} AS taxable_amount, {TOTAL_GST} AS total_gst,
+       {money('total_invoice_amt')} AS total_invoice
+FROM lines GROUP BY buyer_name ORDER BY total_gst DESC, buyer_name"""
+
+SUPPLIER_SCORECARDS_SQL = WITH_LINES + f"""
+SELECT {party_id('supplier_gst_no')} AS gstin, arg_min(supplier_name, line_id) AS supplier_name,
+       CAST(count(DISTINCT supplier_name) AS BIGINT) AS name_variants,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS total_invoices, CAST(count(*) AS BIGINT) AS total_line_items,
+       {money('taxable_amount')} AS total_taxable_amount, {TOTAL_GST} AS total_gst_collected,
+       {money('total_invoice_amt')} AS total_invoice_amount,
+       min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date
+FROM lines GROUP BY 1"""
+
+BUYER_SCORECARDS_SQL = WITH_LINES + f"""
+SELECT {party_id('buyer_gst_no')} AS gstin, buyer_dl_no, arg_min(buyer_name, line_id) AS buyer_name,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS total_invoices,
+       CAST(count(*) AS BIGINT) AS total_products_purchased, {money('total_invoice_amt')} AS total_spend,
+       {count0('qty_packs')} AS total_quantity_packs,
+       CAST(count(DISTINCT nullif({party_id('drug_schedule')}, '')) AS BIGINT) AS schedules
+FROM lines GROUP BY 1, 2"""
+
+TOP_5_BUYERS_PER_SUPPLIER_SQL = WITH_LINES + f"""
+SELECT supplier_gstin, buyer_gstin, spend, rank FROM (
+  SELECT supplier_gstin, buyer_gstin, spend,
+         CAST(row_number() OVER (PARTITION BY supplier_gstin ORDER BY spend DESC, buyer_gstin) AS INTEGER) AS rank
+  FROM (SELECT {party_id('supplier_gst_no')} AS supplier_gstin, {party_id('buyer_gst_no')} AS buyer_gstin,
+               {money('total_invoice_amt')} AS spend
+        FROM lines WHERE {party_id('supplier_gst_no')} <> '' AND {party_id('buyer_gst_no')} <> '' GROUP BY 1, 2))
+WHERE rank <= 5"""
+
+BUYER_INTERVALS_SQL = WITH_LINES + f"""
+SELECT gstin, CAST(count(*) AS BIGINT) AS invoice_days, max(invoice_date) AS last_invoice_date,
+       CAST(avg(gap) AS DOUBLE) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM (SELECT gstin, invoice_date, date_diff('day', lag(invoice_date) OVER (PARTITION BY gstin ORDER BY invoice_date),
+             invoice_date) AS gap
+      FROM (SELECT DISTINCT {party_id('buyer_gst_no')} AS gstin, invoice_date FROM lines
+            WHERE invoice_date IS NOT NULL AND {party_id('buyer_gst_no')} <> ''))
+GROUP BY gstin"""
+
+NAME_VARIANTS_SQL = WITH_LINES + f"""
+SELECT side, gstin, name, lines, variants FROM (
+  SELECT side, gstin, name, CAST(count(*) AS BIGINT) AS lines,
+         CAST(count(*) OVER (PARTITION BY side, gstin) AS BIGINT) AS variants
+  FROM (SELECT 'supplier' AS side, {party_id('supplier_gst_no')} AS gstin, supplier_name AS name FROM lines
+        UNION ALL
+        SELECT 'buyer', {party_id('buyer_gst_no')}, buyer_name FROM lines)
+  WHERE gstin <> '' GROUP BY side, gstin, name)
+WHERE variants >= 2"""
+
+FREE_GOODS_SQL = WITH_LINES + f"""
+SELECT gstin, billed_packs, free_packs, lines_with_free,
+       CASE WHEN billed_packs <> 0 THEN CAST(free_packs AS DOUBLE) / billed_packs END AS free_ratio
+FROM (SELECT {party_id('supplier_gst_no')} AS gstin, {count0('qty_packs')} AS billed_packs,
+             {count0('free_qty')} AS free_packs, CAST(count_if(free_qty > 0) AS BIGINT) AS lines_with_free
+      FROM lines GROUP BY 1)"""
+
+TOP_PRODUCTS_SQL = WITH_LINES + f"""
+SELECT product_name, manufacturer_name, {money('taxable_amount')} AS total_taxable_amount,
+       {count0('qty_packs')} AS total_qty_packs,
+       CAST(sum(mrp_per_pack) AS DOUBLE) / count(mrp_per_pack) AS avg_mrp,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices
+FROM lines GROUP BY product_name, manufacturer_name
+ORDER BY total_taxable_amount DESC NULLS LAST, product_name, manufacturer_name LIMIT 10"""
+
+TOP_PRODUCTS_BY_SPEND_SQL = WITH_LINES + f"""
+SELECT product_name, {money('total_invoice_amt')} AS total_spend FROM lines GROUP BY product_name
+ORDER BY total_spend DESC, product_name LIMIT 5"""
+
+TOP_SCHEDULE_H_SUPPLIER_SQL = WITH_LINES + f"""
+SELECT supplier_name, {count0('qty_packs')} AS total_qty_packs, CAST(count(*) AS BIGINT) AS lines
+FROM lines WHERE lower(drug_schedule) = 'schedule h' GROUP BY supplier_name
+ORDER BY total_qty_packs DESC, supplier_name LIMIT 1"""
+
+SCHEDULE_H_MEAN_MRP_SQL = WITH_LINES + """
+SELECT CAST(count(*) AS BIGINT) AS lines, CAST(sum(mrp_per_pack) AS DOUBLE) / count(mrp_per_pack) AS avg_mrp
+FROM lines WHERE lower(drug_schedule) = 'schedule h'"""
+
+HIGHEST_DISCOUNT_INVOICES_SQL = WITH_LINES + """
+SELECT invoice_no, max(discount_pct) AS discount_pct, CAST(count(*) AS BIGINT) AS lines_at_max
+FROM lines WHERE discount_pct = (SELECT max(discount_pct) FROM lines) GROUP BY invoice_no"""
+
+LATEST_MONTH_LINES_SQL = WITH_LINES + """
+SELECT * FROM lines
+WHERE date_trunc('month', invoice_date) = (SELECT date_trunc('month', max(invoice_date)) FROM lines)
+ORDER BY line_id"""
+
+MANUFACTURER_MONTHS_SQL = WITH_LINES + f"""
+SELECT manufacturer_name AS manufacturer, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS lines, {count0('qty_packs')} AS packs, {money('taxable_amount')} AS taxable_amount,
+       CAST(count(DISTINCT product_name) AS BIGINT) AS products,
+       CAST(count(DISTINCT nullif({party_id('buyer_gst_no')}, '')) AS BIGINT) AS buyers
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY 1, 2"""
+
+SUPPLIER_SCHEDULE_SHARE_SQL = WITH_LINES + f"""
+SELECT schedule, supplier_gstin, packs,
+       CASE WHEN sum(packs) OVER (PARTITION BY schedule) <> 0
+            THEN CAST(packs AS DOUBLE) / sum(packs) OVER (PARTITION BY schedule) END AS share
+FROM (SELECT {party_id('drug_schedule')} AS schedule, {party_id('supplier_gst_no')} AS supplier_gstin,
+             {count0('qty_packs')} AS packs
+      FROM lines WHERE {party_id('drug_schedule')} <> '' GROUP BY 1, 2)"""
+
+NARCOTIC_REGISTER_SQL = WITH_LINES + f"""
+SELECT buyer_dl_no, product_name, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS lines, {count0('coalesce(qty_packs, 0) + coalesce(free_qty, 0)')} AS packs,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices
+FROM lines WHERE upper(narcotic_schedule) = 'YES' GROUP BY 1, 2, 3"""
+
+GST_BY_INVOICE_SQL = WITH_LINES + f"""
+SELECT invoice_no AS group_key, {money('taxable_amount')} AS taxable_amount, {money('cgst_amt')} AS cgst_amount,
+       {money('sgst_amt')} AS sgst_amount, {money('igst_amt')} AS igst_amount,
+       {money('total_invoice_amt')} AS total_invoice, {TOTAL_GST} AS total_gst
+FROM lines GROUP BY invoice_no ORDER BY total_invoice DESC, group_key"""
+
+GST_GRAND_TOTALS_SQL = WITH_LINES + f"""
+SELECT {money('taxable_amount')} AS total_taxable, {money('cgst_amt')} AS total_cgst, {money('sgst_amt')} AS total_sgst,
+       {money('igst_amt')} AS total_igst, {TOTAL_GST} AS total_gst, {money('total_invoice_amt')} AS grand_total_inv
+FROM lines"""
+
+GST_ROLLUP_SQL = WITH_LINES + f"""
+SELECT CASE grouping(gstin, month) WHEN 0 THEN 'month' WHEN 1 THEN 'supplier' ELSE 'total' END AS level,
+       gstin, month, CAST(count(*) AS BIGINT) AS lines, {money('taxable_amount')} AS taxable_amount,
+       {money('cgst_amt')} AS cgst_amount, {money('sgst_amt')} AS sgst_amount, {money('igst_amt')} AS igst_amount,
+       {money('total_invoice_amt')} AS total_invoice
+FROM (SELECT {party_id('supplier_gst_no')} AS gstin, CAST(date_trunc('month', invoice_date) AS DATE) AS month, *
+      EXCLUDE (invoice_date) FROM lines WHERE invoice_date IS NOT NULL)
+GROUP BY ROLLUP (gstin, month)"""
+
+COLD_CHAIN_LINES_SQL = WITH_LINES + f"SELECT {_HANDLING_COLS} FROM lines WHERE upper(cold_chain) = 'YES' ORDER BY line_id"
+
+NARCOTIC_FLAG_LINES_SQL = WITH_LINES + (
+    f"SELECT {_HANDLING_COLS} FROM lines WHERE upper(narcotic_schedule) = 'YES' ORDER BY line_id")
+
+HANDLING_COUNTS_SQL = WITH_LINES + """
+SELECT CAST(count_if(upper(cold_chain) = 'YES') AS BIGINT) AS cold_chain_count,
+       CAST(count_if(upper(narcotic_schedule) = 'YES') AS BIGINT) AS narcotic_count FROM lines"""
+
+SCHEDULE_FLAG_MISMATCH_SQL = WITH_LINES + """
+SELECT line_id, invoice_no, product_name, drug_schedule, narcotic_schedule,
+       CASE WHEN x AND NOT flag THEN 'unflagged_x' ELSE 'flagged_other' END AS kind
+FROM (SELECT *, upper(regexp_replace(drug_schedule, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g')) = 'SCHEDULE X' AS x,
+             upper(regexp_replace(narcotic_schedule, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g')) IN ('YES', 'Y') AS flag
+      FROM lines)
+WHERE (x AND NOT flag) OR (flag AND NOT x)"""
+
+PROFILE_SQL = WITH_LINES + """
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       'invoice_no,invoice_date,supplier_name,supplier_dl_no,supplier_gst_no,buyer_name,buyer_dl_no,buyer_gst_no,product_name,manufacturer_name,hsn_code,drug_schedule,batch_no,mfg_date,expiry_date,pack_size,qty_packs,free_qty,mrp_per_pack,purchase_rate,discount_pct,taxable_amount,gst_pct,cgst_pct,cgst_amt,sgst_pct,sgst_amt,igst_pct,igst_amt,total_invoice_amt,po_no,cold_chain,narcotic_schedule,remarks' AS columns,
+       min(invoice_date) AS date_from, max(invoice_date) AS date_to
+FROM lines"""
+
+DISTINCT_VALUES_SQL = WITH_LINES + """
+SELECT dimension, value, min(line_id) AS first_line_id FROM (
+  SELECT 'supplier' AS dimension, supplier_name AS value, line_id FROM lines
+  UNION ALL SELECT 'buyer', buyer_name, line_id FROM lines
+  UNION ALL SELECT 'product', product_name, line_id FROM lines
+  UNION ALL SELECT 'schedule', drug_schedule, line_id FROM lines)
+GROUP BY dimension, value"""
+
+FIRST_100_RECORDS_SQL = WITH_LINES + """
+SELECT * REPLACE (coalesce(strftime(invoice_date, '%Y-%m-%d'), '') AS invoice_date,
+                  coalesce(strftime(mfg_date, '%Y-%m-%d'), '') AS mfg_date,
+                  coalesce(strftime(expiry_date, '%Y-%m-%d'), '') AS expiry_date)
+FROM lines ORDER BY line_id LIMIT 100"""

@@ -74,3 +74,35 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 def purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned purchase lines read from ``<base_dir>/invoice_lines.parquet``."""
     return clean_lines(read_invoice_lines(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the cleaning step, over a view named ``invoice_lines``.
+# Report SQL wraps it as ``WITH lines AS (...)``; it is the same definition as
+# ``clean_lines`` written independently, so the two can be compared.
+_MISSING = "('NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'nan', 'NaN')"
+
+
+def _sql_text(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} IN {_MISSING} THEN '' ELSE {c} END AS {c}"
+
+
+def _sql_month(c: str) -> str:
+    pos = (f"list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], "
+           f"lower(substr({c}, 1, 3)))")
+    yy = f"CAST(substr({c}, 5, 2) AS INTEGER)"
+    return (f"CASE WHEN regexp_full_match({c}, '[A-Za-z]{{3}}-[0-9]{{2}}') AND {pos} IS NOT NULL "
+            f"THEN make_date(CASE WHEN {yy} < 69 THEN 2000 + {yy} ELSE 1900 + {yy} END, {pos}, 1) END AS {c}")
+
+
+def _sql_clean_column(c: str) -> str:
+    if c == "invoice_date":
+        return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END AS {c}")
+    if c in DATE_COLUMNS:
+        return _sql_month(c)
+    if c in TEXT_COLUMNS:
+        return _sql_text(c)
+    return c
+
+
+CLEAN_LINES_SQL = "SELECT " + ", ".join(_sql_clean_column(c) for c in LINE_COLUMNS) + " FROM invoice_lines"
