@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,3 +115,41 @@ def narcotic_register_monthly(lines: DataFrame) -> DataFrame:
                  sum0(F.coalesce(F.col("qty_packs"), F.lit(0)) + F.coalesce(F.col("free_qty"), F.lit(0)))
                  .alias("packs"),
                  F.count_distinct("invoice_no").alias("invoices")))
+
+
+def product_price_history(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """One row each time a product's MRP differs from its previous line (by invoice date, line)."""
+    from rxledger.operators.sequence import with_previous
+
+    dated = (lines.filter(F.col("invoice_date").isNotNull() & F.col("mrp_per_pack").isNotNull())
+             .select("product_name", "manufacturer_name", "line_id", "invoice_date", "mrp_per_pack"))
+    seq = with_previous(dated, ["product_name", "manufacturer_name"],
+                        [F.col("invoice_date"), F.col("line_id")], ["mrp_per_pack"],
+                        num_partitions=num_partitions)
+    return (seq.filter(~F.col("prev_exists") | (F.col("prev_mrp_per_pack") != F.col("mrp_per_pack")))
+            .select("product_name", "manufacturer_name", "line_id", "invoice_date", "mrp_per_pack",
+                    F.col("prev_mrp_per_pack").alias("previous_mrp")))
+
+
+def rate_outlier_lines(raw: DataFrame, high: float = 1.5, low: float = 0.5) -> DataFrame:
+    """Lines whose purchase rate is above ``high`` or below ``low`` times the product's median.
+
+    The median is the lower middle value (the ceil(n/2)-th smallest). It is found
+    exactly from (product, rate) counts: the lines are first reduced to one row
+    per distinct rate, and a running count over those rows locates the middle,
+    so no task ever holds all lines of a popular product.
+    """
+    keys = ["product_name", "manufacturer_name"]
+    rated = raw.filter(F.col("purchase_rate").isNotNull())
+    counts = rated.groupBy(*keys, "purchase_rate").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("purchase_rate").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_c").over(Window.partitionBy(*keys))
+    medians = (counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", total)
+               .filter(F.col("_cum") >= F.ceil(F.col("_n") / 2))
+               .groupBy(*keys).agg(F.min("purchase_rate").alias("median_rate")))
+    j = rated.select("line_id", *keys, "purchase_rate").join(medians, keys)
+    hi = F.lit(decimal.Decimal(str(high)))
+    lo = F.lit(decimal.Decimal(str(low)))
+    return (j.filter((F.col("purchase_rate") > F.col("median_rate") * hi)
+                     | (F.col("purchase_rate") < F.col("median_rate") * lo))
+            .select("line_id", *keys, "purchase_rate", "median_rate"))

@@ -548,3 +548,35 @@ SELECT * REPLACE (coalesce(strftime(invoice_date, '%Y-%m-%d'), '') AS invoice_da
                   coalesce(strftime(mfg_date, '%Y-%m-%d'), '') AS mfg_date,
                   coalesce(strftime(expiry_date, '%Y-%m-%d'), '') AS expiry_date)
 FROM lines ORDER BY line_id LIMIT 100"""
+
+
+def rate_outlier_lines(spark: SparkSession, base_dir: str, high: float = 1.5, low: float = 0.5) -> DataFrame:
+    """Lines whose purchase rate is far from the product's median rate."""
+    from rxledger.sources.tables import read_invoice_lines
+
+    return products.rate_outlier_lines(read_invoice_lines(spark, base_dir), high, low)
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MRP changes per product and manufacturer over invoice time."""
+    return products.product_price_history(purchase_lines(spark, base_dir))
+
+
+RATE_OUTLIERS_SQL = """
+WITH r AS (SELECT line_id, product_name, manufacturer_name, purchase_rate FROM invoice_lines
+           WHERE purchase_rate IS NOT NULL),
+o AS (SELECT product_name, manufacturer_name, purchase_rate,
+             row_number() OVER (PARTITION BY product_name, manufacturer_name ORDER BY purchase_rate) AS k,
+             count(*) OVER (PARTITION BY product_name, manufacturer_name) AS n FROM r),
+m AS (SELECT product_name, manufacturer_name, purchase_rate AS median_rate FROM o WHERE k = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT r.line_id, r.product_name, r.manufacturer_name, r.purchase_rate, m.median_rate
+FROM r JOIN m ON r.product_name IS NOT DISTINCT FROM m.product_name
+             AND r.manufacturer_name IS NOT DISTINCT FROM m.manufacturer_name
+WHERE r.purchase_rate > m.median_rate * 1.5 OR r.purchase_rate < m.median_rate * 0.5"""
+
+PRICE_CHANGES_SQL = WITH_LINES + """
+SELECT product_name, manufacturer_name, line_id, invoice_date, mrp_per_pack, previous_mrp FROM (
+  SELECT *, lag(mrp_per_pack) OVER w AS previous_mrp, row_number() OVER w AS k
+  FROM lines WHERE invoice_date IS NOT NULL AND mrp_per_pack IS NOT NULL
+  WINDOW w AS (PARTITION BY product_name, manufacturer_name ORDER BY invoice_date, line_id))
+WHERE k = 1 OR mrp_per_pack <> previous_mrp"""

@@ -8,16 +8,25 @@ and nothing has to be cleared.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error if none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    On a cluster it must be configured. In local mode, where driver and
+    executors share one machine, an unset folder is replaced by a fresh
+    temporary one, registered as the context's checkpoint directory.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxledger-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir (or call "
@@ -36,3 +45,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
