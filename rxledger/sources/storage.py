@@ -39,12 +39,10 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared folder when only the conf names it."""
+def prepare_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the shared folder the session names."""
     if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
