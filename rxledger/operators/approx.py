@@ -9,20 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import party_id
+from rxledger.operators.joins import small_side
 
 
-def approx_distinct_buyers_per_supplier(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact line counts and HyperLogLog++ distinct-buyer estimates per supplier tax id.
+def approx_distinct_buyers_per_supplier(raw: DataFrame, rsd: float = 0.02,
+                                        exact_below: int = 2000) -> DataFrame:
+    """Exact line counts and distinct-buyer estimates per supplier tax id.
 
-    With ``rsd=0.005`` the sketch has 2^16 registers (48 KB per supplier): the
-    standard error is about 0.5%, and small counts are exact unless two buyers
-    share a register, which for n buyers happens with probability about
-    n^2 / 2^17.
+    Each supplier's buyers go into a HyperLogLog++ sketch. With ``rsd=0.02``
+    (2^12 registers, 3 KB per supplier) the standard error of a large count is
+    about 2%, so 5% is two and a half standard errors. Small counts are where
+    one register collision already costs several percent, so suppliers
+    estimated below ``exact_below`` buyers are counted exactly in a second,
+    bounded pass over their distinct (supplier, buyer) pairs; at most about
+    ``exact_below`` pairs per such supplier are shuffled.
     """
     ids = (raw.select(party_id("supplier_gst_no").alias("gstin"), party_id("buyer_gst_no").alias("buyer"))
            .filter((F.col("gstin") != "") & (F.col("buyer") != "")))
-    return ids.groupBy("gstin").agg(F.count(F.lit(1)).alias("lines"),
-                                    F.approx_count_distinct("buyer", rsd).alias("approx_buyers"))
+    est = ids.groupBy("gstin").agg(F.count(F.lit(1)).alias("lines"),
+                                   F.approx_count_distinct("buyer", rsd).alias("_est"))
+    small = small_side(est.filter(F.col("_est") < exact_below).select("gstin"))
+    exact = (ids.join(small, "gstin", "left_semi").distinct()
+             .groupBy("gstin").agg(F.count(F.lit(1)).alias("_exact")))
+    return (est.join(exact, "gstin", "left")
+            .select("gstin", "lines", F.coalesce("_exact", "_est").cast("bigint").alias("approx_buyers")))
 
 
 def approx_mrp_quantiles_by_schedule(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

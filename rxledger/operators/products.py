@@ -147,7 +147,10 @@ def rate_outlier_lines(raw: DataFrame, high: float = 1.5, low: float = 0.5) -> D
     medians = (counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", total)
                .filter(F.col("_cum") >= F.ceil(F.col("_n") / 2))
                .groupBy(*keys).agg(F.min("purchase_rate").alias("median_rate")))
-    j = rated.select("line_id", *keys, "purchase_rate").join(medians, keys)
+    # Null names form a group of their own, so the join back is null-safe.
+    m = medians.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "median_rate")
+    cond = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
+    j = rated.select("line_id", *keys, "purchase_rate").join(m, cond)
     hi = F.lit(decimal.Decimal(str(high)))
     lo = F.lit(decimal.Decimal(str(low)))
     return (j.filter((F.col("purchase_rate") > F.col("median_rate") * hi)
