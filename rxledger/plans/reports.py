@@ -580,3 +580,11 @@ SELECT product_name, manufacturer_name, line_id, invoice_date, mrp_per_pack, pre
   FROM lines WHERE invoice_date IS NOT NULL AND mrp_per_pack IS NOT NULL
   WINDOW w AS (PARTITION BY product_name, manufacturer_name ORDER BY invoice_date, line_id))
 WHERE k = 1 OR mrp_per_pack <> previous_mrp"""
+
+
+def natural_language_answer(spark: SparkSession, base_dir: str,
+                            question: str = "Which supplier sold the most Schedule H drugs?") -> DataFrame:
+    """A prose answer to a question of one of the documented forms."""
+    from rxledger.operators.questions import answer_question
+
+    return answer_question(purchase_lines(spark, base_dir), question)

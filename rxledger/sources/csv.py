@@ -50,9 +50,9 @@ def read_purchases_csv(spark: SparkSession, path: str, multi_line: bool = False)
         t = RAW_TYPES.get(c, T.StringType())
         if isinstance(t, T.LongType):
             # '50.0' is a valid count; read through a decimal so it is not lost.
-            cols.append(F.try_cast(F.trim(src), "decimal(38,6)").cast("bigint").alias(c))
+            cols.append(F.trim(src).try_cast("decimal(38,6)").cast("bigint").alias(c))
         elif isinstance(t, T.DecimalType):
-            cols.append(F.try_cast(F.trim(src), t).alias(c))
+            cols.append(F.trim(src).try_cast(t).alias(c))
         else:
             cols.append(src.alias(c))
     return numbered.select(*cols)

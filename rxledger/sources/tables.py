@@ -46,7 +46,28 @@ def read_drug_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
         "shelf_life_months", "listed_on")
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def parse_invoice_dates(raw: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """``invoice_date`` text to a date; text that is not a valid date in ``fmt`` becomes null.
+
+    With the default format the text must be exactly ``yyyy-MM-dd`` (four-digit
+    year, two-digit month and day); other formats are read with ``try_to_date``.
+    """
+    c = F.col("invoice_date")
+    parsed = parse_iso_date(c) if fmt == "yyyy-MM-dd" else F.try_to_date(c, fmt)
+    return raw.withColumn("invoice_date", parsed)
+
+
+def parse_month_dates(raw: DataFrame) -> DataFrame:
+    """``mfg_date`` and ``expiry_date`` such as ``Mar-26`` to the first day of the month."""
+    return raw.withColumns({c: parse_month_year(c) for c in ("mfg_date", "expiry_date")})
+
+
+def fill_missing_text(raw: DataFrame) -> DataFrame:
+    """Null and missing-value tokens become '' in every text column; numbers and dates stay null."""
+    return raw.withColumns({c: blank_if_missing(c) for c in TEXT_COLUMNS if c in raw.columns})
+
+
+def clean_lines(raw: DataFrame, invoice_date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Typed, cleaned purchase lines: one output row per input row.
 
     * ``invoice_date`` becomes a date when it is exactly a valid yyyy-MM-dd date.
@@ -56,19 +77,11 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     * Numbers keep their values and nulls; ``line_id``, ``src_file`` and
       ``loaded_at`` pass through.
 
-    This is a narrow projection, so it fuses into whatever scan and stage follows.
+    The steps are narrow projections that Catalyst collapses into one, so they
+    fuse into whatever scan and stage follows.
     """
-    cols = []
-    for c in LINE_COLUMNS:
-        if c == "invoice_date":
-            cols.append(parse_iso_date(c).alias(c))
-        elif c in DATE_COLUMNS:
-            cols.append(parse_month_year(c).alias(c))
-        elif c in TEXT_COLUMNS:
-            cols.append(blank_if_missing(c).alias(c))
-        else:
-            cols.append(F.col(c))
-    return raw.select(*cols)
+    out = fill_missing_text(parse_month_dates(parse_invoice_dates(raw, invoice_date_format)))
+    return out.select(*LINE_COLUMNS)
 
 
 def purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:

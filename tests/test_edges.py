@@ -174,3 +174,24 @@ def test_results_survive_repartition(lines):
     a = sorted(tax.gst_breakdown(lines, "buyer").collect())
     b = sorted(tax.gst_breakdown(lines.repartition(7), "buyer").collect())
     assert a == b
+
+
+def test_json_export_keeps_null_fields(spark, lines):
+    import json
+    import os
+    import tempfile
+
+    from rxledger.sources.records import write_records_json
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-json-", dir="/tmp"), "records")
+    write_records_json(to_records(lines, None).coalesce(1), out)
+    part = [f for f in os.listdir(out) if f.endswith(".json")][0]
+    recs = [json.loads(x) for x in open(os.path.join(out, part), encoding="utf-8")]
+    assert [r["line_id"] for r in recs] == [1, 2, 3, 4]
+    assert recs[2]["invoice_date"] == "" and recs[2]["qty_packs"] is None and "qty_packs" in recs[2]
+
+
+def test_invoice_date_format_option(spark):
+    df = spark.createDataFrame([raw_row(1, invoice_date="03-04-2024")], RAW_LINE_SCHEMA)
+    assert clean_lines(df, "dd-MM-yyyy").first().invoice_date == dt.date(2024, 4, 3)
+    assert clean_lines(df).first().invoice_date is None
