@@ -92,3 +92,42 @@ def shelf_life_anomalies(lines: DataFrame) -> DataFrame:
     return (lines.select("line_id", "mfg_date", "expiry_date", "invoice_date",
                          F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
             .select("line_id", "issue", "mfg_date", "expiry_date", "invoice_date"))
+
+
+def batch_key(c: str | Column = "batch_no") -> Column:
+    """A batch number as compared for recalls: surrounding white space removed, upper-cased."""
+    from rxledger.functions.text import strip_ws
+
+    return F.upper(strip_ws(c))
+
+
+def _trace(lines: DataFrame) -> DataFrame:
+    return (lines.groupBy("buyer_gst_no", "buyer_name")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 sum0(F.coalesce(F.col("qty_packs"), F.lit(0)) + F.coalesce(F.col("free_qty"), F.lit(0)))
+                 .alias("packs"),
+                 F.count_distinct("invoice_no").alias("invoices"),
+                 F.min("invoice_date").alias("first_invoice_date"),
+                 F.max("invoice_date").alias("last_invoice_date")))
+
+
+def batch_trace(lines: DataFrame, batch_no: str, manufacturer: str | None = "") -> DataFrame:
+    """Every buyer that received a batch, for a recall: lines, packs with free packs,
+    invoices and the first and last invoice dates."""
+    from rxledger.functions.text import match_text
+
+    picked = lines.filter(batch_key() == F.lit(batch_no.strip().upper()))
+    if manufacturer:
+        picked = picked.filter(match_text("manufacturer_name", manufacturer))
+    return _trace(picked)
+
+
+def latest_batch_trace(lines: DataFrame) -> DataFrame:
+    """``batch_trace`` for the batch on the most recently delivered line that names one.
+
+    The batch is found by a one-row aggregate joined back as a broadcast, so the
+    choice stays on the cluster.
+    """
+    latest = (lines.filter(batch_key() != "")
+              .agg(F.max_by(batch_key(), F.col("line_id")).alias("_batch")))
+    return _trace(lines.join(F.broadcast(latest), batch_key() == F.col("_batch")).drop("_batch"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxledger.operators import expiry, handling, parties, products, profile, search, tax
 from rxledger.sources.records import to_records
-from rxledger.sources.tables import purchase_lines
+from rxledger.sources.tables import clean_lines, purchase_lines, read_invoice_lines
 from rxledger.sqlref import TOTAL_GST, WITH_LINES, count0, money, party_id
 
 
@@ -34,10 +34,11 @@ def search_counts(spark: SparkSession, base_dir: str, q: str = "", search_in: st
 def invoice_line_lookup(spark: SparkSession, base_dir: str,
                         invoice_numbers: str | None = None) -> DataFrame:
     """Lines of the listed invoices in file order; with no list, every invoice."""
-    lines = purchase_lines(spark, base_dir)
     if invoice_numbers is None:
-        return lines.orderBy("line_id")
-    return search.invoice_line_lookup(lines, invoice_numbers)
+        # Sort the raw rows, then clean: cleaning commutes with the order and
+        # then runs once, after the shuffle, in parallel over the sorted ranges.
+        return clean_lines(read_invoice_lines(spark, base_dir).orderBy("line_id"))
+    return search.invoice_line_lookup(purchase_lines(spark, base_dir), invoice_numbers)
 
 
 def invoice_summary(spark: SparkSession, base_dir: str,
@@ -284,8 +285,17 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_records(spark: SparkSession, base_dir: str, max_rows: int | None = 100) -> DataFrame:
-    """The first lines in file order with dates as text."""
-    return to_records(purchase_lines(spark, base_dir), max_rows)
+    """The first lines in file order with dates as text.
+
+    The limit is taken on the raw rows before cleaning and formatting, which
+    only then touch ``max_rows`` rows.
+    """
+    raw = read_invoice_lines(spark, base_dir)
+    if max_rows is not None:
+        if max_rows < 0:
+            raise ValueError(f"max_rows must not be negative, got {max_rows}")
+        raw = raw.orderBy("line_id").limit(max_rows)
+    return to_records(clean_lines(raw), None)
 
 
 # Reference SQL (DuckDB) for the jobs above at their default parameters -------------------
@@ -552,8 +562,6 @@ FROM lines ORDER BY line_id LIMIT 100"""
 
 def rate_outlier_lines(spark: SparkSession, base_dir: str, high: float = 1.5, low: float = 0.5) -> DataFrame:
     """Lines whose purchase rate is far from the product's median rate."""
-    from rxledger.sources.tables import read_invoice_lines
-
     return products.rate_outlier_lines(read_invoice_lines(spark, base_dir), high, low)
 
 
@@ -588,3 +596,22 @@ def natural_language_answer(spark: SparkSession, base_dir: str,
     from rxledger.operators.questions import answer_question
 
     return answer_question(purchase_lines(spark, base_dir), question)
+
+
+def batch_trace(spark: SparkSession, base_dir: str, batch_no: str | None = None,
+                manufacturer: str = "") -> DataFrame:
+    """Buyers that received a batch; with no batch given, the most recently delivered one."""
+    lines = purchase_lines(spark, base_dir)
+    if batch_no is None:
+        return expiry.latest_batch_trace(lines)
+    return expiry.batch_trace(lines, batch_no, manufacturer)
+
+
+LATEST_BATCH_TRACE_SQL = WITH_LINES + """,
+b AS (SELECT *, upper(regexp_replace(batch_no, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g')) AS bk FROM lines)
+SELECT buyer_gst_no, buyer_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(coalesce(qty_packs, 0) + coalesce(free_qty, 0)), 0) AS BIGINT) AS packs,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices,
+       min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date
+FROM b WHERE bk = (SELECT arg_max(bk, line_id) FROM b WHERE bk <> '')
+GROUP BY buyer_gst_no, buyer_name"""

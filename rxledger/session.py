@@ -24,6 +24,10 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        # The cleaning projection over all 37 columns compiles to one large method;
+        # HotSpot does not JIT methods above 8000 bytes of bytecode, so such a
+        # stage is better run without whole-stage code generation.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
 
 

@@ -75,19 +75,23 @@ def start_ingest_lines(stream: DataFrame, run: StreamRun, available_now: bool =
     spark = stream.sparkSession
     sink = run.sink
 
-    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-        keyed = batch.select(*LINE_COLUMNS, content_key().alias("content_key"))
-        earliest = (keyed.groupBy("content_key")
-                    .agg(F.min(F.struct("loaded_at", "line_id")).alias("_first"))
-                    .select(F.col("_first.line_id").alias("line_id")))
-        fresh = keyed.join(earliest, "line_id", "left_semi")
-        if path_exists(spark, sink):
-            seen = (spark.read.parquet(sink).filter(F.col("batch_id") < batch_id)
-                    .select("content_key"))
-            fresh = fresh.join(seen, "content_key", "left_anti")
-        return fresh
-
-    return _start(stream, run, _batch_writer(sink, transform), available_now=available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The digest is computed once per batch and reused by both steps below.
+        keyed = batch.select(*LINE_COLUMNS, content_key().alias("content_key")).persist()
+        try:
+            earliest = (keyed.groupBy("content_key")
+                        .agg(F.min(F.struct("loaded_at", "line_id")).alias("_first"))
+                        .select(F.col("_first.line_id").alias("line_id")))
+            fresh = keyed.join(earliest, "line_id", "left_semi")
+            if path_exists(spark, sink):
+                seen = (spark.read.parquet(sink).filter(F.col("batch_id") < batch_id)
+                        .select("content_key"))
+                fresh = fresh.join(seen, "content_key", "left_anti")
+            fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        finally:
+            keyed.unpersist()
+
+    return _start(stream, run, write, available_now=available_now)
 
 
 def read_ingested_lines(spark: SparkSession, sink: str) -> DataFrame:

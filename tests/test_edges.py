@@ -195,3 +195,19 @@ def test_invoice_date_format_option(spark):
     df = spark.createDataFrame([raw_row(1, invoice_date="03-04-2024")], RAW_LINE_SCHEMA)
     assert clean_lines(df, "dd-MM-yyyy").first().invoice_date == dt.date(2024, 4, 3)
     assert clean_lines(df).first().invoice_date is None
+
+
+def test_batch_trace_matches_trimmed_batch_ignoring_case(spark):
+    rows = [raw_row(1, batch_no="B1 ", buyer_gst_no="G1", buyer_name="One", qty_packs=5, free_qty=1,
+                    invoice_no="I1", invoice_date="2024-01-02", manufacturer_name="Cipla"),
+            raw_row(2, batch_no="b1", buyer_gst_no="G1", buyer_name="One", qty_packs=None, free_qty=2,
+                    invoice_no="I2", invoice_date="2024-02-02", manufacturer_name="Cipla"),
+            raw_row(3, batch_no="B1", buyer_gst_no="G2", buyer_name="Two", qty_packs=3,
+                    invoice_no="I3", manufacturer_name="Other"),
+            raw_row(4, batch_no="B2", buyer_gst_no="G3", buyer_name="Three", qty_packs=1, invoice_no="I4")]
+    lines = clean_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+    got = {r.buyer_gst_no: (r.lines, r.packs, r.invoices, r.first_invoice_date, r.last_invoice_date)
+           for r in expiry.batch_trace(lines, " B1").collect()}
+    assert got == {"G1": (2, 8, 2, dt.date(2024, 1, 2), dt.date(2024, 2, 2)), "G2": (1, 3, 1, None, None)}
+    assert expiry.batch_trace(lines, "b1", "cipla").count() == 1
+    assert [r.buyer_gst_no for r in expiry.latest_batch_trace(lines).collect()] == ["G3"]
