@@ -41,7 +41,9 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], values: l
     # Last row of every partition, and for each partition the last row of the
     # nearest non-empty partition before it. One row per partition.
     order_key = F.struct(*[F.col(k) for k in keys], *[c for c in order])
-    tails = (step.groupBy("_pid").agg(F.max_by(packed, order_key).alias("_tail")))
+    # Taken from the range-partitioned rows, so this branch reuses that shuffle
+    # and does not need the window's.
+    tails = (ranged.groupBy("_pid").agg(F.max_by(packed, order_key).alias("_tail")))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.withColumn("_carry", F.last("_tail", ignorenulls=True).over(before)).select("_pid", "_carry")
 
