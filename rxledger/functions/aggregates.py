@@ -48,7 +48,7 @@ def mean_double(c: str | Column) -> Column:
     """Unweighted mean of non-null values as a double, null if there are none.
 
     The decimal sum is exact, and one division gives the same double as a
-    reference engine summing the same decimals.
+    SQL engine summing the same decimals.
     """
     c = _col(c)
     return F.sum(c).cast("double") / F.count(c)

@@ -101,7 +101,7 @@ def supplier_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables -------------
+# Expected-result SQL (DuckDB) for the jobs above, over views named after the tables -------------
 
 CLEANED_LINES_SQL = CLEAN_LINES_SQL
 

@@ -298,7 +298,7 @@ def export_records(spark: SparkSession, base_dir: str, max_rows: int | None = 10
     return to_records(clean_lines(raw), None)
 
 
-# Reference SQL (DuckDB) for the jobs above at their default parameters -------------------
+# Expected-result SQL (DuckDB) for the jobs above at their default parameters -------------------
 # Each statement runs over views named after the tables and states what the job
 # returns, written independently of the DataFrame code so tests can compare the two.
 

@@ -89,7 +89,7 @@ def purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_lines(read_invoice_lines(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the cleaning step, over a view named ``invoice_lines``.
+# Expected-result SQL (DuckDB) for the cleaning step, over a view named ``invoice_lines``.
 # Report SQL wraps it as ``WITH lines AS (...)``; it is the same definition as
 # ``clean_lines`` written independently, so the two can be compared.
 _MISSING = "('NA', 'N/A', 'n/a', 'null', 'NULL', 'None', 'nan', 'NaN')"

@@ -1,4 +1,4 @@
-"""Snippets for writing the reference SQL (DuckDB dialect) that tests compare jobs with."""
+"""Snippets for writing expected-result SQL (DuckDB dialect) that tests compare jobs with."""
 
 from rxledger.sources.tables import CLEAN_LINES_SQL
 

@@ -70,7 +70,7 @@ def stream_daily_gst_watermarked(spark: SparkSession, base_dir: str, lateness: s
     return spark.read.parquet(run.sink)
 
 
-# Reference SQL (DuckDB): the final tables once every line has arrived ---------------------
+# Expected-result SQL (DuckDB): the final tables once every line has arrived ---------------------
 
 FIRST_COPIES_SQL = f"""
 SELECT * EXCLUDE (k) FROM (
