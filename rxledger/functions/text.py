@@ -26,9 +26,13 @@ def blank_if_missing(c: str | Column) -> Column:
     return F.when(c.isNull() | c.isin(MISSING_TOKENS), F.lit("")).otherwise(c)
 
 
+# The characters ``strip_ws`` removes: ASCII white space and the non-breaking space.
+_WS_CHARS = " \t\n\x0b\f\r\u00a0"
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding white space, the non-breaking space included."""
-    return F.regexp_replace(_col(c), f"^{_WS}+|{_WS}+$", "")
+    """Remove surrounding white space, the non-breaking space included (no regex)."""
+    return F.trim(_col(c), F.lit(_WS_CHARS))
 
 
 def party_id(c: str | Column) -> Column:

@@ -4,7 +4,8 @@ Components are found with the alternating large-star / small-star algorithm
 of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
 written with joins and aggregates: it needs O(log^2 n) rounds, each round is a
 few shuffles of the edge list, and no node's neighbourhood is ever collected
-into one row. The edge list is checkpointed every round to cut the lineage.
+into one row. The edge list is written to the checkpoint folder after every
+step, which cuts the lineage and gives the next step exact sizes to plan with.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import party_id
-from rxledger.sources.storage import prepare_checkpoint_dir
+from rxledger.sources.storage import materialize
 
 _WS = "[\\s\\u00A0]+"
 
@@ -64,13 +65,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     The component label is the smallest node (binary string order).
     """
-    prepare_checkpoint_dir(edges.sparkSession)
-    adj = _undirected(edges).checkpoint()
+    adj = materialize(_undirected(edges), "components")
+    size = adj.count()
     for _ in range(max_rounds):
-        nxt = _undirected(_small_star(_undirected(_large_star(adj)))).checkpoint()
-        changed = nxt.exceptAll(adj).limit(1).count() + adj.exceptAll(nxt).limit(1).count()
-        adj = nxt
-        if changed == 0:
+        star = materialize(_undirected(_large_star(adj)), "components")
+        nxt = materialize(_undirected(_small_star(star)), "components")
+        # Both are sets of edges, so they are equal when they have the same size
+        # and no edge of the new set is missing from the old one.
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(adj, ["u", "v"], "left_anti").limit(1).count() == 0
+        adj, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
@@ -87,10 +92,10 @@ def party_entity_resolution(raw: DataFrame) -> DataFrame:
     """
     groups = party_nodes(raw)
     nodes = groups.select(F.explode("group").alias("node")).distinct()
-    # A side's nodes are linked as a path; the three of a side always end up together.
-    edges = groups.select(F.explode(F.arrays_zip(F.slice("group", 1, 2), F.slice("group", 2, 2))).alias("e")) \
-        .select(F.col("e.0").alias("u"), F.col("e.1").alias("v")) \
-        .filter(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct()
+    # The nodes of a side are linked as a star around the smallest of them.
+    edges = (groups.filter(F.size("group") > 1)
+             .select(F.array_min("group").alias("u"), F.explode("group").alias("v"))
+             .filter(F.col("u") != F.col("v")).distinct())
     comp = connected_components(edges)
     labelled = nodes.join(comp, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     return labelled.select(F.substring_index("node", ":", 1).alias("kind"),

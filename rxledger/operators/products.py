@@ -156,3 +156,17 @@ def rate_outlier_lines(raw: DataFrame, high: float = 1.5, low: float = 0.5) -> D
     return (j.filter((F.col("purchase_rate") > F.col("median_rate") * hi)
                      | (F.col("purchase_rate") < F.col("median_rate") * lo))
             .select("line_id", *keys, "purchase_rate", "median_rate"))
+
+
+def rate_above_mrp(raw: DataFrame) -> DataFrame:
+    """Lines bought at a purchase rate above the pack's maximum retail price.
+
+    A wholesale rate above MRP cannot be recovered at retail and usually means a
+    keying error in rate or MRP; ``excess`` is rate minus MRP per pack and
+    ``excess_value`` that excess times the billed packs.
+    """
+    r, m = F.col("purchase_rate"), F.col("mrp_per_pack")
+    return (raw.filter(r.isNotNull() & m.isNotNull() & (r > m))
+            .select("line_id", "invoice_no", "supplier_gst_no", "product_name", "purchase_rate", "mrp_per_pack",
+                    (r - m).cast("decimal(18,2)").alias("excess"),
+                    ((r - m) * F.col("qty_packs")).cast("decimal(28,2)").alias("excess_value")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,9 @@ from rxledger.sqlref import WITH_LINES, party_id
 
 def write_clean_lines(lines: DataFrame, out_dir: str) -> None:
     """Write cleaned lines as Parquet, sorted by invoice date within each file so
-    row-group statistics let date filters skip data."""
-    lines.sortWithinPartitions("invoice_date", "line_id").write.mode("overwrite").parquet(out_dir)
+    row-group statistics let date filters skip data. An existing folder is an
+    error: the job never replaces data it did not write in this run."""
+    lines.sortWithinPartitions("invoice_date", "line_id").write.mode("errorifexists").parquet(out_dir)
 
 
 def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,11 +47,12 @@ def upsert_invoice_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 class DeliveryTable:
     """A current-state table of invoice lines, updated one batch of files at a time.
 
-    Layout under ``root``:
+    Layout under ``root``, written once and never overwritten:
 
-    * ``snapshots/v=<n>/`` – the table after commit n (Parquet);
-    * ``commits/v=<n>/``   – the src_files merged by commit n, written last, so a
-      snapshot without its commit record is ignored and simply rewritten.
+    * ``snapshots/s<n>-<attempt>/`` – the table after commit n (Parquet);
+    * ``commits/c<n>-<attempt>/``   – the commit record (version, snapshot folder,
+      src_files merged), written last. An attempt that stopped before its commit
+      record is simply ignored; the retry writes a new attempt folder.
 
     Files already recorded in a commit are skipped, so a batch re-run after a
     stop neither repeats nor skips a file.
@@ -58,40 +62,46 @@ class DeliveryTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed_versions(self) -> DataFrame | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/commits")
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/commits")
         except AnalysisException:
             return None
 
-    def version(self) -> int:
-        commits = self._committed_versions()
+    def _latest(self) -> tuple[int, str | None]:
+        commits = self._commits()
         if commits is None:
-            return 0
-        v = commits.agg(F.max("v")).first()[0]
-        return int(v or 0)
+            return 0, None
+        row = commits.agg(F.max_by(F.struct("v", "snapshot"), "v").alias("c")).first()
+        if row is None or row.c is None:
+            return 0, None
+        return int(row.c.v), row.c.snapshot
+
+    def version(self) -> int:
+        return self._latest()[0]
 
     def current(self) -> DataFrame | None:
-        v = self.version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/snapshots/v={v}")
+        v, snapshot = self._latest()
+        return None if v == 0 else self.spark.read.parquet(snapshot)
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of raw lines (whole files); returns the committed version."""
-        v = self.version()
-        commits = self._committed_versions()
+        v, snapshot = self._latest()
+        commits = self._commits()
         if commits is not None:
             batch = batch.join(commits.select("src_file"), "src_file", "left_anti")
         files = batch.select("src_file").distinct()
         if files.limit(1).count() == 0:
             return v
         batch = batch.select(*LINE_COLUMNS)
-        cur = self.current()
+        cur = None if v == 0 else self.spark.read.parquet(snapshot)
         merged = current_invoices(batch) if cur is None else merge_delivery_batch(cur, batch)
         nxt = v + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/v={nxt}")
-        files.write.mode("overwrite").parquet(f"{self.root}/commits/v={nxt}")
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/snapshots/s{nxt}-{attempt}"
+        merged.write.parquet(path)
+        (files.select(F.lit(nxt).alias("v"), F.lit(path).alias("snapshot"), "src_file")
+         .write.parquet(f"{self.root}/commits/c{nxt}-{attempt}"))
         return nxt
 
 

@@ -50,3 +50,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage of iterative jobs like ``DataFrame.checkpoint`` does,
+    but computes the input once (a checkpoint recomputes it after its first
+    pass unless it is cached), and the result keeps its statistics for the
+    next round's planning.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -3,6 +3,7 @@ running buyer totals and watermarked daily GST."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +43,36 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def _batch_writer(sink: str, transform):
-    """A foreachBatch function that writes ``transform(batch, batch_id)`` to
-    ``sink/batch_id=<id>``, replacing any earlier attempt of the same batch."""
+    """A foreachBatch function that writes ``transform(batch, batch_id)`` once per attempt.
+
+    Each attempt writes a new folder ``sink/batch_id=<id>/attempt=<a...>`` and then a
+    commit record under ``sink/_commits``; nothing is ever overwritten. Readers use
+    ``committed_rows``, which keeps one committed attempt per batch, so a batch
+    replayed after a failure is counted once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id)
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_attempt(transform(batch, batch_id), sink, batch_id)
 
     return write
 
 
+def write_attempt(out: DataFrame, sink: str, batch_id: int) -> None:
+    spark = out.sparkSession
+    attempt = "a" + uuid.uuid4().hex
+    out.write.parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+    (spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+     .write.parquet(f"{sink}/_commits/{batch_id}-{attempt}"))
+
+
+def committed_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows of a batch-attempt sink: for each batch, only its first committed attempt."""
+    commits = (spark.read.option("recursiveFileLookup", "true").parquet(f"{sink}/_commits").groupBy("batch_id")
+               .agg(F.min("attempt").alias("attempt")))
+    data = spark.read.parquet(sink)
+    return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+
+
 def _start(stream: DataFrame, run: StreamRun, writer=None, fmt: str = "parquet",
            output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
     w = stream.writeStream.option("checkpointLocation", run.checkpoint).outputMode(output_mode)
@@ -83,11 +104,11 @@ def start_ingest_lines(stream: DataFrame, run: StreamRun, available_now: bool =
                         .agg(F.min(F.struct("loaded_at", "line_id")).alias("_first"))
                         .select(F.col("_first.line_id").alias("line_id")))
             fresh = keyed.join(earliest, "line_id", "left_semi")
-            if path_exists(spark, sink):
-                seen = (spark.read.parquet(sink).filter(F.col("batch_id") < batch_id)
+            if path_exists(spark, f"{sink}/_commits"):
+                seen = (committed_rows(spark, sink).filter(F.col("batch_id") < batch_id)
                         .select("content_key"))
                 fresh = fresh.join(seen, "content_key", "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            write_attempt(fresh, sink, batch_id)
         finally:
             keyed.unpersist()
 
@@ -95,7 +116,7 @@ def start_ingest_lines(stream: DataFrame, run: StreamRun, available_now: bool =
 
 
 def read_ingested_lines(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*LINE_COLUMNS)
+    return committed_rows(spark, sink).select(*LINE_COLUMNS)
 
 
 # Hourly load totals ------------------------------------------------------------------------
@@ -116,7 +137,7 @@ def start_hourly_load_totals(stream: DataFrame, run: StreamRun, available_now: b
 
 
 def read_hourly_load_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return (spark.read.parquet(sink).groupBy("hour_start")
+    return (committed_rows(spark, sink).groupBy("hour_start")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.count_distinct("src_file").alias("files"),
                  F.sum("taxable_amount").cast(MONEY_SUM).alias("taxable_amount"),
@@ -170,7 +191,7 @@ def start_buyer_running_spend(stream: DataFrame, run: StreamRun, available_now:
 
 def read_buyer_running_spend(spark: SparkSession, sink: str) -> DataFrame:
     latest = F.max_by(F.struct("lines", "spend", "packs", "last_loaded_at"), "batch_id")
-    return (spark.read.parquet(sink).groupBy("gstin").agg(latest.alias("t"))
+    return (committed_rows(spark, sink).groupBy("gstin").agg(latest.alias("t"))
             .select("gstin", "t.lines", "t.spend", "t.packs", "t.last_loaded_at"))
 
 
