@@ -156,13 +156,13 @@ def late_line_alerts(stream: DataFrame, days: int = 30) -> DataFrame:
 
 
 def narcotic_alerts(stream: DataFrame) -> DataFrame:
-    """Lines of narcotic-flagged products, or else of Schedule X, with buyer licence and quantity."""
+    """Lines of narcotic-flagged products, or else of Schedule X, with buyer licence and
+    quantity; text is as stored, with null as ''."""
     reason = (F.when(is_yes("narcotic_schedule"), F.lit("flag"))
               .when(F.upper(strip_ws("drug_schedule")) == "SCHEDULE X", F.lit("schedule")))
-    return (stream.select("line_id", "loaded_at", blank_if_missing("invoice_no").alias("invoice_no"),
-                          blank_if_missing("buyer_dl_no").alias("buyer_dl_no"),
-                          blank_if_missing("product_name").alias("product_name"), "qty_packs",
-                          reason.alias("reason"))
+    as_stored = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
+    return (stream.select("line_id", "loaded_at", as_stored("invoice_no"), as_stored("buyer_dl_no"),
+                          as_stored("product_name"), "qty_packs", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -60,3 +60,18 @@ def test_ingest_writes_a_complete_typed_table(spark, sf0001):
     assert os.path.isdir(out.replace("file:", ""))
     assert df.count() == read_invoice_lines(spark, sf0001).count()
     assert dict(read_clean_lines(spark, out).dtypes)["invoice_date"] == "date"
+
+
+def test_delivery_table_ignores_an_attempt_without_commit(spark, sf0001):
+    raw = read_invoice_lines(spark, sf0001)
+    root = _fresh(spark, "crash")
+    table = DeliveryTable(spark, root)
+    starts = raw.groupBy("src_file").agg(F.min("line_id").alias("start"))
+    cut = starts.agg(F.percentile_approx("start", 0.5)).first()[0]
+    early = starts.filter(F.col("start") < cut).select("src_file")
+    assert table.merge(raw.join(early, "src_file", "left_semi")) == 1
+    # A run that stopped after writing its snapshot but before its commit record.
+    raw.limit(3).write.parquet(f"{root}/snapshots/s2-stopped")
+    assert table.version() == 1
+    assert table.merge(raw) == 2
+    assert _sorted(table.current()) == _sorted(current_invoices(raw))

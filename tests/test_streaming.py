@@ -77,3 +77,44 @@ def test_watermark_closes_days_and_drops_late_lines(spark, sf0001):
     rows = days.collect()
     assert len(rows) == len({r.invoice_day for r in rows})       # each day emitted once
     assert all(r.total_gst == r.cgst_amount + r.sgst_amount + r.igst_amount for r in rows)
+
+
+def test_a_replayed_batch_counts_once(spark):
+    sink = tempfile.mkdtemp(prefix="run-replay-", dir="/tmp") + "/out"
+    rows = spark.createDataFrame([("g1", 1), ("g2", 2)], "gstin string, lines long")
+    jobs.write_attempt(rows, sink, 0)
+    jobs.write_attempt(rows, sink, 0)          # the same batch written again after a restart
+    jobs.write_attempt(rows.limit(1), sink, 1)
+    got = jobs.committed_rows(spark, sink).groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [(r.batch_id, r["count"]) for r in got] == [(0, 2), (1, 1)]
+
+
+def test_watermark_drops_lines_for_closed_days(spark):
+    from rxledger.schema import RAW_LINE_SCHEMA
+    import datetime as dt
+
+    fields = [f.name for f in RAW_LINE_SCHEMA.fields]
+
+    def line(i, day, amount):
+        # Invented lines: only the fields the daily totals use are filled.
+        r = dict.fromkeys(fields)
+        r.update(line_id=i, src_file=f"f{i}", loaded_at=dt.datetime(2024, 6, 1), invoice_date=day,
+                 taxable_amount=amount, cgst_amt=amount, sgst_amt=amount, igst_amt=amount,
+                 total_invoice_amt=amount)
+        return tuple(r[c] for c in fields)
+
+    import decimal
+    D = decimal.Decimal
+    folder = tempfile.mkdtemp(prefix="run-wm-src-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-wm-", dir="/tmp")
+    run = StreamRun(checkpoint=f"{root}/checkpoint", sink=f"{root}/out")
+    batches = [[line(1, "2024-05-01", D("1.00")), line(2, "2024-05-10", D("2.00"))],
+               [line(3, "2024-05-02", D("4.00")),     # day closed: watermark is 05-10 minus 2 days
+                line(4, "2024-05-09", D("8.00")),     # within the allowance: still counted
+                line(5, "2024-05-20", D("16.00"))]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RAW_LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{i}")
+        src = jobs.read_line_stream(spark, f"{folder}/b*")
+        jobs.start_alerts(jobs.daily_gst_watermarked(src, "2 days"), run).awaitTermination()
+    days = {str(r.invoice_day): r.taxable_amount for r in spark.read.parquet(run.sink).collect()}
+    assert days == {"2024-05-01": D("1.00"), "2024-05-09": D("8.00"), "2024-05-10": D("2.00")}
