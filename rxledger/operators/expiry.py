@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.aggregates import money_sum, sum0
-from rxledger.functions.text import party_id
+from rxledger.functions.text import match_text, party_id, strip_ws
 from rxledger.schema import EXPIRY_COLUMNS
 
 
@@ -96,8 +96,6 @@ def shelf_life_anomalies(lines: DataFrame) -> DataFrame:
 
 def batch_key(c: str | Column = "batch_no") -> Column:
     """A batch number as compared for recalls: surrounding white space removed, upper-cased."""
-    from rxledger.functions.text import strip_ws
-
     return F.upper(strip_ws(c))
 
 
@@ -114,8 +112,6 @@ def _trace(lines: DataFrame) -> DataFrame:
 def batch_trace(lines: DataFrame, batch_no: str, manufacturer: str | None = "") -> DataFrame:
     """Every buyer that received a batch, for a recall: lines, packs with free packs,
     invoices and the first and last invoice dates."""
-    from rxledger.functions.text import match_text
-
     picked = lines.filter(batch_key() == F.lit(batch_no.strip().upper()))
     if manufacturer:
         picked = picked.filter(match_text("manufacturer_name", manufacturer))

@@ -166,9 +166,9 @@ def narcotic_alerts(stream: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def start_alerts(alerts: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Write alerts with Spark's file sink: each alert is committed exactly once."""
-    return _start(alerts, run, available_now=available_now)
+def start_file_sink(rows: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Append a stream's rows with Spark's file sink: each row is committed exactly once."""
+    return _start(rows, run, available_now=available_now)
 
 
 # Running buyer totals ------------------------------------------------------------------------

@@ -45,14 +45,14 @@ def stream_hourly_load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_late_line_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One alert per line arriving more than 30 days after its invoice date."""
     run = _new_run(spark, "stream_late_line_alerts")
-    jobs.start_alerts(jobs.late_line_alerts(_source(spark, base_dir)), run).awaitTermination()
+    jobs.start_file_sink(jobs.late_line_alerts(_source(spark, base_dir)), run).awaitTermination()
     return spark.read.parquet(run.sink)
 
 
 def stream_narcotic_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One alert per arriving narcotic-flagged or Schedule X line."""
     run = _new_run(spark, "stream_narcotic_alerts")
-    jobs.start_alerts(jobs.narcotic_alerts(_source(spark, base_dir)), run).awaitTermination()
+    jobs.start_file_sink(jobs.narcotic_alerts(_source(spark, base_dir)), run).awaitTermination()
     return spark.read.parquet(run.sink)
 
 
@@ -66,7 +66,7 @@ def stream_buyer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_daily_gst_watermarked(spark: SparkSession, base_dir: str, lateness: str = "3 days") -> DataFrame:
     """Closed days of GST totals by invoice date, late lines dropped by the watermark."""
     run = _new_run(spark, "stream_daily_gst_watermarked")
-    jobs.start_alerts(jobs.daily_gst_watermarked(_source(spark, base_dir), lateness), run).awaitTermination()
+    jobs.start_file_sink(jobs.daily_gst_watermarked(_source(spark, base_dir), lateness), run).awaitTermination()
     return spark.read.parquet(run.sink)
 
 

@@ -64,15 +64,15 @@ def test_buyer_totals_survive_restart(spark, odd_dir):
 
 
 def test_alerts_emitted_once_across_restarts(spark, odd_dir):
-    run = _run_in_two_goes(spark, odd_dir, lambda s, r: jobs.start_alerts(jobs.late_line_alerts(s), r), "late")
+    run = _run_in_two_goes(spark, odd_dir, lambda s, r: jobs.start_file_sink(jobs.late_line_alerts(s), r), "late")
     assert_same_rows(spark.read.parquet(run.sink), odd_dir, checks.LATE_BY_30_DAYS_SQL)
-    run = _run_in_two_goes(spark, odd_dir, lambda s, r: jobs.start_alerts(jobs.narcotic_alerts(s), r), "narc")
+    run = _run_in_two_goes(spark, odd_dir, lambda s, r: jobs.start_file_sink(jobs.narcotic_alerts(s), r), "narc")
     assert_same_rows(spark.read.parquet(run.sink), odd_dir, streams.NARCOTIC_ALERTS_SQL)
 
 
 def test_watermark_closes_days_and_drops_late_lines(spark, sf0001):
     run = _run_in_two_goes(spark, sf0001,
-                           lambda s, r: jobs.start_alerts(jobs.daily_gst_watermarked(s, "2 days"), r), "daily")
+                           lambda s, r: jobs.start_file_sink(jobs.daily_gst_watermarked(s, "2 days"), r), "daily")
     days = spark.read.parquet(run.sink)
     rows = days.collect()
     assert len(rows) == len({r.invoice_day for r in rows})       # each day emitted once
@@ -115,6 +115,6 @@ def test_watermark_drops_lines_for_closed_days(spark):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, RAW_LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{i}")
         src = jobs.read_line_stream(spark, f"{folder}/b*")
-        jobs.start_alerts(jobs.daily_gst_watermarked(src, "2 days"), run).awaitTermination()
+        jobs.start_file_sink(jobs.daily_gst_watermarked(src, "2 days"), run).awaitTermination()
     days = {str(r.invoice_day): r.taxable_amount for r in spark.read.parquet(run.sink).collect()}
     assert days == {"2024-05-01": D("1.00"), "2024-05-09": D("8.00"), "2024-05-10": D("2.00")}
