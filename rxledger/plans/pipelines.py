@@ -12,7 +12,8 @@ from rxledger.operators.deliveries import current_invoices, merge_delivery_batch
 from rxledger.operators.history import supplier_history
 from rxledger.schema import LINE_COLUMNS
 from rxledger.sources.storage import fresh_work_dir
-from rxledger.sources.tables import CLEAN_LINES_SQL, purchase_lines, read_invoice_lines
+from rxledger.sources.csv import read_purchases_csv
+from rxledger.sources.tables import CLEAN_LINES_SQL, clean_lines, purchase_lines, read_invoice_lines
 from rxledger.sqlref import WITH_LINES, party_id
 
 
@@ -39,6 +40,18 @@ def ingest_purchase_lines(spark: SparkSession, base_dir: str, out_dir: str | Non
     return read_clean_lines(spark, target)
 
 
+def ingest_purchase_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None,
+                        multi_line: bool = False) -> DataFrame:
+    """Clean distributor CSV exports and write them as the cleaned purchase-line table.
+
+    Rows are numbered in file order (files in path order) as ``line_id``; see
+    ``rxledger.sources.csv.read_purchases_csv``. Returns the written table.
+    """
+    target = out_dir or fresh_work_dir(spark, "purchase_lines")
+    write_clean_lines(clean_lines(read_purchases_csv(spark, csv_path, multi_line)), target)
+    return read_clean_lines(spark, target)
+
+
 def upsert_invoice_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state lines after applying every delivered file at once."""
     return current_invoices(read_invoice_lines(spark, base_dir))

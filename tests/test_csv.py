@@ -46,3 +46,36 @@ def test_csv_reader_types_and_orders(spark):
     assert rows[0].src_file.endswith("a.csv")
     cleaned = clean_lines(raw).orderBy("line_id").collect()
     assert cleaned[0].remarks == "" and str(cleaned[0].expiry_date) == "2026-03-01"
+
+
+def test_line_ids_follow_file_order_across_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="run-csv-splits-", dir="/tmp")
+    # Invented rows; the invoice number records each row's position in its file.
+    for f, n in (("a.csv", 4000), ("b.csv", 7), ("c.csv", 2500)):
+        _write(folder, f, [{"invoice_no": f"{f}:{i:05d}", "remarks": "x" * 40} for i in range(n)])
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        raw = read_purchases_csv(spark, folder)
+        assert raw.rdd.getNumPartitions() > 10
+        got = [r.invoice_no for r in raw.orderBy("line_id").collect()]
+        ids = sorted(r.line_id for r in raw.select("line_id").collect())
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    want = [f"{f}:{i:05d}" for f, n in (("a.csv", 4000), ("b.csv", 7), ("c.csv", 2500)) for i in range(n)]
+    assert got == want
+    assert ids == list(range(1, len(want) + 1))
+
+
+def test_csv_ingest_writes_the_cleaned_table(spark):
+    from rxledger.plans.pipelines import ingest_purchase_csv
+
+    folder = tempfile.mkdtemp(prefix="run-csv-ingest-", dir="/tmp")
+    _write(folder, "a.csv", [{"invoice_no": "INV/9", "invoice_date": "2024-13-01", "mfg_date": "feb-24",
+                              "qty_packs": "3"}])
+    out = os.path.join(tempfile.mkdtemp(prefix="run-csv-out-", dir="/tmp"), "lines")
+    r = ingest_purchase_csv(spark, folder, out).first()
+    assert r.invoice_no == "INV/9" and r.invoice_date is None and str(r.mfg_date) == "2024-02-01"
+    assert r.qty_packs == 3 and r.remarks == ""
