@@ -142,3 +142,29 @@ def test_forecast_recovers_a_linear_trend(spark):
     f = learning.monthly_demand_forecast(lines).orderBy("month").collect()
     assert [r.forecast_packs for r in f] == [220.0, 230.0, 240.0]
     assert str(f[0].month) == "2025-01-01"
+
+
+def test_forecast_matches_a_least_squares_fit_per_product(spark, sf0001):
+    import numpy as np
+
+    lines = clean_lines(read_invoice_lines(spark, sf0001))
+    got = {(r.product_name, r.manufacturer_name, str(r.month)): r.forecast_packs
+           for r in learning.monthly_demand_forecast(lines).collect()}
+    pdf = lines.filter(F.col("invoice_date").isNotNull() & F.col("qty_packs").isNotNull()) \
+        .select("product_name", "manufacturer_name", "invoice_date", "qty_packs").toPandas()
+    last = max(pdf.invoice_date).replace(day=1)
+    month_index = lambda d: (d.year - last.year) * 12 + d.month - last.month + 11
+    pdf["t"] = pdf.invoice_date.map(month_index)
+    window = pdf[pdf.t >= 0]
+    want = {}
+    for (p, m), g in window.groupby(["product_name", "manufacturer_name"]):
+        y = np.zeros(12)
+        for t, q in zip(g.t, g.qty_packs):
+            y[t] += q
+        slope, intercept = np.polyfit(np.arange(12), y, 1)
+        for h in (1, 2, 3):
+            mm = last.month - 1 + h
+            month = f"{last.year + mm // 12}-{mm % 12 + 1:02d}-01"
+            want[(p, m, month)] = round(max(0.0, intercept + slope * (11 + h)), 2)
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) <= 0.011 for k in want)
