@@ -89,28 +89,26 @@ def start_ingest_lines(stream: DataFrame, run: StreamRun, available_now: bool =
 
     Two lines are copies when every business column is equal (null equal to
     null). Of each set of copies only the earliest survives (smallest loaded_at,
-    then line_id): within a batch the earliest copy is chosen by a partial
-    aggregate, and copies of lines kept by earlier batches are removed by an
-    anti join on the content digest stored with every kept line.
+    then line_id): within a batch one aggregate on the content digest keeps the
+    earliest copy whole (combined map-side, so a large set of copies is reduced
+    before the shuffle), and copies of lines kept by earlier batches are removed
+    by an anti join on the digest stored with every kept line.
     """
     spark = stream.sparkSession
     sink = run.sink
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The digest is computed once per batch and reused by both steps below.
-        keyed = batch.select(*LINE_COLUMNS, content_key().alias("content_key")).persist()
-        try:
-            earliest = (keyed.groupBy("content_key")
-                        .agg(F.min(F.struct("loaded_at", "line_id")).alias("_first"))
-                        .select(F.col("_first.line_id").alias("line_id")))
-            fresh = keyed.join(earliest, "line_id", "left_semi")
-            if path_exists(spark, f"{sink}/_commits"):
-                seen = (committed_rows(spark, sink).filter(F.col("batch_id") < batch_id)
-                        .select("content_key"))
-                fresh = fresh.join(seen, "content_key", "left_anti")
-            write_attempt(fresh, sink, batch_id)
-        finally:
-            keyed.unpersist()
+        # One aggregate keeps the earliest copy whole, so the batch is shuffled once.
+        row = F.struct(*[F.col(c) for c in LINE_COLUMNS])
+        fresh = (batch.select(*LINE_COLUMNS).withColumn("content_key", content_key())
+                 .groupBy("content_key")
+                 .agg(F.min_by(row, F.struct("loaded_at", "line_id")).alias("_first"))
+                 .select("_first.*", "content_key"))
+        if path_exists(spark, f"{sink}/_commits"):
+            seen = (committed_rows(spark, sink).filter(F.col("batch_id") < batch_id)
+                    .select("content_key"))
+            fresh = fresh.join(seen, "content_key", "left_anti")
+        write_attempt(fresh, sink, batch_id)
 
     return _start(stream, run, write, available_now=available_now)
 
