@@ -57,16 +57,38 @@ def upsert_invoice_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_invoices(read_invoice_lines(spark, base_dir))
 
 
+# Invoice numbers look like INV/2024-25/000004707: fiscal year, then serial.
+_INVOICE_NO = "^INV/([0-9]{4}-[0-9]{2})/([0-9]+)$"
+# Serials per slice of the current-state table.
+SERIALS_PER_SLICE = 100_000
+
+
+def invoice_slice(invoice_no: str = "invoice_no") -> F.Column:
+    """The slice of the current-state table an invoice lives in: its fiscal year and
+    serial block, or 'other' for numbers of another form. Every line of an invoice
+    key falls in one slice, and re-sent invoices are recent, so a delivery touches
+    few slices."""
+    c = F.col(invoice_no)
+    serial = F.regexp_extract(c, _INVOICE_NO, 2).cast("decimal(38,0)")
+    block = F.floor(serial / SERIALS_PER_SLICE).cast("string")
+    return F.when(F.coalesce(c.rlike(_INVOICE_NO), F.lit(False)),
+                  F.concat(F.regexp_extract(c, _INVOICE_NO, 1), F.lit("-"), F.lpad(block, 6, "0"))
+                  ).otherwise(F.lit("other"))
+
+
 class DeliveryTable:
     """A current-state table of invoice lines, updated one batch of files at a time.
 
+    The table is stored in slices (``invoice_slice``). A merge rewrites only the
+    slices its batch touches, so its cost follows the batch, not the table.
     Layout under ``root``, written once and never overwritten:
 
-    * ``snapshots/s<n>-<attempt>/`` – the table after commit n (Parquet);
-    * ``commits/c<n>-<attempt>/``   – the commit record (version, snapshot folder,
-      src_files merged), written last. An attempt that stopped before its commit
-      record is simply ignored; the retry writes a new attempt folder.
+    * ``data/s<n>-<attempt>/_slice=<slice>/`` – slices written by commit n (Parquet);
+    * ``commits/c<n>-<attempt>/`` – the commit record, written last: the slices
+      it replaced with their folders, and the src_files it merged. An attempt
+      that stopped before its commit record is ignored; the retry writes anew.
 
+    The current table is, for every slice, the folder of its latest commit.
     Files already recorded in a commit are skipped, so a batch re-run after a
     stop neither repeats nor skips a file.
     """
@@ -81,40 +103,56 @@ class DeliveryTable:
         except AnalysisException:
             return None
 
-    def _latest(self) -> tuple[int, str | None]:
+    def version(self) -> int:
         commits = self._commits()
         if commits is None:
-            return 0, None
-        row = commits.agg(F.max_by(F.struct("v", "snapshot"), "v").alias("c")).first()
-        if row is None or row.c is None:
-            return 0, None
-        return int(row.c.v), row.c.snapshot
+            return 0
+        return int(commits.agg(F.max("v")).first()[0] or 0)
 
-    def version(self) -> int:
-        return self._latest()[0]
+    def _slice_folders(self, slices: list[str] | None = None) -> list[str]:
+        """Latest folder of each slice (of the given slices only, if any); one row per slice."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        parts = commits.filter(F.col("kind") == "slice")
+        if slices is not None:
+            parts = parts.filter(F.col("name").isin(slices))
+        latest = parts.groupBy("name").agg(F.max_by("folder", "v").alias("folder"))
+        return [r.folder for r in latest.collect()]
 
     def current(self) -> DataFrame | None:
-        v, snapshot = self._latest()
-        return None if v == 0 else self.spark.read.parquet(snapshot)
+        folders = self._slice_folders()
+        return self.spark.read.parquet(*folders).select(*LINE_COLUMNS) if folders else None
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of raw lines (whole files); returns the committed version."""
-        v, snapshot = self._latest()
+        v = self.version()
         commits = self._commits()
         if commits is not None:
-            batch = batch.join(commits.select("src_file"), "src_file", "left_anti")
-        files = batch.select("src_file").distinct()
-        if files.limit(1).count() == 0:
+            done = commits.filter(F.col("kind") == "file").select(F.col("name").alias("src_file"))
+            batch = batch.join(done, "src_file", "left_anti")
+        batch = batch.select(*LINE_COLUMNS).withColumn("_slice", invoice_slice())
+        # The touched slices are few (bounded by fiscal years x serial blocks).
+        slices = [r._slice for r in batch.select("_slice").distinct().collect()]
+        if not slices:
             return v
-        batch = batch.select(*LINE_COLUMNS)
-        cur = None if v == 0 else self.spark.read.parquet(snapshot)
-        merged = current_invoices(batch) if cur is None else merge_delivery_batch(cur, batch)
+        folders = self._slice_folders(slices)
+        batch_lines = batch.drop("_slice")
+        if folders:
+            cur = self.spark.read.parquet(*folders).select(*LINE_COLUMNS)
+            merged = merge_delivery_batch(cur, batch_lines)
+        else:
+            merged = current_invoices(batch_lines)
         nxt = v + 1
         attempt = uuid.uuid4().hex[:12]
-        path = f"{self.root}/snapshots/s{nxt}-{attempt}"
-        merged.write.parquet(path)
-        (files.select(F.lit(nxt).alias("v"), F.lit(path).alias("snapshot"), "src_file")
-         .write.parquet(f"{self.root}/commits/c{nxt}-{attempt}"))
+        path = f"{self.root}/data/s{nxt}-{attempt}"
+        merged.withColumn("_slice", invoice_slice()).write.partitionBy("_slice").parquet(path)
+        record = (batch.select(F.lit("file").alias("kind"), F.col("src_file").alias("name"),
+                               F.lit(None).cast("string").alias("folder")).distinct()
+                  .unionByName(self.spark.createDataFrame(
+                      [("slice", s, f"{path}/_slice={s}") for s in slices], "kind string, name string, folder string"))
+                  .withColumn("v", F.lit(nxt)))
+        record.write.parquet(f"{self.root}/commits/c{nxt}-{attempt}")
         return nxt
 
 

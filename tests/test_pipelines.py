@@ -71,7 +71,31 @@ def test_delivery_table_ignores_an_attempt_without_commit(spark, sf0001):
     early = starts.filter(F.col("start") < cut).select("src_file")
     assert table.merge(raw.join(early, "src_file", "left_semi")) == 1
     # A run that stopped after writing its snapshot but before its commit record.
-    raw.limit(3).write.parquet(f"{root}/snapshots/s2-stopped")
+    raw.limit(3).write.parquet(f"{root}/data/s2-stopped/_slice=other")
     assert table.version() == 1
     assert table.merge(raw) == 2
     assert _sorted(table.current()) == _sorted(current_invoices(raw))
+
+
+def test_delivery_merge_rewrites_only_touched_slices(spark):
+    from rxledger.schema import RAW_LINE_SCHEMA
+
+    fields = [f.name for f in RAW_LINE_SCHEMA.fields]
+
+    def line(i, src, inv, qty):
+        # Invented lines: an invoice number, its supplier and a quantity are enough here.
+        r = dict.fromkeys(fields)
+        r.update(line_id=i, src_file=src, invoice_no=inv, supplier_gst_no="27AAAAA0000A1Z5", qty_packs=qty)
+        return tuple(r[c] for c in fields)
+
+    table = DeliveryTable(spark, _fresh(spark, "slices"))
+    first = [line(1, "f1", "INV/2022-23/000000001", 5), line(2, "f1", "INV/2023-24/000000001", 7)]
+    resend = [line(3, "f2", "INV/2023-24/000000001", 9)]
+    table.merge(spark.createDataFrame(first, RAW_LINE_SCHEMA))
+    table.merge(spark.createDataFrame(resend, RAW_LINE_SCHEMA))
+    folders = sorted(table._slice_folders())
+    assert len(folders) == 2
+    assert "/data/s1-" in folders[0] and "_slice=2022-23-000000" in folders[0]
+    assert "/data/s2-" in folders[1] and "_slice=2023-24-000000" in folders[1]
+    got = sorted((r.line_id, r.qty_packs) for r in table.current().collect())
+    assert got == [(1, 5), (3, 9)]
