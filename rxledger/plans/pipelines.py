@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.operators.deliveries import current_invoices, merge_delivery_batch
+from rxledger.operators.deliveries import current_invoices, invoice_slice, merge_delivery_batch
 from rxledger.operators.history import supplier_history
 from rxledger.schema import LINE_COLUMNS
 from rxledger.sources.csv import read_purchases_csv
@@ -57,25 +57,6 @@ def upsert_invoice_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_invoices(read_invoice_lines(spark, base_dir))
 
 
-# Invoice numbers look like INV/2024-25/000004707: fiscal year, then serial.
-_INVOICE_NO = "^INV/([0-9]{4}-[0-9]{2})/([0-9]+)$"
-# Serials per slice of the current-state table.
-SERIALS_PER_SLICE = 100_000
-
-
-def invoice_slice(invoice_no: str = "invoice_no") -> F.Column:
-    """The slice of the current-state table an invoice lives in: its fiscal year and
-    serial block, or 'other' for numbers of another form. Every line of an invoice
-    key falls in one slice, and re-sent invoices are recent, so a delivery touches
-    few slices."""
-    c = F.col(invoice_no)
-    serial = F.regexp_extract(c, _INVOICE_NO, 2).cast("decimal(38,0)")
-    block = F.floor(serial / SERIALS_PER_SLICE).cast("string")
-    return F.when(F.coalesce(c.rlike(_INVOICE_NO), F.lit(False)),
-                  F.concat(F.regexp_extract(c, _INVOICE_NO, 1), F.lit("-"), F.lpad(block, 6, "0"))
-                  ).otherwise(F.lit("other"))
-
-
 class DeliveryTable:
     """A current-state table of invoice lines, updated one batch of files at a time.
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions.dates import parse_iso_date, utc_date, utc_hour
 from rxledger.functions.text import blank_if_missing, is_yes, party_id, strip_ws
+from rxledger.operators.deliveries import invoice_slice
 from rxledger.operators.quality import content_key
 from rxledger.schema import LINE_COLUMNS, MONEY_SUM, RAW_LINE_SCHEMA
 from rxledger.sources.storage import path_exists
@@ -57,10 +58,11 @@ def _batch_writer(sink: str, transform):
     return write
 
 
-def write_attempt(out: DataFrame, sink: str, batch_id: int) -> None:
+def write_attempt(out: DataFrame, sink: str, batch_id: int, partition_by: str | None = None) -> None:
     spark = out.sparkSession
     attempt = "a" + uuid.uuid4().hex
-    out.write.parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+    writer = out.write.partitionBy(partition_by) if partition_by else out.write
+    writer.parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
     (spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
      .write.parquet(f"{sink}/_commits/{batch_id}-{attempt}"))
 
@@ -104,11 +106,16 @@ def start_ingest_lines(stream: DataFrame, run: StreamRun, available_now: bool =
                  .groupBy("content_key")
                  .agg(F.min_by(row, F.struct("loaded_at", "line_id")).alias("_first"))
                  .select("_first.*", "content_key"))
+        fresh = fresh.withColumn("_slice", invoice_slice())
         if path_exists(spark, f"{sink}/_commits"):
-            seen = (committed_rows(spark, sink).filter(F.col("batch_id") < batch_id)
+            # Copies share their invoice number, hence their slice: only the slices
+            # this batch touches are read back (partition pruning), not the history.
+            touched = [r._slice for r in fresh.select("_slice").distinct().collect()]
+            seen = (committed_rows(spark, sink)
+                    .filter((F.col("batch_id") < batch_id) & F.col("_slice").isin(touched))
                     .select("content_key"))
             fresh = fresh.join(seen, "content_key", "left_anti")
-        write_attempt(fresh, sink, batch_id)
+        write_attempt(fresh, sink, batch_id, partition_by="_slice")
 
     return _start(stream, run, write, available_now=available_now)
 
