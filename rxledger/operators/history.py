@@ -23,7 +23,11 @@ def supplier_history(lines: DataFrame, num_partitions: int | None = None) -> Dat
     Both steps use the range-partitioned previous-row lookup, so one tax id
     with a large share of the lines is still spread over many tasks.
     """
-    base = _dated_supplier_lines(lines)
+    return _versions(_dated_supplier_lines(lines), num_partitions)
+
+
+def _versions(base: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Versions of (gstin, line_id, invoice_date, supplier_name, supplier_dl_no) rows."""
     seq = with_previous(base, ["gstin"], [F.col("invoice_date"), F.col("line_id")],
                         ["supplier_name", "supplier_dl_no"], num_partitions=num_partitions)
     changed = (~F.col("prev_exists")
@@ -46,13 +50,34 @@ def merge_supplier_history(history: DataFrame, lines: DataFrame, new_lines: Data
                            num_partitions: int | None = None) -> DataFrame:
     """Merge newly arrived lines into an existing history.
 
-    ``lines`` holds every line so far, the new ones included. Only the tax ids
-    that appear in ``new_lines`` are rebuilt, from all of their lines, because a
-    late line can fall inside an old run and split it; the previous current
-    version of such an id is closed by the rebuild. Other ids keep their rows.
+    ``lines`` holds every line so far, the new ones included. For each tax id in
+    ``new_lines``, only the part of its history from the version in force at its
+    earliest new line (by invoice date, then line) onwards is rebuilt: earlier
+    versions cannot change, because a version is a run of consecutive lines and
+    nothing was inserted before it. A late line can fall inside an old run and
+    split it; that run is the anchor and is rebuilt with everything after it.
+    The previous current version is closed by the rebuild. Other ids keep their
+    rows. The work is a few aggregates and joins keyed by tax id, plus a rebuild
+    of the recent lines only.
     """
-    touched = _dated_supplier_lines(new_lines).select("gstin").distinct()
-    kept = history.join(touched, "gstin", "left_anti")
-    rebuilt = supplier_history(lines.join(touched, party_id("supplier_gst_no") == touched["gstin"], "left_semi"),
-                               num_partitions)
-    return kept.unionByName(rebuilt)
+    new = _dated_supplier_lines(new_lines)
+    earliest = new.groupBy("gstin").agg(F.min(F.struct("invoice_date", "line_id")).alias("_new"))
+    starts = history.select("gstin", F.struct(F.col("valid_from").alias("invoice_date"),
+                                              F.col("first_line_id").alias("line_id")).alias("_start"))
+    # The anchor of an id: its latest version starting at or before the earliest new line.
+    anchor = (starts.join(earliest, "gstin")
+              .filter(F.col("_start") <= F.col("_new"))
+              .groupBy("gstin").agg(F.max("_start").alias("_anchor")))
+    # Ids with new lines but no version before them are rebuilt from their first line.
+    bounds = earliest.join(anchor, "gstin", "left").select(
+        "gstin", F.coalesce("_anchor", "_new").alias("_from"))
+    keep = (history.join(bounds, "gstin", "left")
+            .filter(F.col("_from").isNull()
+                    | (F.struct(F.col("valid_from").alias("invoice_date"),
+                                F.col("first_line_id").alias("line_id")) < F.col("_from")))
+            .drop("_from"))
+    tail = (_dated_supplier_lines(lines).join(bounds, "gstin")
+            .filter(F.struct("invoice_date", "line_id") >= F.col("_from")).drop("_from"))
+    # The rebuilt part starts at the anchor's first line, which still begins a run,
+    # so the last kept version keeps its end date.
+    return keep.unionByName(_versions(tail, num_partitions))

@@ -99,3 +99,11 @@ def test_delivery_merge_rewrites_only_touched_slices(spark):
     assert "/data/s2-" in folders[1] and "_slice=2023-24-000000" in folders[1]
     got = sorted((r.line_id, r.qty_packs) for r in table.current().collect())
     assert got == [(1, 5), (3, 9)]
+
+
+def test_supplier_history_merge_of_recent_and_late_lines(spark, odd_dir):
+    lines = clean_lines(read_invoice_lines(spark, odd_dir))
+    cut = lines.agg(F.percentile_approx("line_id", 0.8)).first()[0]
+    old, new = lines.filter(F.col("line_id") <= cut), lines.filter(F.col("line_id") > cut)
+    merged = merge_supplier_history(supplier_history(old), lines, new)
+    assert _sorted(merged) == _sorted(supplier_history(lines))
