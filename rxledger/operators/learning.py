@@ -58,13 +58,19 @@ def train_schedule_model(labelled: DataFrame) -> dict[str, DataFrame]:
     return model
 
 
+def _prior_label(model: dict[str, DataFrame]) -> str | None:
+    """The overall majority label: one value, from an aggregate of at most five rows."""
+    row = model["prior"].first()
+    return None if row is None else row.p_prior
+
+
 def predict_schedule(model: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
     """(line_id, predicted) for the given lines, by the most specific level that knows them."""
     out = _features(lines)
     for lvl in _LEVELS:
         out = out.join(model[lvl], lvl, "left")
-    out = out.join(F.broadcast(model["prior"]), how="left")
-    return out.select("line_id", F.coalesce(*[F.col(f"p_{lvl}") for lvl in _LEVELS], F.col("p_prior"))
+    prior = F.lit(_prior_label(model)).cast("string")
+    return out.select("line_id", F.coalesce(*[F.col(f"p_{lvl}") for lvl in _LEVELS], prior)
                       .alias("predicted"))
 
 

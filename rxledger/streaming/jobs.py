@@ -72,7 +72,9 @@ def committed_rows(spark: SparkSession, sink: str) -> DataFrame:
     commits = (spark.read.option("recursiveFileLookup", "true").parquet(f"{sink}/_commits").groupBy("batch_id")
                .agg(F.min("attempt").alias("attempt")))
     data = spark.read.parquet(sink)
-    return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+    # One commit row per batch: small, but it grows with the stream's age, so the
+    # join strategy is left to adaptive execution's runtime sizes.
+    return data.join(commits, ["batch_id", "attempt"], "left_semi")
 
 
 def _start(stream: DataFrame, run: StreamRun, writer=None, fmt: str = "parquet",
