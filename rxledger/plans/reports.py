@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.functions.text import match_text
+from rxledger.functions.dates import parse_iso_date
+from rxledger.functions.text import blank_if_missing, match_text
 from rxledger.operators import expiry, handling, parties, products, profile, search, tax
 from rxledger.operators.questions import answer_question
 from rxledger.sources.records import to_records
@@ -201,19 +202,25 @@ def highest_discount_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def manufacturer_lines_in_month(spark: SparkSession, base_dir: str, manufacturer: str = "",
                                 year: int | None = None, month: int | None = None) -> DataFrame:
-    """A manufacturer's lines invoiced in one calendar month.
+    """A manufacturer's lines invoiced in one calendar month, in file order.
 
     With no year and month given, the month of the latest invoice date is used;
     it is found by a one-row aggregate joined back as a broadcast, without
-    bringing anything to the driver.
+    bringing anything to the driver. The rows are selected and sorted on the two
+    columns the choice needs, and only the chosen rows are cleaned in full.
     """
-    lines = purchase_lines(spark, base_dir)
+    raw = read_invoice_lines(spark, base_dir)
+    inv_date = parse_iso_date("invoice_date")
+    maker = match_text(blank_if_missing("manufacturer_name"), manufacturer or "")
     if year is not None and month is not None:
-        return products.manufacturer_lines_in_month(lines, manufacturer, year, month)
-    latest = lines.agg(F.trunc(F.max("invoice_date"), "month").alias("_m"))
-    return (lines.filter(match_text("manufacturer_name", manufacturer or ""))
-            .join(F.broadcast(latest), F.trunc(F.col("invoice_date"), "month") == F.col("_m"))
-            .drop("_m").orderBy("line_id"))
+        start = dt.date(year, month, 1)
+        end = dt.date(year + (month == 12), month % 12 + 1, 1)
+        chosen = raw.filter(maker & (inv_date >= F.lit(start)) & (inv_date < F.lit(end)))
+    else:
+        latest = raw.agg(F.trunc(F.max(inv_date), "month").alias("_m"))
+        chosen = (raw.filter(maker)
+                  .join(F.broadcast(latest), F.trunc(inv_date, "month") == F.col("_m")).drop("_m"))
+    return clean_lines(chosen.orderBy("line_id"))
 
 
 def manufacturer_monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
