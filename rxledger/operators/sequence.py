@@ -21,6 +21,18 @@ def _partitions(df: DataFrame, n: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def range_partitioned(df: DataFrame, keys: list[str], order: list[Column],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (keys, order), with their partition number as ``_pid``.
+
+    Range bounds come from a sample of the sort keys, so a key holding most rows
+    is cut into many consecutive partitions instead of landing in one.
+    """
+    n = _partitions(df, num_partitions)
+    sort_cols = [F.col(k) for k in keys] + list(order)
+    return df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
                   prefix: str = "prev_", num_partitions: int | None = None) -> DataFrame:
     """Add ``prefix + v`` for each value column: its value on the preceding row of the
@@ -29,9 +41,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], values: l
 
     ``order`` must make rows unique within a key (end it with a unique column).
     """
-    n = _partitions(df, num_partitions)
     sort_cols = [F.col(k) for k in keys] + list(order)
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = range_partitioned(df, keys, order, num_partitions)
     local = Window.partitionBy("_pid").orderBy(*sort_cols)
     packed = F.struct(*[F.col(k).alias(k) for k in keys], *[F.col(v).alias(v) for v in values])
     step = (ranged

@@ -30,3 +30,15 @@ def test_previous_row_with_empty_partitions(spark):
     got = {r.id: (r.prev_v, r.prev_exists) for r in
            with_previous(df, ["key"], [F.col("day"), F.col("id")], ["v"], num_partitions=16).collect()}
     assert got == {1: (None, False), 2: (10, True), 3: (None, False)}
+
+
+def test_a_hot_key_is_spread_over_partitions(spark):
+    from rxledger.operators.sequence import range_partitioned
+
+    # Invented rows: one key holds 70% of them.
+    rows = [("hot" if i % 10 < 7 else f"k{i % 97}", i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "key string, id long")
+    sizes = [r["count"] for r in range_partitioned(df, ["key"], [F.col("id")], 16)
+             .groupBy("_pid").count().collect()]
+    assert len(sizes) >= 12
+    assert max(sizes) < 0.2 * len(rows)      # the hot key alone is 70% of the rows
