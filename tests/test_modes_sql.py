@@ -78,3 +78,20 @@ def test_expiry_on_a_fixed_date_partitions_the_lines(lines, sf001):
     later = lines.filter("expiry_date > DATE'2024-09-13'").count()
     undated = lines.filter("expiry_date IS NULL").count()
     assert expired + soon + later + undated == lines.count()
+
+
+def test_gst_rollup_levels_add_up(lines):
+    rows = tax.gst_rollup_supplier_month(lines).collect()
+    months, suppliers, total = {}, {}, None
+    for r in rows:
+        vals = (r.lines, r.taxable_amount, r.cgst_amount, r.sgst_amount, r.igst_amount, r.total_invoice)
+        if r.level == "month":
+            months.setdefault(r.gstin, []).append(vals)
+        elif r.level == "supplier":
+            suppliers[r.gstin] = vals
+        else:
+            total = vals
+    assert set(months) == set(suppliers)
+    for g, parts in months.items():
+        assert tuple(sum(p[i] for p in parts) for i in range(6)) == suppliers[g]
+    assert tuple(sum(v[i] for v in suppliers.values()) for i in range(6)) == total
