@@ -44,6 +44,18 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("u") != F.col("v")).distinct()
 
 
+# Edges per partition when the edge list is hash-partitioned by node for a round.
+EDGES_PER_PARTITION = 500_000
+
+
+def _by_node(adj: DataFrame, size: int) -> DataFrame:
+    """The edge list hash-partitioned by ``u``, sized from its edge count, so the
+    per-node aggregate and the join back in a star step reuse one partitioning."""
+    # At least two: with one, Spark plans a single partition that a join re-shuffles.
+    n = max(2, -(-size // EDGES_PER_PARTITION))
+    return adj.repartition(n, "u")
+
+
 def _large_star(adj: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest node of u's neighbourhood."""
     m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -68,8 +80,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     adj = materialize(_undirected(edges), "components")
     size = adj.count()
     for _ in range(max_rounds):
-        star = materialize(_undirected(_large_star(adj)), "components")
-        nxt = materialize(_undirected(_small_star(star)), "components")
+        star = materialize(_undirected(_large_star(_by_node(adj, size))), "components")
+        nxt = materialize(_undirected(_small_star(_by_node(star, size))), "components")
         # Both are sets of edges, so they are equal when they have the same size
         # and no edge of the new set is missing from the old one.
         nxt_size = nxt.count()
