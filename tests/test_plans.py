@@ -36,3 +36,14 @@ def test_date_bounds_reach_the_scan_of_the_cleaned_table(spark, sf0001):
     assert "PushedFilters: [IsNotNull(invoice_date), GreaterThanOrEqual(invoice_date" in text
     look = search.invoice_line_lookup(lines, "INV/2023-24/000000001")
     assert "In(invoice_no" in _plan(look) or "EqualTo(invoice_no" in _plan(look)
+
+
+def test_catalog_enrichment_does_not_shuffle_the_lines(spark, sf0001):
+    plan = _plan(checks.catalog_enrichment(spark, sf0001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_price_history_spreads_keys_by_range(spark, sf0001):
+    plan = _plan(reports.product_price_history(spark, sf0001))
+    assert "rangepartitioning(product_name" in plan
