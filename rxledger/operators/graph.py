@@ -1,11 +1,14 @@
-"""Party entity resolution: connected components over identifiers seen together.
-
-Components are found with the alternating large-star / small-star algorithm
-of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
-written with joins and aggregates: it needs O(log^2 n) rounds, each round is a
-few shuffles of the edge list, and no node's neighbourhood is ever collected
-into one row. The edge list is written to the checkpoint folder after every
-step, which cuts the lineage and gives the next step exact sizes to plan with.
+"""Connected components, and party entity resolution on top of them.
+
+Components are found by contraction: every node picks a representative among
+itself and its neighbours, and the edges are redrawn between representatives
+until none is left. Picking the smallest neighbour collapses a star in one
+round however many members it has; picking by a random order, every other
+round, also shortens long chains by a constant share, so the number of rounds
+grows with the logarithm of the graph. Each step is written to the checkpoint
+folder first. That cuts the lineage, and both sides of every join are then
+plain shuffles, of which adaptive execution can split the partition of a hot
+node.
 """
 
 from __future__ import annotations
@@ -44,56 +47,37 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("u") != F.col("v")).distinct()
 
 
-# Edges per partition when the edge list is hash-partitioned by node for a round.
-EDGES_PER_PARTITION = 500_000
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of an undirected edge list (u, v).
 
-
-def _by_node(adj: DataFrame, size: int) -> DataFrame:
-    """The edge list hash-partitioned by ``u``, sized from its edge count, so the
-    per-node aggregate and the join back in a star step reuse one partitioning."""
-    # At least two: with one, Spark plans a single partition that a join re-shuffles.
-    n = max(2, -(-size // EDGES_PER_PARTITION))
-    return adj.repartition(n, "u")
-
-
-def _large_star(adj: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of u to the smallest node of u's neighbourhood."""
-    m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (adj.join(m, "u").filter(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
-
-
-def _small_star(adj: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    smaller = adj.filter(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    moved = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    return moved.unionByName(centre)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) for every node of an undirected edge list (u, v) of strings.
-
-    The component label is the smallest node (binary string order).
+    Nodes may be of any type that can be ordered; the component is its smallest
+    node. Repeated edges and loops make no difference; a node that has only
+    loops, or none, is not listed.
     """
-    adj = materialize(_undirected(edges), "components")
-    size = adj.count()
-    for _ in range(max_rounds):
-        star = materialize(_undirected(_large_star(_by_node(adj, size))), "components")
-        nxt = materialize(_undirected(_small_star(_by_node(star, size))), "components")
-        # Both are sets of edges, so they are equal when they have the same size
-        # and no edge of the new set is missing from the old one.
-        nxt_size = nxt.count()
-        same = nxt_size == size and nxt.join(adj, ["u", "v"], "left_anti").limit(1).count() == 0
-        adj, size = nxt, nxt_size
-        if same:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # Converged: every component is a star around its smallest node.
-    return adj.filter(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("component")) \
-        .withColumnRenamed("u", "node")
+    live = materialize(_undirected(edges), "components")
+    steps = []
+    while not live.isEmpty():
+        if len(steps) % 2 == 0:
+            pick = F.least(F.min("v"), F.col("u"))
+        else:
+            rank = lambda c: F.struct(F.xxhash64(F.lit(len(steps)), c), F.col(c).alias("node"))
+            pick = F.least(F.min(rank("v")), rank("u"))["node"]
+        step = materialize(live.groupBy("u").agg(pick.alias("rep")), "components")
+        steps.append(step)
+        live = materialize(_undirected(
+            live.join(step, "u").select(F.col("rep").alias("a"), "v")
+            .join(step.select(F.col("u").alias("v"), F.col("rep").alias("b")), "v")
+            .select(F.col("a").alias("u"), F.col("b").alias("v"))), "components")
+    if not steps:
+        return edges.select(F.col("u").alias("node"), F.col("u").alias("component")).limit(0)
+    # Follow each node's representatives through the later rounds.
+    label = steps[0].select(F.col("u").alias("node"), "rep")
+    for step in steps[1:]:
+        label = label.join(step.select(F.col("u").alias("rep"), F.col("rep").alias("next")), "rep", "left") \
+            .select("node", F.coalesce("next", "rep").alias("rep"))
+    label = materialize(label, "components")
+    smallest = materialize(label.groupBy("rep").agg(F.min("node").alias("component")), "components")
+    return label.join(smallest, "rep").select("node", "component")
 
 
 def party_entity_resolution(raw: DataFrame) -> DataFrame:
