@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import mixing, packing, quality, secrets, simhash, toxicity
+from rxledger.llm import chunks, lattice, mixing, packing, quality, secrets, simhash, token_files, toxicity
 from rxledger.llm.tokens import default_tokenizer
+from rxledger.sources.storage import fresh_work_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,26 @@ def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality signals of every document and whether it is kept."""
     judged = quality.apply_quality_rules(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"), carry=["doc_id"])
     return judged.select("doc_id", *[f"quality.{c}" for c in [*quality.SIGNALS, "base_failed", "kept"]])
+
+
+def tokenized_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Writes all documents' token ids to binary files and returns what the files hold of each."""
+    path = fresh_work_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, base_dir, "documents"), path, tokenizer_file or default_tokenizer())
+    return token_files.read_token_files(spark, path)
+
+
+def near_copies_by_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding, among those of its label."""
+    groups = lattice.embedding_groups(_table(spark, base_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def shared_passages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that share passages with others, with how much they share and which documents held it first."""
+    found = chunks.shared_passages(_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id", F.size("passages").cast("long").alias("n_passages"),
+        F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p["size"]).alias("shared_bytes"),
+        F.array_sort(F.array_distinct("passages.first_id")).alias("first_ids"),
+        F.array_join(F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["start"] + p["size"])), ",").alias("spans"))
