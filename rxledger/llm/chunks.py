@@ -144,13 +144,14 @@ def drop_repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> D
         "passages", lambda p: p["first_id"] < F.col("doc_id")).alias("repeated_passages"))
         .filter(F.size("repeated_passages") > 0), "chunks")
     rows = docs.join(later, "doc_id", "left").select(*docs.columns, "repeated_passages")
-    at = docs.columns.index("text")
+    names = docs.columns
+    at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.columns[:-1]
             columns[at] = pa.array([t.as_py() if not p.is_valid else without(t.as_py(), p.as_py())
                                     for t, p in zip(batch.column(at), batch.column(batch.num_columns - 1))], pa.string())
-            yield pa.record_batch(columns, docs.columns)
+            yield pa.record_batch(columns, names)
 
     return rows.mapInArrow(run, docs.schema)
