@@ -20,7 +20,7 @@ def _col(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """A date when the text is exactly a valid yyyy-MM-dd calendar date, else null."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_month_year(c: str | Column) -> Column:
@@ -34,7 +34,7 @@ def parse_month_year(c: str | Column) -> Column:
                              F.lower(F.substring(c, 1, 3))).cast("int")
     yy = F.substring(c, 5, 2).cast("int")
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
-    return F.when(c.rlike("^[A-Za-z]{3}-[0-9]{2}$") & (month > 0),
+    return F.when(c.rlike(r"^[A-Za-z]{3}-[0-9]{2}\z") & (month > 0),
                   F.make_date(year, month, F.lit(1)))
 
 

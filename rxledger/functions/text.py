@@ -13,7 +13,7 @@ _WS = "[\\s\\u00A0]"
 
 # A GSTIN: two digits, five upper-case letters, four digits, one upper-case letter,
 # one letter or digit, 'Z', one letter or digit.
-GSTIN_PATTERN = "^[0-9]{2}[A-Z]{5}[0-9]{4}[A-Z][A-Z0-9]Z[A-Z0-9]$"
+GSTIN_PATTERN = r"^[0-9]{2}[A-Z]{5}[0-9]{4}[A-Z][A-Z0-9]Z[A-Z0-9]\z"
 
 
 def _col(c: str | Column) -> Column:

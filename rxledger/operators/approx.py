@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,30 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import party_id
-from rxledger.operators.joins import small_side
 
 
-def approx_distinct_buyers_per_supplier(raw: DataFrame, rsd: float = 0.02,
-                                        exact_below: int = 2000) -> DataFrame:
+def approx_distinct_buyers_per_supplier(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact line counts and distinct-buyer estimates per supplier tax id.
 
-    Each supplier's buyers go into a HyperLogLog++ sketch. With ``rsd=0.02``
-    (2^12 registers, 3 KB per supplier) the standard error of a large count is
-    about 2%, so 5% is two and a half standard errors. Small counts are where
-    one register collision already costs several percent, so suppliers
-    estimated below ``exact_below`` buyers are counted exactly in a second,
-    bounded pass over their distinct (supplier, buyer) pairs; at most about
-    ``exact_below`` pairs per such supplier are shuffled.
+    Each supplier's buyers go into one HyperLogLog sketch of 2^``lg_k`` registers,
+    whatever their number. With the default its standard error is below 1%, and
+    counts small against the registers are nearly exact.
     """
     ids = (raw.select(party_id("supplier_gst_no").alias("gstin"), party_id("buyer_gst_no").alias("buyer"))
            .filter((F.col("gstin") != "") & (F.col("buyer") != "")))
-    est = ids.groupBy("gstin").agg(F.count(F.lit(1)).alias("lines"),
-                                   F.approx_count_distinct("buyer", rsd).alias("_est"))
-    small = small_side(est.filter(F.col("_est") < exact_below).select("gstin"))
-    exact = (ids.join(small, "gstin", "left_semi").distinct()
-             .groupBy("gstin").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "gstin", "left")
-            .select("gstin", "lines", F.coalesce("_exact", "_est").cast("bigint").alias("approx_buyers")))
+    return ids.groupBy("gstin").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("buyer", lg_k)).cast("bigint").alias("approx_buyers"))
 
 
 def approx_mrp_quantiles_by_schedule(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -81,16 +72,18 @@ def _misra_gries(counters: int):
     return summarise
 
 
-def approx_heavy_hitter_products(raw: DataFrame, support: float = 0.01, counters: int = 1000) -> DataFrame:
+def approx_heavy_hitter_products(raw: DataFrame, support: float = 0.01,
+                                 counters: int | None = None) -> DataFrame:
     """Products with at least ``support`` of all packs, found in one pass with bounded memory.
 
-    Each partition keeps at most ``counters`` running counts (Misra-Gries), the
+    Each partition keeps at most ``counters`` running counts (Misra-Gries; by default
+    ten for each product that could reach the support), the
     partition summaries are summed by product, and a product is reported when
     its estimate reaches 0.75 x support of the total. Estimates undercount by
-    at most total / (counters + 1), so with the defaults every product with 1%
-    of the packs is reported, none below 0.5% is, and each estimate is within
-    0.1% of the total.
+    at most total / (counters + 1), a tenth of the support by default. So every product
+    with the support is reported, and none below three quarters of it.
     """
+    counters = counters or math.ceil(10 / support)
     summaries = (raw.select("product_name", "qty_packs")
                  .mapInPandas(_misra_gries(counters), "product_name string, est_packs long, is_total boolean"))
     merged = summaries.groupBy("is_total", "product_name").agg(F.sum("est_packs").alias("est_packs"))

@@ -56,16 +56,18 @@ def merge_delivery_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 _INVOICE_NO = "^INV/([0-9]{4}-[0-9]{2})/([0-9]+)$"
 # Serials per slice of the current-state table.
 SERIALS_PER_SLICE = 100_000
+# Slices for all invoice numbers of another form.
+OTHER_SLICES = 64
 
 
 def invoice_slice(invoice_no: str = "invoice_no") -> Column:
     """The slice of the current-state table an invoice lives in: its fiscal year and
-    serial block, or 'other' for numbers of another form. Every line of an invoice
-    key falls in one slice, and re-sent invoices are recent, so a delivery touches
+    serial block, or one of 64 slices by hash for numbers of another form. Every line of
+    an invoice key falls in one slice, and re-sent invoices are recent, so a delivery touches
     few slices."""
     c = F.col(invoice_no)
     serial = F.regexp_extract(c, _INVOICE_NO, 2).cast("decimal(38,0)")
     block = F.floor(serial / SERIALS_PER_SLICE).cast("string")
     return F.when(F.coalesce(c.rlike(_INVOICE_NO), F.lit(False)),
                   F.concat(F.regexp_extract(c, _INVOICE_NO, 1), F.lit("-"), F.lpad(block, 6, "0"))
-                  ).otherwise(F.lit("other"))
+                  ).otherwise(F.concat(F.lit("other-"), F.lpad(F.pmod(F.xxhash64(c), F.lit(OTHER_SLICES)).cast("string"), 2, "0")))

@@ -51,27 +51,29 @@ def train_schedule_model(labelled: DataFrame) -> dict[str, DataFrame]:
     Each level is a table of one row per feature value built by aggregates, so
     training is two shuffles per level whatever the number of lines.
     """
-    feats = _features(labelled).filter(F.col("label").isNotNull())
+    return _train(_features(labelled).filter(F.col("label").isNotNull()))
+
+
+def _train(feats: DataFrame) -> dict[str, DataFrame]:
     model = {lvl: _votes(feats, lvl) for lvl in _LEVELS}
     model["prior"] = (feats.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
                       .agg(F.max_by("label", F.struct("_n", "label")).alias("p_prior")))
     return model
 
 
-def _prior_label(model: dict[str, DataFrame]) -> str | None:
-    """The overall majority label: one value, from an aggregate of at most five rows."""
-    row = model["prior"].first()
-    return None if row is None else row.p_prior
+def _predict(model: dict[str, DataFrame], feats: DataFrame) -> DataFrame:
+    """Adds ``predicted``, from the most specific level that knows a line."""
+    out = feats
+    for lvl in _LEVELS:
+        out = out.join(model[lvl], lvl, "left")
+    # The prior is one row.
+    out = out.join(F.broadcast(model["prior"]), F.lit(True), "left")
+    return out.withColumn("predicted", F.coalesce(*[F.col(f"p_{lvl}") for lvl in _LEVELS], "p_prior"))
 
 
 def predict_schedule(model: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
     """(line_id, predicted) for the given lines, by the most specific level that knows them."""
-    out = _features(lines)
-    for lvl in _LEVELS:
-        out = out.join(model[lvl], lvl, "left")
-    prior = F.lit(_prior_label(model)).cast("string")
-    return out.select("line_id", F.coalesce(*[F.col(f"p_{lvl}") for lvl in _LEVELS], prior)
-                      .alias("predicted"))
+    return _predict(model, _features(lines)).select("line_id", "predicted")
 
 
 def _holdout_flag(seed: int, share: float) -> Column:
@@ -80,24 +82,23 @@ def _holdout_flag(seed: int, share: float) -> Column:
     return u < F.lit(share)
 
 
-def schedule_classifier(lines: DataFrame) -> DataFrame:
-    """Predicted schedule for every line whose schedule is empty or null, trained on all labelled lines."""
-    feats = _features(lines)
-    unlabelled = lines.join(feats.filter(F.col("_raw_schedule") == "").select("line_id"), "line_id", "left_semi")
-    model = train_schedule_model(lines)
-    return predict_schedule(model, unlabelled)
+def schedule_classifier(raw: DataFrame) -> DataFrame:
+    """Predicted schedule for every line whose schedule is empty or null, trained on all labelled lines.
+
+    Takes the lines as delivered: once cleaned, a schedule such as ``NA`` can't be told
+    from an empty one.
+    """
+    feats = _features(raw)
+    model = _train(feats.filter(F.col("label").isNotNull()))
+    return _predict(model, feats.filter(F.col("_raw_schedule") == "")).select("line_id", "predicted")
 
 
-def schedule_classifier_holdout(lines: DataFrame, share: float = 0.1, seed: int = 11) -> DataFrame:
+def schedule_classifier_holdout(raw: DataFrame, share: float = 0.1, seed: int = 11) -> DataFrame:
     """Accuracy on a random tenth of labelled lines, with the model trained on the rest."""
-    labelled = lines.join(_features(lines).filter(F.col("label").isNotNull()).select("line_id", "label"),
-                          "line_id")
+    labelled = _features(raw).filter(F.col("label").isNotNull())
     held = _holdout_flag(seed, share)
-    model = train_schedule_model(labelled.filter(~held).drop("label"))
-    test = labelled.filter(held)
-    pred = predict_schedule(model, test.drop("label")).join(test.select("line_id", "label"), "line_id")
-    return pred.agg(F.count(F.lit(1)).alias("holdout_lines"),
-                    F.count_if(F.col("predicted") == F.col("label")).alias("correct")) \
+    return _predict(_train(labelled.filter(~held)), labelled.filter(held)).agg(
+        F.count(F.lit(1)).alias("holdout_lines"), F.count_if(F.col("predicted") == F.col("label")).alias("correct")) \
         .withColumn("accuracy", F.col("correct") / F.col("holdout_lines"))
 
 

@@ -4,7 +4,7 @@ A question is matched against a small set of forms (which supplier sold the most
 of a schedule, GST paid by a buyer, a maker's lines in a month, medicines expiring
 before a date, top products by spend, the highest discount, the mean MRP of a
 schedule). The matching form's report runs on Spark and its result is written
-into one sentence with Spark string functions; nothing is collected to the driver.
+into sentences with Spark string functions; nothing is collected to the driver.
 A question of no known form is answered with a profile of the data and the forms
 that can be answered.
 """
@@ -24,6 +24,9 @@ from rxledger.operators import expiry, parties, products, profile
 _MONTHS = {name.lower(): i for i, name in enumerate(calendar.month_name) if name}
 _MONTHS.update({name.lower(): i for i, name in enumerate(calendar.month_abbr) if name})
 
+_MONTHS["sept"] = 9
+_MONTH = f"({'|'.join(sorted(_MONTHS, key=len, reverse=True))})"
+
 _SCHEDULE = r"(schedule\s+h1|schedule\s+[hgx]|otc)"
 
 
@@ -38,6 +41,13 @@ def _one_row(answer: DataFrame, text: Column, empty: str) -> DataFrame:
     return agg.select(F.when(F.col("_n") > 0, F.col("_t")).otherwise(F.lit(empty)).alias("answer"))
 
 
+def _each_row(answers: DataFrame, text: Column, empty: str) -> DataFrame:
+    """One sentence for every row of a report, or ``empty`` when it has none."""
+    sentences = answers.select(text.alias("answer"))
+    none = sentences.limit(1).agg(F.count(F.lit(1)).alias("n")).filter("n = 0").select(F.lit(empty).alias("answer"))
+    return sentences.union(none)
+
+
 def _top_supplier(lines: DataFrame, m: re.Match) -> DataFrame:
     sched = _schedule_text(m.group(1))
     top = products.top_suppliers_for_schedule(lines, sched, 1)
@@ -59,25 +69,20 @@ def _gst_paid(lines: DataFrame, m: re.Match) -> DataFrame:
 def _maker_month(lines: DataFrame, m: re.Match) -> DataFrame:
     maker, month, year = m.group(1).strip(), _MONTHS[m.group(2).lower()], int(m.group(3))
     rows = products.manufacturer_lines_in_month(lines, maker, year, month)
-    per_product = rows.groupBy("product_name").agg(F.sum("qty_packs").alias("packs"))
-    summary = per_product.agg(F.count(F.lit(1)).alias("products"), F.sum("packs").alias("packs"),
-                              F.max_by("product_name", F.struct("packs", "product_name")).alias("top"))
-    text = F.format_string("%d %s products were purchased in %s %d, %d packs in all; the most bought was %s.",
-                           "products", F.lit(maker), F.lit(calendar.month_name[month]), F.lit(year),
-                           "packs", "top")
-    return _one_row(summary.filter(F.col("products") > 0), text,
-                    f"No {maker} products were purchased in {calendar.month_name[month]} {year}.")
+    per_product = rows.groupBy("product_name").agg(F.coalesce(F.sum("qty_packs"), F.lit(0)).alias("packs"))
+    when = f"{calendar.month_name[month]} {year}"
+    return _each_row(per_product, F.format_string(f"%s was purchased in {when}: %d packs.", "product_name", "packs"),
+                     f"No {maker} products were purchased in {when}.")
 
 
 def _expire_before(lines: DataFrame, m: re.Match) -> DataFrame:
     month, year = _MONTHS[m.group(1).lower()], int(m.group(2))
     before = dt.date(year, month, 1)
     rows = expiry.expiring_before(lines, before)
-    summary = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("product_name").alias("p"),
-                       F.coalesce(F.sum("qty_packs"), F.lit(0)).alias("packs"))
-    text = F.format_string("%d lines of %d products, %d packs, expire before %s.", "n", "p", "packs",
-                           F.lit(before.isoformat()))
-    return _one_row(summary.filter(F.col("n") > 0), text, f"No batch expires before {before.isoformat()}.")
+    per_batch = rows.groupBy("product_name", "batch_no", "expiry_date").agg(F.coalesce(F.sum("qty_packs"), F.lit(0)).alias("packs"))
+    text = F.format_string("%s, batch %s, expires in %s: %d packs.", "product_name", "batch_no",
+                           F.date_format("expiry_date", "MMMM yyyy"), "packs")
+    return _each_row(per_batch, text, f"No batch expires before {before.isoformat()}.")
 
 
 def _top_spend(lines: DataFrame, m: re.Match) -> DataFrame:
@@ -94,11 +99,8 @@ def _top_spend(lines: DataFrame, m: re.Match) -> DataFrame:
 
 def _highest_discount(lines: DataFrame, m: re.Match) -> DataFrame:
     inv = products.highest_discount_invoices(lines)
-    summary = inv.agg(F.count(F.lit(1)).alias("n"), F.max("discount_pct").alias("d"),
-                      F.min("invoice_no").alias("first"))
-    text = F.format_string("The highest discount is %s%%, on %d invoices (the first is %s).",
-                           F.col("d").cast("string"), "n", "first")
-    return _one_row(summary.filter(F.col("n") > 0), text, "No line has a discount.")
+    text = F.format_string("Invoice %s has the highest discount, %s%%.", "invoice_no", F.col("discount_pct").cast("string"))
+    return _each_row(inv, text, "No line has a discount.")
 
 
 def _mean_mrp(lines: DataFrame, m: re.Match) -> DataFrame:
@@ -112,8 +114,8 @@ def _mean_mrp(lines: DataFrame, m: re.Match) -> DataFrame:
 FORMS: list[tuple[str, str, Callable[[DataFrame, re.Match], DataFrame]]] = [
     ("top_suppliers_for_schedule", rf"which supplier sold the most {_SCHEDULE}", _top_supplier),
     ("buyer_gst_paid", r"(?:total )?gst paid by (.+?)\??$", _gst_paid),
-    ("manufacturer_lines_in_month", r"list all (.+?) products purchased in ([a-z]+) (\d{4})", _maker_month),
-    ("expiring_before", r"expir\w* before ([a-z]+) (\d{4})", _expire_before),
+    ("manufacturer_lines_in_month", rf"list all (.+?) products purchased in {_MONTH} (\d{{4}})", _maker_month),
+    ("expiring_before", rf"expir\w* before {_MONTH} (\d{{4}})", _expire_before),
     ("top_products_by_total_spend", r"top (\d+)? ?products by (?:total )?spend", _top_spend),
     ("highest_discount_invoices", r"highest discount", _highest_discount),
     ("avg_mrp_for_schedule", rf"average mrp (?:of|for) {_SCHEDULE}", _mean_mrp),
@@ -121,7 +123,10 @@ FORMS: list[tuple[str, str, Callable[[DataFrame, re.Match], DataFrame]]] = [
 
 
 def answer_question(lines: DataFrame, question: str) -> DataFrame:
-    """One row: the question, the report that answered it, and the answer in prose."""
+    """The question, the report that answered it, and the answer in prose.
+
+    Questions that ask for a list get one row for each product, batch or invoice.
+    """
     q = question.strip()
     for name, pattern, handler in FORMS:
         m = re.search(pattern, q, flags=re.IGNORECASE)

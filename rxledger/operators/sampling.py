@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import party_id
-from rxledger.operators.joins import small_side
+from rxledger.sources.storage import materialize
 
 _SIGN_BIT = -(1 << 63)
 
@@ -44,7 +44,8 @@ def stratified_audit_sample(raw: DataFrame, fraction: float = 0.01, seed: int =
                                        (F.col("_k") - F.col("_cum") + F.col("_c")).alias("need")), "_b")
                      .alias("e"))
                 .select("gstin", "e.edge", "e.need"))
-    chosen = keyed.join(small_side(boundary), "gstin")
+    # One row per supplier; written first, so that the join is planned from its true size.
+    chosen = keyed.join(materialize(boundary, "audit-sample"), "gstin")
     below = chosen.filter(F.col("_b") < F.col("edge")).select("line_id", "gstin")
     edge = chosen.filter(F.col("_b") == F.col("edge"))
     rank = F.row_number().over(Window.partitionBy("gstin").orderBy("_r", "line_id"))

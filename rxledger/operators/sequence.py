@@ -2,35 +2,53 @@
 
 A window ``lag`` partitioned by a key puts every row of a key into one task,
 so a distributor with a third of all lines would become one straggler task.
-Here the rows are instead range-partitioned on (key, order), which splits a hot
-key across many partitions while keeping the global order. Each partition
-computes the lag locally; the first row of each partition takes its
-predecessor from a table of one row per partition (the last row of every
-partition), whose size is bounded by the partition count, not the data.
+Here the rows are range-partitioned on (key, order) instead, which splits a hot
+key across many partitions while keeping the global order. Each task then walks
+its sorted rows once and puts the previous row's values beside each row. The result
+is written with its partition numbers, so that everything after this reads one and
+the same partitioning. Only the first row of each partition is left without a
+predecessor; it gets the last row of the partition before, from a table of one row
+per partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+from rxledger.sources.storage import materialize
 
 
-def range_partitioned(df: DataFrame, keys: list[str], order: list[Column],
-                      num_partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned on (keys, order), with their partition number as ``_pid``.
+def range_partitioned(df: DataFrame, keys: list[str], order: list[Column], num_partitions: int) -> DataFrame:
+    """Rows range-partitioned on (keys, order).
 
     Range bounds come from a sample of the sort keys, so a key holding most rows
     is cut into many consecutive partitions instead of landing in one.
     """
-    n = _partitions(df, num_partitions)
-    sort_cols = [F.col(k) for k in keys] + list(order)
-    return df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    return df.repartitionByRange(num_partitions, *[F.col(k) for k in keys], *order)
+
+
+def _beside_previous(names: list[str]):
+    """Adds, to sorted batches of one partition, each named column moved down by a row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last = TaskContext.get().partitionId(), None
+        for batch in batches:
+            n = len(batch)
+            if not n:
+                continue
+            columns = [batch.column(batch.schema.get_field_index(c)) for c in names]
+            above = last or [pa.nulls(1, c.type) for c in columns]
+            moved = [pa.concat_arrays([a, c.slice(0, n - 1)]) for a, c in zip(above, columns)]
+            first = pa.array([last is None] + [False] * (n - 1))
+            last = [c.slice(n - 1, 1) for c in columns]
+            yield pa.record_batch([*batch.columns, *moved, pa.array([part] * n, pa.int32()), first],
+                                  [*batch.schema.names, *(f"_above_{c}" for c in names), "_pid", "_first"])
+
+    return run
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
@@ -41,30 +59,24 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], values: l
 
     ``order`` must make rows unique within a key (end it with a unique column).
     """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     sort_cols = [F.col(k) for k in keys] + list(order)
-    ranged = range_partitioned(df, keys, order, num_partitions)
-    local = Window.partitionBy("_pid").orderBy(*sort_cols)
-    packed = F.struct(*[F.col(k).alias(k) for k in keys], *[F.col(v).alias(v) for v in values])
-    step = (ranged
-            .withColumn("_prev", F.lag(packed).over(local))
-            .withColumn("_pos", F.row_number().over(local)))
-
-    # Last row of every partition, and for each partition the last row of the
-    # nearest non-empty partition before it. One row per partition.
-    order_key = F.struct(*[F.col(k) for k in keys], *[c for c in order])
-    # Taken from the range-partitioned rows, so this branch reuses that shuffle
-    # and does not need the window's.
-    tails = (ranged.groupBy("_pid").agg(F.max_by(packed, order_key).alias("_tail")))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.withColumn("_carry", F.last("_tail", ignorenulls=True).over(before)).select("_pid", "_carry")
-
-    joined = step.join(F.broadcast(carry), "_pid", "left")
-    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    same = F.lit(True)
+    names = list(dict.fromkeys([*keys, *values]))
+    schema = df.select("*", *[F.col(c).alias(f"_above_{c}") for c in names],
+                       F.lit(0).alias("_pid"), F.lit(True).alias("_first")).schema
+    for field in schema:
+        field.nullable = True
+    rows = materialize(range_partitioned(df, keys, order, n).sortWithinPartitions(*sort_cols)
+                       .mapInArrow(_beside_previous(names), schema), "sequence")
+    # One row per partition: its last row, moved on to the next partition with rows.
+    last = F.max_by(F.struct(*names), F.struct(*sort_cols))
+    carry = (rows.groupBy("_pid").agg(last.alias("_last"))
+             .select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry")))
+    joined = rows.join(F.broadcast(carry), "_pid", "left")
+    same = (~F.col("_first")) | F.col("_carry").isNotNull()
+    above = {c: F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_above_{c}")) for c in names}
     for k in keys:
-        same = same & prev[k].eqNullSafe(F.col(k))
-    same = F.coalesce(prev.isNotNull() & same, F.lit(False))
-    out = joined.withColumn(f"{prefix}exists", same)
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.when(same, prev[v]))
-    return out.drop("_pid", "_prev", "_pos", "_carry")
+        same = same & above[k].eqNullSafe(F.col(k))
+    joined = joined.withColumn(f"{prefix}exists", same)
+    return joined.select(*df.columns, f"{prefix}exists",
+                         *[F.when(F.col(f"{prefix}exists"), above[v]).alias(f"{prefix}{v}") for v in values])

@@ -36,12 +36,12 @@ def party_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def schedule_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted schedules for lines without one."""
-    return learning.schedule_classifier(purchase_lines(spark, base_dir))
+    return learning.schedule_classifier(read_invoice_lines(spark, base_dir))
 
 
 def schedule_classifier_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of the schedule model on a held-out tenth of labelled lines."""
-    return learning.schedule_classifier_holdout(purchase_lines(spark, base_dir))
+    return learning.schedule_classifier_holdout(read_invoice_lines(spark, base_dir))
 
 
 def monthly_demand_forecast(spark: SparkSession, base_dir: str, history_months: int = 12,

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.operators.deliveries import current_invoices, invoice_slice, merge_delivery_batch
-from rxledger.operators.history import supplier_history
+from rxledger.operators.history import merge_supplier_history, supplier_history
 from rxledger.schema import LINE_COLUMNS
 from rxledger.sources.csv import read_purchases_csv
-from rxledger.sources.storage import fresh_work_dir
+from rxledger.sources.storage import fresh_work_dir, materialize, path_exists
 from rxledger.sources.tables import CLEAN_LINES_SQL, clean_lines, purchase_lines, read_invoice_lines
 from rxledger.sqlref import WITH_LINES, party_id
 
@@ -52,9 +51,16 @@ def ingest_purchase_csv(spark: SparkSession, csv_path: str, out_dir: str | None
     return read_clean_lines(spark, target)
 
 
-def upsert_invoice_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-state lines after applying every delivered file at once."""
-    return current_invoices(read_invoice_lines(spark, base_dir))
+def upsert_invoice_deliveries(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merges the delivered files that a current-state table lacks into it, and returns its lines.
+
+    With no ``table_dir`` a new table is begun under the cluster's checkpoint root.
+    """
+    lines = read_invoice_lines(spark, base_dir)
+    table = DeliveryTable(spark, table_dir or fresh_work_dir(spark, "deliveries"))
+    table.merge(lines)
+    current = table.current()
+    return lines.select(*LINE_COLUMNS).limit(0) if current is None else current
 
 
 class DeliveryTable:
@@ -79,10 +85,9 @@ class DeliveryTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/commits")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/commits"):
             return None
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/commits")
 
     def version(self) -> int:
         commits = self._commits()
@@ -137,9 +142,21 @@ class DeliveryTable:
         return nxt
 
 
-def supplier_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type-2 history of supplier names and licences per tax id."""
-    return supplier_history(purchase_lines(spark, base_dir))
+def supplier_history_scd2(spark: SparkSession, base_dir: str, history_dir: str | None = None,
+                          loaded_from: str | None = None) -> DataFrame:
+    """Merges newly loaded lines into the type-2 history of supplier names and licences per tax id.
+
+    ``history_dir`` holds the history so far, and ``loaded_from`` is the time from which
+    lines are new to it. With no ``history_dir`` the history is built from all lines. The
+    merged history is written to a fresh folder under the cluster's checkpoint root.
+    """
+    lines = purchase_lines(spark, base_dir)
+    if history_dir is None:
+        return materialize(supplier_history(lines), "supplier-history")
+    if loaded_from is None:
+        raise ValueError("a history to merge into needs the time from which lines are new")
+    new = lines.filter(F.col("loaded_at") >= F.lit(loaded_from).cast("timestamp"))
+    return materialize(merge_supplier_history(spark.read.parquet(history_dir), lines, new), "supplier-history")
 
 
 

@@ -15,7 +15,8 @@ from rxledger.functions.dates import parse_iso_date
 from rxledger.functions.text import blank_if_missing, match_text
 from rxledger.operators import expiry, handling, parties, products, profile, search, tax
 from rxledger.operators.questions import answer_question
-from rxledger.sources.records import to_records
+from rxledger.sources.records import read_records_json, to_records, write_records_json
+from rxledger.sources.storage import fresh_work_dir
 from rxledger.sources.tables import clean_lines, purchase_lines, read_invoice_lines
 from rxledger.sqlref import TOTAL_GST, WITH_LINES, count0, money, party_id
 
@@ -292,8 +293,11 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.distinct_values(purchase_lines(spark, base_dir))
 
 
-def export_records(spark: SparkSession, base_dir: str, max_rows: int | None = 100) -> DataFrame:
-    """The first lines in file order with dates as text.
+def export_records(spark: SparkSession, base_dir: str, max_rows: int | None = 100,
+                   out_dir: str | None = None) -> DataFrame:
+    """Writes the first lines in file order as JSON records, dates as text, and returns what was written.
+
+    With no ``out_dir`` the records go to a fresh folder under the cluster's checkpoint root.
 
     The limit is taken on the raw rows before cleaning and formatting, which
     only then touch ``max_rows`` rows.
@@ -303,7 +307,9 @@ def export_records(spark: SparkSession, base_dir: str, max_rows: int | None = 10
         if max_rows < 0:
             raise ValueError(f"max_rows must not be negative, got {max_rows}")
         raw = raw.orderBy("line_id").limit(max_rows)
-    return to_records(clean_lines(raw), None)
+    records, target = to_records(clean_lines(raw), None), out_dir or fresh_work_dir(spark, "records")
+    write_records_json(records, target)
+    return read_records_json(spark, target, records.schema).orderBy("line_id")
 
 
 # Expected-result SQL (DuckDB) for the jobs above at their default parameters -------------------

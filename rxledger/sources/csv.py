@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxledger.operators.joins import small_side
 from rxledger.schema import BUSINESS_COLUMNS, RAW_TYPES
 
 
@@ -42,8 +41,8 @@ def read_purchases_csv(spark: SparkSession, path: str, multi_line: bool = False)
               .agg(F.min("_mid").alias("_min_mid"), F.count(F.lit(1)).alias("_n")))
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # One row per input split: broadcast after its size is checked.
-    numbered = staged.join(small_side(offsets.select("_file", "_block", "_min_mid", "_offset")),
+    # One row per input split; Spark broadcasts it if it is small.
+    numbered = staged.join(offsets.select("_file", "_block", "_min_mid", "_offset"),
                            ["_file", "_block"])
     cols = [(F.col("_offset") + F.col("_mid") - F.col("_min_mid") + 1).alias("line_id"),
             F.col("_file").alias("src_file"), F.col("_mtime").alias("loaded_at")]

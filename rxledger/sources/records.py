@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Keeps microseconds, which the default form cuts off.
+_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def to_records(lines: DataFrame, max_rows: int | None = 100) -> DataFrame:
     """The ``max_rows`` lines with the smallest line_id, dates as yyyy-MM-dd text.
 
@@ -26,4 +30,9 @@ def to_records(lines: DataFrame, max_rows: int | None = 100) -> DataFrame:
 
 def write_records_json(records: DataFrame, path: str) -> None:
     """Write one JSON object per line, keeping null fields as JSON nulls."""
-    records.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    records.write.mode("errorifexists").options(ignoreNullFields="false", timestampFormat=_TIMESTAMP).json(path)
+
+
+def read_records_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Records written by ``write_records_json``."""
+    return spark.read.schema(schema).option("timestampFormat", _TIMESTAMP).json(path)

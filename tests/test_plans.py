@@ -44,6 +44,6 @@ def test_catalog_enrichment_does_not_shuffle_the_lines(spark, sf0001):
     assert "SortMergeJoin" not in plan
 
 
-def test_price_history_spreads_keys_by_range(spark, sf0001):
+def test_price_history_never_gathers_a_product_in_one_task(spark, sf0001):
     plan = _plan(reports.product_price_history(spark, sf0001))
-    assert "rangepartitioning(product_name" in plan
+    assert "hashpartitioning(product_name" not in plan

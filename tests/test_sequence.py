@@ -39,6 +39,23 @@ def test_a_hot_key_is_spread_over_partitions(spark):
     rows = [("hot" if i % 10 < 7 else f"k{i % 97}", i) for i in range(20000)]
     df = spark.createDataFrame(rows, "key string, id long")
     sizes = [r["count"] for r in range_partitioned(df, ["key"], [F.col("id")], 16)
-             .groupBy("_pid").count().collect()]
+             .groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) >= 12
     assert max(sizes) < 0.2 * len(rows)      # the hot key alone is 70% of the rows
+
+
+def test_previous_row_does_not_depend_on_a_reused_shuffle(spark):
+    # Made-up rows with a column that is neither key, order nor value.
+    df = spark.range(200_000).select(F.when(F.col("id") % 10 < 7, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 97)).alias("key"),
+                                     F.xxhash64("id").alias("day"), "id", (F.col("id") % 5).alias("v"), F.lit("x").alias("extra"))
+    w = Window.partitionBy("key").orderBy("day", "id")
+    want = df.select("id", F.lag("v").over(w).alias("want"))
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for setting in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", setting)
+            got = with_previous(df, ["key"], [F.col("day"), F.col("id")], ["v"], num_partitions=13)
+            assert got.count() == 200_000
+            assert got.join(want, "id").filter(~F.col("prev_v").eqNullSafe(F.col("want"))).count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
