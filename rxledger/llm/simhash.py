@@ -151,5 +151,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
         F.min("component_id").alias("first"), F.count("*").alias("copies")), "simhash")
     others = groups.filter("first < doc_id").select("doc_id")
     repeated = groups.filter("first = doc_id and copies > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     return docs.join(others.union(repeated), "doc_id", "left_anti").select(*docs.columns).union(
         docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
