@@ -67,8 +67,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int =
     """Every document's token ids with ``end_id`` behind them, in pieces of at most ``length`` tokens.
 
     Columns: doc_id, piece (from 0), start (tokens before it in its document), length,
-    ids (little-endian unsigned 32-bit integers) and ids_crc32. Null texts count as
-    empty, so they are one piece holding the end id.
+    ids (little-endian unsigned integers, of 16 bits if the vocabulary allows and else of 32)
+    and ids_crc32, always over 32-bit integers. Null texts count as empty, so they are one
+    piece holding the end id.
     """
     names = ["doc_id", "piece", "start", "length", "ids", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
@@ -79,11 +80,10 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int =
             for at in range(0, len(batch), 500):
                 rows = []
                 for doc, text in zip(batch.column(0)[at:at + 500].to_pylist(), batch.column(1)[at:at + 500]):
-                    ids = np.append(encoder.encode(text.as_py()), end_id).astype("<u4")
+                    ids = np.append(encoder.encode(text.as_py()), end_id).astype(encoder.dtype)
                     cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                     for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        data = ids[a:b].tobytes()
-                        rows.append((doc, n, a, b - a, data, zlib.crc32(data)))
+                        rows.append((doc, n, a, b - a, ids[a:b].tobytes(), zlib.crc32(ids[a:b].astype("<u4").tobytes())))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
