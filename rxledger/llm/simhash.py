@@ -36,6 +36,9 @@ from rxledger.sources.storage import materialize
 BITS = 64
 BLOCK_BYTES = 1_000_000
 SEED = 42
+# A list of doc_ids up to this size is sent to all executors, at about 50 bytes an id in their memory.
+ID_LIST_BYTES = 100_000_000
+BYTES_PER_ID = 50
 
 
 def word_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
@@ -142,16 +145,23 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFr
     return marked.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _sendable(ids: DataFrame) -> DataFrame:
+    """A written table of ids, marked for broadcast if its size allows; the row count comes from the file footers."""
+    return F.broadcast(ids) if ids.count() * BYTES_PER_ID <= ID_LIST_BYTES else ids
+
+
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id.
 
     Rows without a doc_id stay, as nothing names them. Of repeated rows one stays.
+    Texts stay where they are while the list of dropped ids is small enough to be sent
+    to them; beyond that they are shuffled once.
     """
     groups = materialize(simhash_groups(docs, shingle, radius).groupBy("doc_id").agg(
         F.min("component_id").alias("first"), F.count("*").alias("copies")), "simhash")
-    others = groups.filter("first < doc_id").select("doc_id")
-    repeated = groups.filter("first = doc_id and copies > 1").select("doc_id")
+    repeated = materialize(groups.filter("first = doc_id and copies > 1").select("doc_id"), "simhash")
+    dropped = materialize(groups.filter("first < doc_id or copies > 1").select("doc_id"), "simhash")
+    single = docs.join(_sendable(dropped), "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
-        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    return docs.join(others.union(repeated), "doc_id", "left_anti").select(*docs.columns).union(
-        docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        return single
+    return single.union(docs.join(_sendable(repeated), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
