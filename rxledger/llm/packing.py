@@ -7,8 +7,9 @@ sequences are kept by their free space, and a bit set of the spaces in use finds
 best one with two operations. Their number is fixed; where one more would be needed,
 the fullest is closed.
 
-Pieces arrive in random order in tasks of bounded size, as only their lengths are
-needed to place them. A task wastes at most the space left in its open sequences.
+A task wastes at most the space left in its open sequences. ``pack`` places pieces in the
+task that encodes them, so token ids are never shuffled and a sequence lies in one file.
+``pack_lengths`` needs no ids, so it can deal the lengths to fewer, larger tasks.
 """
 
 from __future__ import annotations
@@ -90,16 +91,14 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int =
         run, "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long")
 
 
-def place(lengths: DataFrame, capacity: int = SEQUENCE, most_open: int = OPEN_SEQUENCES) -> DataFrame:
+def place(rows: DataFrame, capacity: int = SEQUENCE, most_open: int = OPEN_SEQUENCES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
-    Sequence numbers are unique but not dense. The order of placing is random but the
-    same on every run over the same rows.
+    Every task fills sequences of its own from its rows, in their order. Sequence numbers
+    are unique but not dense.
     """
-    tasks = -(-max(1, lengths.count()) // PIECES_PER_TASK)
-    order = F.xxhash64(*lengths.columns)
-    at = lengths.columns.index("length")
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in lengths.schema)}, sequence_id long, offset long"
+    at = rows.columns.index("length")
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, sequence_id long, offset long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -111,21 +110,25 @@ def place(lengths: DataFrame, capacity: int = SEQUENCE, most_open: int = OPEN_SE
                 [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
                 [*batch.schema.names, "sequence_id", "offset"])
 
-    return lengths.repartition(tasks, order).sortWithinPartitions(order, *lengths.columns).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
     """The packed corpus: every piece with its ids, sequence and offset.
 
     Repeated documents are packed as often as they occur. Sorting by sequence_id and
-    offset puts the pieces of a sequence together.
+    offset within partitions puts the pieces of a sequence together.
     """
-    cut = materialize(pieces(docs, tokenizer_file, end_id, length).withColumn("row", F.monotonically_increasing_id()), "packing")
-    placed = materialize(place(cut.select("row", "length"), length), "packing")
-    return cut.join(placed.select("row", "sequence_id", "offset"), "row").drop("row")
+    return place(pieces(docs, tokenizer_file, end_id, length), length)
 
 
 def pack_lengths(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
-    """Like ``pack`` without the ids: where every piece goes, and the checksum of its ids."""
+    """Like ``pack`` without the ids: where every piece goes, and the checksum of its ids.
+
+    Pieces are dealt by a hash of their columns to tasks of about PIECES_PER_TASK, in an
+    order that is the same on every run over the same rows.
+    """
     cut = materialize(pieces(docs, tokenizer_file, end_id, length).drop("ids"), "packing")
-    return place(cut, length)
+    tasks = -(-max(1, cut.count()) // PIECES_PER_TASK)
+    order = F.xxhash64(*cut.columns)
+    return place(cut.repartition(tasks, order).sortWithinPartitions(order, *cut.columns), length)
