@@ -64,53 +64,56 @@ class BestFit:
         return sequence, self.capacity - space
 
 
-def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
-    """Every document's token ids with ``end_id`` behind them, in pieces of at most ``length`` tokens.
+Batches = Iterator[pa.RecordBatch]
+PIECE = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
+PLACE = "sequence_id long, offset long"
 
-    Columns: doc_id, piece (from 0), start (tokens before it in its document), length,
-    ids (little-endian unsigned integers, of 16 bits if the vocabulary allows and else of 32)
-    and ids_crc32, always over 32-bit integers. Null texts count as empty, so they are one
-    piece holding the end id.
-    """
+
+def _cut(batches: Batches, tokenizer_file: str, end_id: int, length: int) -> Batches:
+    """Pieces of the texts in (doc_id, text) batches."""
     names = ["doc_id", "piece", "start", "length", "ids", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder.of(tokenizer_file)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                for doc, text in zip(batch.column(0)[at:at + 500].to_pylist(), batch.column(1)[at:at + 500]):
-                    ids = np.append(encoder.encode(text.as_py()), end_id).astype(encoder.dtype)
-                    cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
-                    for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc, n, a, b - a, ids[a:b].tobytes(), zlib.crc32(ids[a:b].astype("<u4").tobytes())))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long")
+    encoder = Encoder.of(tokenizer_file)
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            rows = []
+            for doc, text in zip(batch.column(0)[at:at + 500].to_pylist(), batch.column(1)[at:at + 500]):
+                ids = np.append(encoder.encode(text.as_py()), end_id).astype(encoder.dtype)
+                cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
+                for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc, n, a, b - a, ids[a:b].tobytes(), zlib.crc32(ids[a:b].astype("<u4").tobytes())))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
-def place(rows: DataFrame, capacity: int = SEQUENCE, most_open: int = OPEN_SEQUENCES) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
+def _place(batches: Batches, capacity: int, most_open: int = OPEN_SEQUENCES) -> Batches:
+    """Adds ``sequence_id`` and ``offset`` to batches with a ``length`` of 1 to ``capacity``.
 
     Every task fills sequences of its own from its rows, in their order. Sequence numbers
     are unique but not dense.
     """
-    at = rows.columns.index("length")
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, sequence_id long, offset long"
+    from pyspark import TaskContext
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    first, bins = TaskContext.get().partitionId() << 40, BestFit(capacity, most_open)
+    for batch in batches:
+        placed = [bins.place(n) for n in batch.column("length").to_pylist()]
+        yield pa.record_batch(
+            [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
+            [*batch.schema.names, "sequence_id", "offset"])
 
-        first, bins = TaskContext.get().partitionId() << 40, BestFit(capacity, most_open)
-        for batch in batches:
-            placed = [bins.place(n) for n in batch.column(at).to_pylist()]
-            yield pa.record_batch(
-                [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
-                [*batch.schema.names, "sequence_id", "offset"])
 
-    return rows.mapInArrow(run, schema)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text())
+
+
+def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
+    """Every document's token ids with ``end_id`` behind them, in pieces of at most ``length`` tokens.
+
+    Columns: doc_id, piece (from 0), start (tokens before it in its document), length,
+    ids (little-endian unsigned integers, of 16 bits if the vocabulary allows and else of 32)
+    and ids_crc32, always over 32-bit integers. Null texts count as empty, so they are one
+    piece holding the end id.
+    """
+    return _texts(docs).mapInArrow(lambda batches: _cut(batches, tokenizer_file, end_id, length), PIECE)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
@@ -119,7 +122,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SE
     Repeated documents are packed as often as they occur. Sorting by sequence_id and
     offset within partitions puts the pieces of a sequence together.
     """
-    return place(pieces(docs, tokenizer_file, end_id, length), length)
+    return _texts(docs).mapInArrow(
+        lambda batches: _place(_cut(batches, tokenizer_file, end_id, length), length), f"{PIECE}, {PLACE}")
 
 
 def pack_lengths(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE) -> DataFrame:
@@ -131,4 +135,5 @@ def pack_lengths(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length:
     cut = materialize(pieces(docs, tokenizer_file, end_id, length).drop("ids"), "packing")
     tasks = -(-max(1, cut.count()) // PIECES_PER_TASK)
     order = F.xxhash64(*cut.columns)
-    return place(cut.repartition(tasks, order).sortWithinPartitions(order, *cut.columns), length)
+    dealt = cut.repartition(tasks, order).sortWithinPartitions(order, *cut.columns)
+    return dealt.mapInArrow(lambda batches: _place(batches, length), f"{PIECE.replace('ids binary, ', '')}, {PLACE}")
