@@ -204,15 +204,28 @@ def read_buyer_running_spend(spark: SparkSession, sink: str) -> DataFrame:
 
 # Watermarked daily GST -----------------------------------------------------------------------
 
+def _postdated():
+    return F.coalesce(parse_iso_date("invoice_date") > F.date_add(utc_date("loaded_at"), 1), F.lit(False))
+
+
+def postdated_lines(stream: DataFrame) -> DataFrame:
+    """Lines dated more than a day after their UTC arrival date, as they came: keying errors to be corrected.
+
+    The day allows for invoices written where the date is ahead of UTC.
+    """
+    return stream.select(*LINE_COLUMNS).filter(_postdated())
+
+
 def daily_gst_watermarked(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Daily GST totals by invoice date, each day closed once the watermark passes it.
 
     The event time is the invoice date. Lines whose day is already closed (older
     than the latest invoice date seen minus ``lateness``) are dropped, and a
-    day's row is emitted once, when it closes.
+    day's row is emitted once, when it closes. ``postdated_lines`` are left out, as
+    one of them would close every day before it.
     """
     day = F.to_timestamp(parse_iso_date("invoice_date"))
-    return (stream.withColumn("event_time", day).filter(F.col("event_time").isNotNull())
+    return (stream.withColumn("event_time", day).filter(F.col("event_time").isNotNull() & ~_postdated())
             .withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("lines"),

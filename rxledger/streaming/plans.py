@@ -64,9 +64,14 @@ def stream_buyer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_gst_watermarked(spark: SparkSession, base_dir: str, lateness: str = "3 days") -> DataFrame:
-    """Closed days of GST totals by invoice date, late lines dropped by the watermark."""
+    """Closed days of GST totals by invoice date, late lines dropped by the watermark.
+
+    Postdated lines are written to a table of their own beside the totals.
+    """
     run = _new_run(spark, "stream_daily_gst_watermarked")
     jobs.start_file_sink(jobs.daily_gst_watermarked(_source(spark, base_dir), lateness), run).awaitTermination()
+    aside = StreamRun(checkpoint=f"{run.checkpoint}-postdated", sink=f"{run.sink}-postdated")
+    jobs.start_file_sink(jobs.postdated_lines(_source(spark, base_dir)), aside).awaitTermination()
     return spark.read.parquet(run.sink)
 
 

@@ -108,7 +108,8 @@ def test_watermark_drops_lines_for_closed_days(spark):
     folder = tempfile.mkdtemp(prefix="run-wm-src-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="run-wm-", dir="/tmp")
     run = StreamRun(checkpoint=f"{root}/checkpoint", sink=f"{root}/out")
-    batches = [[line(1, "2024-05-01", D("1.00")), line(2, "2024-05-10", D("2.00"))],
+    batches = [[line(1, "2024-05-01", D("1.00")), line(2, "2024-05-10", D("2.00")),
+                line(6, "2052-05-10", D("32.00"))],    # mistyped year: set aside, closes no day
                [line(3, "2024-05-02", D("4.00")),     # day closed: watermark is 05-10 minus 2 days
                 line(4, "2024-05-09", D("8.00")),     # within the allowance: still counted
                 line(5, "2024-05-20", D("16.00"))]]
@@ -118,3 +119,5 @@ def test_watermark_drops_lines_for_closed_days(spark):
         jobs.start_file_sink(jobs.daily_gst_watermarked(src, "2 days"), run).awaitTermination()
     days = {str(r.invoice_day): r.taxable_amount for r in spark.read.parquet(run.sink).collect()}
     assert days == {"2024-05-01": D("1.00"), "2024-05-09": D("8.00"), "2024-05-10": D("2.00")}
+    aside = jobs.postdated_lines(spark.read.schema(RAW_LINE_SCHEMA).parquet(f"{folder}/b*"))
+    assert [r.line_id for r in aside.collect()] == [6]
