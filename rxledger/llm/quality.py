@@ -3,13 +3,17 @@
 Some faults are plain: too few words, or most of the text repeated. Beyond
 those, a document is rejected when a signal (symbols, duplicate lines, repeated
 words, capitals, exclamation marks) exceeds a cutoff. No cutoff is set by hand:
-documents labelled as good serve as a holdout, and a cutoff may be used in a
-stratum (by default a language) only if the exact binomial bound on the share
-of good documents it rejects stays within the allowed risk. The bound's error
-probability is split over all strata, rules and candidate cutoffs (Bonferroni),
-so with the stated confidence every chosen cutoff keeps its promise at once.
-Strata with too few labels for any such promise get no cutoff and reject nothing
-beyond the plain faults.
+documents labelled as good serve as a holdout. In each stratum (by default a
+language) one exact binomial bound says how many of them all cutoffs together may
+cut off, so that the share of good documents they reject stays within the allowed
+risk. These are dealt to the rules, and each rule takes the strictest cutoff its
+part allows. One bound is enough for all rules and cutoffs: what lies beyond m of n
+sampled documents has the same distribution whichever signals they are the largest
+in (Tukey's statistically equivalent blocks, Annals of Mathematical Statistics 1947).
+The error probability is split over the strata only, so with the stated confidence
+all of them keep the promise at once. A stratum needs about a hundred labels for a
+cutoff of the first rule and about three hundred for all five, somewhat more with
+several strata; with fewer it rejects nothing beyond the plain faults.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -30,14 +34,15 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # Allowed share of good documents that the cutoffs of one stratum may reject
-# together, and the probability that any cutoff anywhere breaks its promise.
+# together, and the probability that any stratum's cutoffs reject more.
 MAX_FALSE_REJECTION = 0.03
 ERROR_PROBABILITY = 0.05
 
 # Candidate cutoffs, the same for every rule: 0.8, 0.64, 0.512, ... down to about 0.01.
 CUTOFFS = [0.8 ** k for k in range(1, 21)]
 
-# Each rule compares a signal with the size of what it is counted in.
+# Each rule compares a signal with the size of what it is counted in. Where labels
+# are too few for all rules, the first ones get cutoffs.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
@@ -132,8 +137,6 @@ def certified_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_RE
     """One row per stratum with the strictest certified cutoff of each rule (null: none).
 
     ``good`` holds the stratum and the signals of documents labelled as good.
-    The allowed share is divided evenly among the rules, so that together they
-    stay within it.
     """
     judged = good.filter(~base_failed()).select("stratum", F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), _cutoffs_exceeded(rule).alias("exceeded"))
@@ -141,10 +144,16 @@ def certified_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_RE
     counts = judged.groupBy("stratum", "rule", "exceeded").agg(F.count("*").alias("n"))
     per_rule = counts.groupBy("stratum", "rule").agg(
         F.sum("n").alias("n"), F.collect_list(F.struct("exceeded", "n")).alias("levels"))
-    tests = F.count("*").over(Window.partitionBy(F.lit(1))) * len(CUTOFFS)
-    allowed = (per_rule.withColumn("error", F.lit(error_probability) / tests)
-               .withColumn("allowed", _allowed_rejections(
-                   F.col("n"), max_false_rejection / len(RULES), F.col("error"))))
+    # Strata too small for any promise are not tested, so they take no part of the error.
+    testable = F.col("n") * F.lit(math.log1p(-max_false_rejection)) <= math.log(error_probability)
+    strata = F.count_if(testable).over(Window.partitionBy(F.lit(1))) / len(RULES)
+    # With k rejections allowed, the cutoffs may lie at k + 1 good documents in all. A rule
+    # whose cutoff lies at its m-th largest document rejects the m - 1 above it.
+    place = F.array_position(F.array(*[F.lit(rule) for rule in RULES]), F.col("rule"))
+    allowed = (per_rule.withColumn("error", F.lit(error_probability) / F.greatest(strata, F.lit(1.0)))
+               .withColumn("at", _allowed_rejections(F.col("n"), max_false_rejection, F.col("error")) + 1)
+               .withColumn("allowed", F.floor((F.col("at") + len(RULES) - place) / len(RULES)) - 1))
+
     # Cutoffs fall, so a document above the k-th one is above all later ones too.
     def rejected(k: Column) -> Column:
         return F.aggregate("levels", F.lit(0).cast("long"), lambda total, x: total + F.when(
