@@ -29,10 +29,14 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Words that announce a secret, and how far before a string they may stand.
+# Words that announce a secret, and how far before a string they may stand. The
+# string itself, or another one in between, does not count towards the reach.
 _SENSITIVE = re.compile(r"(?ai)(?:passw|secret|token|api.?key|private.?key|credential|bearer|authori[sz]ation|signature)")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
 REACH = 60
+# The last line of a key in PEM form, which may be shorter than that.
+_LAST_LINE = re.compile(r"(?:\s|\\[rn])+[A-Za-z0-9+/=]{1,19}(?=(?:\s|\\[rn])+-----END)")
 
 # Extra compressed bytes per character: base64 of random bytes needs about 0.75,
 # random hexadecimal digits 0.5, words and identifiers less than 0.4.
@@ -76,11 +80,21 @@ def find_secrets(text: str, novelty: float = NOVELTY) -> list[tuple[str, int, in
     found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
     covered, last = [(a, b) for _, a, b in found], 0
     for word in _SENSITIVE.finditer(text):
-        at = max(word.end(), last)
-        while (m := _STRING.search(text, at, min(len(text), word.end() + REACH + 1000))) and m.start() <= word.end() + REACH:
-            at = last = m.end()
-            if not any(a < m.end() and m.start() < b for a, b in covered) and _novel(text, m.start(), m.end(), novelty):
-                found.append(("novel", m.start(), m.end()))
+        at, reach = max(word.end(), last), word.end() + REACH
+        while near := _STRING.search(text, at, reach + SHORTEST):
+            start, end = _STRING.match(text, near.start()).span()
+            at = last = end
+            known = any(a < end and start < b for a, b in covered)
+            if known or _novel(text, start, end, novelty):
+                # Keys go on in further lines, and signed tokens behind dots.
+                start = end if known else start
+                if rest := _LAST_LINE.match(text, end):
+                    at = last = end = rest.end()
+                reach = end + REACH
+                if start < end:
+                    found.append(("novel", start, end))
+            else:
+                reach += end - start
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
