@@ -61,12 +61,15 @@ def _novel(text: str, start: int, end: int, novelty: float) -> bool:
     """Whether a string costs a compressor that knows its surroundings ``novelty`` bytes a character or more."""
     import zstandard as zstd
 
-    around = text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]
+    # A copy of the string nearby would make it look known, so copies are taken out first.
+    value = text[start:end]
+    copy, wide = value.strip("+/_=-") or value, CONTEXT + len(value)
+    before = text[max(0, start - wide):start].replace(copy, " ")[-CONTEXT:]
+    after = text[end:end + wide].replace(copy, " ")[:CONTEXT]
     primed = zstd.ZstdCompressor(level=19, dict_data=zstd.ZstdCompressionDict(
-        _COMMON + around.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))
-    lead = text[max(0, start - 40):start].encode()
-    value = text[start:end].encode()
-    return len(primed.compress(lead + value)) - len(primed.compress(lead)) >= novelty * len(value)
+        _COMMON + f"{before} {after}".encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT))
+    lead = before[-40:].encode()
+    return len(primed.compress(lead + value.encode())) - len(primed.compress(lead)) >= novelty * len(value)
 
 
 def find_secrets(text: str, novelty: float = NOVELTY) -> list[tuple[str, int, int]]:
