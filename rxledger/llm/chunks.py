@@ -102,6 +102,21 @@ def joined(pieces: list[dict]) -> list[dict]:
     return passages
 
 
+def shared_runs(pieces: list[dict]) -> list[dict]:
+    """Sorted chunks as passages, each with its parts: one for every change of ``first_id``."""
+    passages = [p | {"parts": []} for p in joined([{"start": c["start"], "size": c["size"]} for c in pieces])]
+    at = -1
+    for c in pieces:
+        if at < 0 or c["start"] >= passages[at]["start"] + passages[at]["size"]:
+            at += 1
+        parts = passages[at]["parts"]
+        if parts and parts[-1]["first_id"] == c["first_id"]:
+            parts[-1]["size"] += c["size"]
+        else:
+            parts.append(dict(c))
+    return passages
+
+
 def without(text: str, passages: list[dict]) -> str:
     """The text less some passages; characters that a chunk's end cuts through go too."""
     data, parts, at = text.encode(), [], 0
@@ -114,8 +129,9 @@ def without(text: str, passages: list[dict]) -> str:
 def shared_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """(doc_id, passages) of the documents that share text with others.
 
-    A passage is a struct of start, size (in bytes of the UTF-8 text) and first_id, the
-    smallest doc_id that holds its first chunk. Passages shorter than ``min_passage``
+    A passage is a struct of start, size (in bytes of the UTF-8 text) and parts. Each part
+    has a start, a size and first_id, the smallest doc_id that holds it; neighbouring parts
+    differ in that. Passages shorter than ``min_passage``
     bytes are left out, and so are repeats within one document. Null and empty texts,
     and rows without a doc_id, share nothing.
     """
@@ -125,32 +141,38 @@ def shared_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFram
         .filter("first_id < last_id").drop("last_id"), "chunks")
     found = materialize(cut.join(shared, "digest").select("doc_id", "start", "size", "first_id"), "chunks")
     rows = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "size", "first_id"))).alias("chunks"))
-    kind = "array<struct<start: long, size: long, first_id: long>>"
+    part = pa.struct([("start", pa.int64()), ("size", pa.int64()), ("first_id", pa.int64())])
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64()), ("parts", pa.list_(part))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[p for p in joined(c.as_py()) if p["size"] >= min_passage] for c in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, batch.column(1).type)], ["doc_id", "passages"])
+            found = [[p for p in shared_runs(c.as_py()) if p["size"] >= min_passage] for c in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(found, kind)], ["doc_id", "passages"])
 
-    return rows.mapInArrow(run, f"doc_id long, passages {kind}").filter(F.size("passages") > 0)
+    return rows.mapInArrow(run, "doc_id long, passages array<struct<start: long, size: long, "
+                                "parts: array<struct<start: long, size: long, first_id: long>>>>").filter(F.size("passages") > 0)
 
 
 def drop_repeated_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """``docs`` without the passages that a document with a smaller doc_id holds too.
 
-    All rows and columns stay; a text that is repeated whole becomes empty.
+    All rows and columns stay; a text that is repeated whole becomes empty. Text that
+    only later documents repeat stays, also where it adjoins a removed passage.
     """
     later = materialize(shared_passages(docs, min_passage).select("doc_id", F.filter(
-        "passages", lambda p: p["first_id"] < F.col("doc_id")).alias("repeated_passages"))
+        F.flatten("passages.parts"), lambda p: p["first_id"] < F.col("doc_id")).alias("repeated_passages"))
         .filter(F.size("repeated_passages") > 0), "chunks")
     rows = docs.join(later, "doc_id", "left").select(*docs.columns, "repeated_passages")
     names = docs.columns
     at = names.index("text")
 
+    def cleaned(text: str, parts: list[dict]) -> str:
+        return without(text, [p for p in joined(parts) if p["size"] >= min_passage])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.columns[:-1]
-            columns[at] = pa.array([t.as_py() if not p.is_valid else without(t.as_py(), p.as_py())
+            columns[at] = pa.array([t.as_py() if not p.is_valid else cleaned(t.as_py(), p.as_py())
                                     for t, p in zip(batch.column(at), batch.column(batch.num_columns - 1))], pa.string())
             yield pa.record_batch(columns, names)
 

@@ -90,5 +90,5 @@ def shared_passages_of_documents(spark: SparkSession, base_dir: str) -> DataFram
     return found.select(
         "doc_id", F.size("passages").cast("long").alias("n_passages"),
         F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p["size"]).alias("shared_bytes"),
-        F.array_sort(F.array_distinct("passages.first_id")).alias("first_ids"),
+        F.array_sort(F.array_distinct(F.flatten("passages.parts")["first_id"])).alias("first_ids"),
         F.array_join(F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["start"] + p["size"])), ",").alias("spans"))
