@@ -14,6 +14,7 @@ DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|FLOAT|DECIMAL\(.*", "boolean": "BOOLEAN",
          "array": "ARRAY<.*", "object": "OBJECT<.*", "null": "VOID"}
 
+# Keywords of JSON Schema that describe a value without restricting it.
+NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format", "$schema", "$id", "$comment"}
+
 CALLS = "array<struct<id: string, name: string, arguments: string, needs: array<string>>>"
 
 
@@ -44,26 +48,64 @@ def in_order(calls: Column) -> Column:
     return F.when(F.exists(calls, lambda c: F.size(c["needs"]) > 0), ordered).otherwise(calls)
 
 
-def valid_arguments(name: Column, arguments: Column, tools: dict[str, dict]) -> Column:
-    """Whether arguments are a JSON object that fits the tool's schema.
+def fits(value: Column, schema: dict | bool) -> Column:
+    """Whether a variant fits a JSON Schema, with all it holds.
 
-    Checked are the types of ``properties``, ``required``, and ``additionalProperties``
-    where it is false. Calls of tools that are not listed are not valid.
+    Schemas with keywords that are not checked here, such as references, raise a ValueError.
     """
-    given = F.try_parse_json(arguments).try_cast("map<string,variant>")
+    if isinstance(schema, bool):
+        return F.lit(schema)
+    kind = F.schema_of_variant(value)
+
+    def is_a(*types: str) -> Column:
+        return kind.rlike(f"^(?:{'|'.join(TYPES[t] for t in types)})$")
+
+    def same(other: object) -> Column:
+        return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(other))))
+
+    def any_of(checks: list[Column]) -> Column:
+        return reduce(Column.__or__, checks, F.lit(False))
+
+    number, string = value.try_cast("double"), value.try_cast("string")
+    items, members = value.try_cast("array<variant>"), value.try_cast("map<string,variant>")
+    properties = schema.get("properties", {})
+    others = F.map_filter(members, lambda k, _: ~k.isin(*properties) if properties else F.lit(True))
+    limits = {
+        "minimum": ("number", lambda x: number >= x), "maximum": ("number", lambda x: number <= x),
+        "exclusiveMinimum": ("number", lambda x: number > x), "exclusiveMaximum": ("number", lambda x: number < x),
+        "minLength": ("string", lambda x: F.length(string) >= x), "maxLength": ("string", lambda x: F.length(string) <= x),
+        "pattern": ("string", lambda x: F.regexp_like(string, F.lit(x))),
+        "minItems": ("array", lambda x: F.size(items) >= x), "maxItems": ("array", lambda x: F.size(items) <= x),
+        "items": ("array", lambda x: F.forall(items, lambda v: fits(v, x))),
+        "required": ("object", lambda x: reduce(Column.__and__, [F.map_contains_key(members, F.lit(k)) for k in x], F.lit(True))),
+        "properties": ("object", lambda x: reduce(Column.__and__, [
+            ~F.map_contains_key(members, F.lit(k)) | fits(F.try_element_at(members, F.lit(k)), p) for k, p in x.items()], F.lit(True))),
+        "additionalProperties": ("object", lambda x: F.forall(F.map_values(others), lambda v: fits(v, x))),
+    }
+    whole = {
+        "type": lambda x: is_a(*([x] if isinstance(x, str) else x)),
+        "enum": lambda x: any_of([same(e) for e in x]),
+        "const": same,
+        "anyOf": lambda x: any_of([fits(value, s) for s in x]),
+        "allOf": lambda x: reduce(Column.__and__, [fits(value, s) for s in x]),
+    }
+    if unknown := schema.keys() - NOTES - limits.keys() - whole.keys():
+        raise ValueError(f"JSON Schema keywords that can't be checked: {', '.join(sorted(unknown))}")
+    rules = [whole[k](x) for k, x in schema.items() if k in whole]
+    # A limit holds for values of its own type only.
+    rules += [~is_a(limits[k][0]) | limits[k][1](x) for k, x in schema.items() if k in limits]
+    return F.coalesce(reduce(Column.__and__, rules, F.lit(True)), F.lit(False))
 
-    def fits(schema: dict) -> Column:
-        properties = schema.get("properties", {})
-        rules = [F.map_contains_key(given, F.lit(k)) for k in schema.get("required", [])]
-        rules += [F.coalesce(F.schema_of_variant(F.try_element_at(given, F.lit(k))).rlike(f"^(?:{TYPES[p['type']]})$"), F.lit(True))
-                  for k, p in properties.items() if "type" in p]
-        if schema.get("additionalProperties") is False:
-            rules.append(F.size(F.array_except(F.map_keys(given), F.array(*map(F.lit, properties)).cast("array<string>"))) == 0)
-        return reduce(Column.__and__, rules, given.isNotNull())
 
+def valid_arguments(name: Column, arguments: Column, tools: dict[str, dict]) -> Column:
+    """Whether arguments are a JSON object that fits the tool's schema.
+
+    Calls of tools that are not listed are not valid.
+    """
+    given = F.try_parse_json(arguments)
     verdict = F.lit(False)
     for tool, schema in tools.items():
-        verdict = F.when(name == tool, fits(schema)).otherwise(verdict)
+        verdict = F.when(name == tool, fits(given, {"type": "object"}) & fits(given, schema)).otherwise(verdict)
     return F.coalesce(verdict, F.lit(False))
 
 

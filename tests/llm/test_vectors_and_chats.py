@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from rxledger.llm.chat import CALLS, format_chats
+from rxledger.llm.chat import CALLS, format_chats, valid_arguments
 from rxledger.llm.lattice import embedding_groups, nearest_e8, shortest_vectors
 
 
@@ -51,3 +53,19 @@ def test_tool_results_follow_their_calls(spark):
     assert [c["id"] for c in message["tool_calls"]] == ["1", "3", "2"]
     assert got[0].json == '{"content":"hi","role":"user"}'
     assert format_chats(d.limit(0), tools).count() == 0
+
+
+def test_arguments_are_checked_in_depth(spark):
+    # Calls made up for the test.
+    schema = {"type": "object", "required": ["unit"], "additionalProperties": False, "properties": {
+        "unit": {"enum": ["mg", "ml", 5]}, "count": {"type": "integer", "minimum": 1, "maximum": 9},
+        "tags": {"type": "array", "maxItems": 2, "items": {"type": "string", "minLength": 2}},
+        "place": {"type": "object", "required": ["city"], "properties": {"city": {"type": ["string", "null"]}}}}}
+    good = ['{"unit":"mg"}', '{"unit":5,"count":9}', '{"unit":"ml","tags":["ab","cd"],"place":{"city":null,"x":1}}', '{"unit":"mg","tags":[]}']
+    bad = ['{"unit":"kg"}', '{"unit":"mg","count":0}', '{"unit":"mg","count":null}', '{"unit":"mg","tags":["ab",1]}', '{"unit":"mg","tags":["a"]}',
+           '{"unit":"mg","tags":["ab","ab","ab"]}', '{"unit":"mg","place":{}}', '{"unit":"mg","place":{"city":3}}', '{"unit":"mg","x":1}', "[]", "{", None]
+    calls = spark.createDataFrame([(a,) for a in good + bad], "arguments string")
+    got = calls.select("arguments", valid_arguments(F.lit("t"), F.col("arguments"), {"t": schema}).alias("valid")).collect()
+    assert {r.arguments for r in got if r.valid} == set(good)
+    with pytest.raises(ValueError):
+        valid_arguments(F.lit("t"), F.col("arguments"), {"t": {"$ref": "#/x"}})
