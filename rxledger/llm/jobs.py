@@ -1,7 +1,7 @@
 """Jobs over the corpus tables: each applies one operator to the whole of its table.
 
 Every job is a function of the session and the folder that holds ``documents``,
-``labels``, ``embeddings`` and ``conversations``, and returns one row per document,
+``labels``, ``benchmark`` and ``embeddings``, and returns one row per document,
 vector or conversation, with checksums in place of long outputs.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.llm import chunks, lattice, mixing, packing, quality, secrets, simhash, token_files, toxicity
+from rxledger.llm import alignment, benchmarks, chunks, lattice, mixing, packing, quality, secrets, simhash, token_files, toxicity
 from rxledger.llm.tokens import default_tokenizer
-from rxledger.sources.storage import fresh_work_dir
+from rxledger.sources.storage import fresh_work_dir, materialize
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,21 @@ def shared_passages_of_documents(spark: SparkSession, base_dir: str) -> DataFram
         F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p["size"]).alias("shared_bytes"),
         F.array_sort(F.array_distinct(F.flatten("passages.parts")["first_id"])).alias("first_ids"),
         F.array_join(F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["start"] + p["size"])), ",").alias("spans"))
+
+
+def benchmark_passages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    found = benchmarks.benchmark_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["n_words"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def aligned_tokens_of_documents(spark: SparkSession, base_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    a_default, b_default = (a_file, b_file) if a_file and b_file else alignment.default_tokenizers()
+    aligned = alignment.align(_table(spark, base_dir, "documents"), a_file or a_default, b_file or b_default)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return alignment.link_strength(aligned).select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
