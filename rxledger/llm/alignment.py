@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,9 @@ _PART = re.compile(f" ((?:(?:[^ ]*[{_BLANK}])? )*[^ ]*)")
 # Aligned parts kept per worker process; about 500 bytes each.
 KNOWN_PARTS = 200_000
 LONGEST_KNOWN = 32
-ROWS_AT_ONCE = 500
+# Texts aligned together, in characters, and new parts that a tokenizer gets as one text.
+LOT_CHARS = 2_000_000
+ENCODED_TOGETHER = 100
 # Counts of id pairs sent to every executor, at most; about 50 bytes each.
 MOST_SENT = 1_000_000
 
@@ -46,7 +49,7 @@ ALIGNED = f"row long, doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, gro
 class Part(NamedTuple):
     """One aligned part: counts, groups as text, and each linked pair of ids with how often it is."""
 
-    counts: tuple[int, int, int, int]
+    counts: bytes
     groups: str
     pairs: bytes
     times: bytes
@@ -90,54 +93,57 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
         self.a.encode_special_tokens = True
         letters = byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode()
-                        for t, i in self.a.get_vocab().items()}
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
+        vocabulary = sorted(self.a.get_vocab().items(), key=lambda entry: entry[1])
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
+        self.spelled = ({i: bytes(letters[c] for c in t) if letters.keys() >= set(t) else t.encode() for t, i in vocabulary},
+                        {i: bytes([int(t[3:5], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(pieces)})
         self.known: dict[str, Part | None] = {}
 
-    def _encoded(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)]
-        # A word before the part's space keeps that space from being taken for the one B adds itself.
-        b = self.b.encode(["a " + p for p in parts], num_threads=1)
-        return a, [ids[1:] for ids in b]
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of A and all of B for texts that each begin with a space."""
+        a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        # A word before the text keeps its space from being taken for the one B adds itself.
+        b = self.b.encode(["a" + t for t in texts], num_threads=1)
+        return np.array([i for e in a for i in e.ids], np.int64), np.array([i for ids in b for i in ids[1:]], np.int64)
 
     def align(self, parts: list[str]) -> dict[str, Part | None]:
         """Each distinct part aligned; None where the tokens do not spell the text."""
-        a, b = self._encoded(parts)
-        good, ids, sizes, kinds, owners = [], [], [], [], []
-        for p, of_a, of_b in zip(parts, a, b):
-            text, spelled = (" " + p).encode(), [[self.a_bytes[i] for i in of_a], [self.b_bytes[i] for i in of_b]]
-            if all(b"".join(s) == text for s in spelled):
-                ids += of_a + of_b
-                sizes += map(len, spelled[0] + spelled[1])
-                kinds += [0] * len(of_a) + [1] * len(of_b)
-                owners += [len(good)] * (len(of_a) + len(of_b))
-                good.append(p)
-        out: dict[str, Part | None] = dict.fromkeys(parts)
-        if not good:
-            return out
-        ids, sizes, kinds, owners = (np.array(x, np.int64) for x in (ids, sizes, kinds, owners))
-        # Either tokenizer's tokens cover the parts one after the other, from the same first byte.
-        ends = np.where(kinds == 0, np.cumsum(np.where(kinds == 0, sizes, 0)), np.cumsum(np.where(kinds == 1, sizes, 0)))
-        groups = coalesced(ends - sizes, ends)
-        owner_of = np.empty(groups.max() + 1, np.int64)
-        owner_of[groups] = owners
-
-        texts = [["", ""] for _ in owner_of]
-        for g, k, i in zip(groups.tolist(), kinds.tolist(), ids.tolist()):
-            texts[g][k] += f",{i}" if texts[g][k] else str(i)
-        texts = [f"{a}|{b}" for a, b in texts]
+        if not parts:
+            return {}
+        # Parts that end in a blank would merge it with the space of the next, so they are encoded on their own.
+        alone = [p for p in parts if not p or p[-1] == " " or p[-1] in _BLANK]
+        parts = [p for p in parts if p and p[-1] != " " and p[-1] not in _BLANK]
+        texts = [" " + " ".join(parts[at:at + ENCODED_TOGETHER]) for at in range(0, len(parts), ENCODED_TOGETHER)]
+        texts, parts = texts + [" " + p for p in alone], parts + alone
+        ids = self._tokens(texts)
+        spelled = [list(map(of.__getitem__, i.tolist())) for of, i in zip(self.spelled, ids)]
+        text = "".join(texts).encode()
+        if any(b"".join(s) != text for s in spelled):
+            half = len(parts) // 2
+            return self.align(parts[:half]) | self.align(parts[half:]) if half else {parts[0]: None}
+
+        sizes = [np.fromiter(map(len, s), np.int64, len(s)) for s in spelled]
+        ends = np.concatenate([np.cumsum(s) for s in sizes])
+        starts = ends - np.concatenate(sizes)
+        kinds, ids = np.repeat([0, 1], [len(i) for i in ids]), np.concatenate(ids)
+        owners = np.searchsorted(np.cumsum([len(p.encode()) + 1 for p in parts]), starts, "right")
+        groups = coalesced(starts, ends)
+
+        order = np.lexsort((starts, kinds, groups))
+        mark = np.diff(groups[order] * 2 + kinds[order], prepend=-1)
+        mark = np.where(np.diff(owners[order], prepend=-1) > 0, 3, np.where(mark == 0, 0, np.where(kinds[order] == 1, 1, 2)))
+        shown = "".join(chain.from_iterable(zip(np.array([",", "|", ";", "\n"], object)[mark], map(str, ids[order].tolist()))))
 
         pairs, times, of_group = self._links(groups, kinds, ids)
-        every = np.arange(len(good) + 1)
-        group_at, pair_at = np.searchsorted(owner_of, every).tolist(), np.searchsorted(owner_of[of_group], every).tolist()
-        n_a, n_b = (np.bincount(owners[kinds == k], minlength=len(good)).tolist() for k in (0, 1))
-        for n, p in enumerate(good):
-            of, within = slice(*group_at[n:n + 2]), slice(*pair_at[n:n + 2])
-            out[p] = Part((n_a[n], n_b[n], of.stop - of.start, int(times[within].sum())),
-                          ";".join(texts[of]), pairs[within].tobytes(), times[within].tobytes())
-        return out
+        owner_of = np.empty(groups.max() + 1, np.int64)
+        owner_of[groups] = owners
+        every = np.arange(len(parts) + 1)
+        at = np.searchsorted(owner_of[of_group], every)
+        counts = np.stack([*[np.bincount(owners[kinds == k], minlength=len(parts)) for k in (0, 1)],
+                           np.bincount(owner_of, minlength=len(parts)), np.diff(np.append(0, np.cumsum(times))[at])], 1).astype(np.int64)
+        width, at, counts, pairs, times = 8 * len(COUNTS), (8 * at).tolist(), counts.tobytes(), pairs.tobytes(), times.tobytes()
+        return {p: Part(counts[n * width:(n + 1) * width], groups, pairs[a:b], times[a:b])
+                for n, (p, groups, a, b) in enumerate(zip(parts, shown[1:].split("\n"), at, at[1:]))}
 
     @staticmethod
     def _links(groups: np.ndarray, kinds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,22 +156,42 @@ class Aligner:
         low = (1 << 32) - 1
         return (a[left] & low) << 32 | b[right] & low, n_a[left] * n_b[right], a[left] >> 32
 
-    def parts(self, text: str) -> list[Part | None]:
-        """The aligned parts of a text in order."""
-        parts = parts_of(text)
-        found = [self.known.get(p, 0) for p in parts]
-        if 0 in found:
-            new = self.align(list({p for p, f in zip(parts, found) if f == 0}))
-            found = [new[p] if f == 0 else f for p, f in zip(parts, found)]
-            if len(self.known) > KNOWN_PARTS:
-                self.known.clear()
-            self.known.update((p, f) for p, f in new.items() if len(p) <= LONGEST_KNOWN)
+    def parts(self, texts: list[str]) -> list[list[Part | None]]:
+        """The aligned parts of each text in order."""
+        parts = [parts_of(t) for t in texts]
+        if len(self.known) > KNOWN_PARTS:
+            self.known.clear()
+        new = list(set().union(*parts) - self.known.keys())
+        self.known.update(self.align(new))
+        found = [list(map(self.known.__getitem__, p)) for p in parts]
+        for p in new:
+            if len(p) > LONGEST_KNOWN:
+                del self.known[p]
         return found
 
 
 aligner = lru_cache(maxsize=1)(Aligner)
 
 
+def _joined(parts: list[Part], field: int) -> np.ndarray:
+    return np.frombuffer(b"".join([p[field] for p in parts]), np.int64)
+
+
+def _lots(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[str]]]:
+    """The ids and texts of a batch, some at a time; a long text comes on its own."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        text = text.as_py()
+        if ids and size + len(text) > LOT_CHARS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(doc_id)
+        texts.append(text)
+        size += len(text)
+    if ids:
+        yield ids, texts
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], a_file: str, b_file: str) -> Iterator[pa.RecordBatch]:
     """One row per text, and behind each lot of texts a row of how many of them hold each pair."""
     from pyspark import TaskContext
@@ -175,15 +201,13 @@ def _aligned(batches: Iterator[pa.RecordBatch], a_file: str, b_file: str) -> Ite
     names = ["row", "doc_id", *COUNTS, "groups", "pairs", "times"]
     row, both = TaskContext.get().partitionId() << 40, aligner(a_file, b_file)
     for batch in batches:
-        for at in range(0, len(batch), ROWS_AT_ONCE):
+        for ids, texts in _lots(batch):
             rows = []
-            for doc_id, text in zip(batch.column(0)[at:at + ROWS_AT_ONCE].to_pylist(), batch.column(1)[at:at + ROWS_AT_ONCE]):
-                parts = both.parts(text.as_py()) if text.as_py() else [None]
-                parts = [] if None in parts else parts
-                pairs, place = np.unique(np.frombuffer(b"".join([p.pairs for p in parts]), np.int64), return_inverse=True)
-                times = np.zeros(len(pairs), np.int64)
-                np.add.at(times, place, np.frombuffer(b"".join([p.times for p in parts]), np.int64))
-                counts = [sum(c) for c in zip(*[p.counts for p in parts])] or [0] * len(COUNTS)
+            for doc_id, text, parts in zip(ids, texts, both.parts(texts)):
+                parts = [] if not text or None in parts else parts
+                pairs, place = np.unique(_joined(parts, 2), return_inverse=True)
+                times = np.bincount(place, _joined(parts, 3), len(pairs)).astype(np.int64)
+                counts = _joined(parts, 0).reshape(-1, len(COUNTS)).sum(0).tolist()
                 rows.append((row, doc_id, *counts, ";".join([p.groups for p in parts]), pairs, times))
                 row += 1
             pairs, n = np.unique(np.concatenate([r[-2] for r in rows]), return_counts=True)
