@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +37,7 @@ GRAMS = (2, 3, 4, 5, 6)
 # A gram is frequent from this count on, or a higher one that keeps the dictionary below MOST_GRAMS.
 FREQUENT = 100
 MOST_GRAMS = 200_000
-# Distinct words a worker counts before it passes them on; about 100 bytes each.
+# Distinct words or grams a worker counts before it passes them on; about 100 bytes each.
 COUNTED_AT_ONCE = 300_000
 
 
@@ -46,36 +46,39 @@ def count_words(docs: DataFrame, shortest: int = SHORTEST, least_seen: int = LEA
 
     A word is a longest run of ASCII letters and characters from U+00C0 to U+00FF; only A to Z are lower-cased.
     """
-    # One byte a character: others than those of words become question marks.
-    run = re.compile(rb"[a-z\xc0-\xff]{%d,}" % shortest)
+    run = re.compile(r"[a-z\xc0-\xff]{%d,}" % shortest)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(text: str) -> list[str]:
+        # As one byte a character, only A to Z have a lower case; other characters than those of words become '?'.
+        return run.findall(text.encode("latin-1", "replace").lower().decode("latin-1"))
+
+    return _counted(docs.select(whole_text()), words).select(F.col("item").alias("word"), "n").filter(F.col("n") >= least_seen)
+
+
+def _counted(texts: DataFrame, items_of: Callable[[str], Iterable[str]]) -> DataFrame:
+    """(item, n): how often each item occurs in a column of texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
-            found = pa.record_batch([pa.array([w.decode("latin-1") for w in seen], pa.string()),
-                                     pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-            seen.clear()
-            return found
+            return pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["item", "n"])
 
-        seen: Counter[bytes] = Counter()
+        seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(run.findall(text.as_py().encode("latin-1", "replace").lower()))
+                seen.update(items_of(text.as_py()))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield rows()
+                    seen.clear()
         yield rows()
 
-    return docs.select(whole_text()).mapInArrow(count, "word string, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_seen)
+    return texts.mapInArrow(run, "item string, n long").groupBy("item").agg(F.sum("n").alias("n"))
 
 
 def frequent_grams(words: DataFrame, frequent: int = FREQUENT, most: int = MOST_GRAMS) -> frozenset[str]:
     """The grams that stand in words at least ``frequent`` times, and never more than ``most`` of them."""
     letters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     least = max(frequent, letters * len(GRAMS) // most + 1)
-    grams = F.flatten(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda at: F.transform(
-        F.filter(F.array(*map(F.lit, GRAMS)), lambda n: at + n <= F.length("word") + 1), lambda n: F.col("word").substr(at, n))))
-    counts = words.filter(F.length("word") > 1).select(F.explode(grams).alias("gram")).groupBy("gram").count()
-    return frozenset(r.gram for r in counts.filter(F.col("count") >= least).select("gram").collect())
+    counts = _counted(words.select("word"), lambda word: [word[at:at + n] for n in GRAMS for at in range(len(word) - n + 1)])
+    return frozenset(r.item for r in counts.filter(F.col("n") >= least).select("item").collect())
 
 
 def merge_keys(word: str, frequent: frozenset[str]) -> set[str]:
