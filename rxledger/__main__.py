@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from rxledger.plans import analytics, checks, pipelines, reports
+from rxledger.plans import accounts, analytics, checks, pipelines, reports
 from rxledger.session import build_session
 from rxledger.streaming import plans as streams
 
-MODULES = [reports, checks, pipelines, analytics, streams]
+MODULES = [reports, accounts, checks, pipelines, analytics, streams]
 
 
 def find_job(name: str):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.aggregates import money_sum, sum0
-from rxledger.functions.text import match_text, party_id, strip_ws
+from rxledger.functions.text import match_text, name_key, party_id, strip_ws
 from rxledger.schema import EXPIRY_COLUMNS
 
 
@@ -127,3 +127,22 @@ def latest_batch_trace(lines: DataFrame) -> DataFrame:
     latest = (lines.filter(batch_key() != "")
               .agg(F.max_by(batch_key(), F.col("line_id")).alias("_batch")))
     return _trace(lines.join(F.broadcast(latest), batch_key() == F.col("_batch")).drop("_batch"))
+
+
+def relabelled_batches(lines: DataFrame) -> DataFrame:
+    """Batches sold under several expiry dates: one row per date, with its lines, packs and suppliers.
+
+    A batch is one product, maker and batch number, whatever their case and spacing; full stops
+    in the maker's name do not matter either.
+    """
+    batch, supplier = ["product", "manufacturer", "batch"], party_id("supplier_gst_no")
+    maker = F.replace(F.coalesce(name_key("manufacturer_name"), F.lit("")), F.lit("."), F.lit(""))
+    packs = F.coalesce("qty_packs", F.lit(0)) + F.coalesce("free_qty", F.lit(0))
+    sold = lines.filter(F.col("expiry_date").isNotNull()).select(
+        F.coalesce(name_key("product_name"), F.lit("")).alias("product"), maker.alias("manufacturer"), party_id("batch_no").alias("batch"),
+        "expiry_date", packs.alias("packs"), supplier.alias("supplier")).filter("batch != ''")
+    dates = (sold.groupBy(*batch, "expiry_date", "supplier").agg(F.count("*").alias("lines"), F.sum("packs").alias("packs"))
+             .groupBy(*batch, "expiry_date").agg(F.sum("lines").alias("lines"), F.sum("packs").alias("packs"),
+                                                F.count_if(F.col("supplier") != "").alias("suppliers")))
+    several = dates.groupBy(*batch).agg(F.count("*").alias("dates")).filter("dates > 1")
+    return dates.join(several, batch, "left_semi")

@@ -7,9 +7,11 @@ where the two disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxledger.functions.aggregates import sum0
+from rxledger.functions.dates import month_start
 from rxledger.functions.text import is_yes, is_yes_or_y, strip_ws
 from rxledger.schema import HANDLING_COLUMNS
 
@@ -40,3 +42,20 @@ def schedule_flag_mismatch(lines: DataFrame) -> DataFrame:
     return (lines.select("line_id", "invoice_no", "product_name", "drug_schedule",
                          "narcotic_schedule", kind.alias("kind"))
             .filter(F.col("kind").isNotNull()))
+
+
+def narcotic_order_monitoring(lines: DataFrame) -> DataFrame:
+    """Each buyer's monthly packs of narcotic-flagged products against its own earlier months.
+
+    ``earlier_mean`` is a mean over all calendar months since the buyer's first, so months
+    without purchases pull it down. ``lines`` should hold invoices in their current version,
+    or re-sent ones look like extra orders.
+    """
+    packs = F.coalesce("qty_packs", F.lit(0)) + F.coalesce("free_qty", F.lit(0))
+    months = (lines.filter(is_yes("narcotic_schedule") & F.col("invoice_date").isNotNull())
+              .groupBy("buyer_dl_no", month_start("invoice_date").alias("month")).agg(sum0(packs).alias("packs")))
+    # One row per buyer and month, so a buyer's window stays small.
+    earlier = Window.partitionBy("buyer_dl_no").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.months_between("month", F.min("month").over(earlier))
+    return months.withColumn("earlier_mean", F.sum("packs").over(earlier) / since) \
+        .withColumn("ratio", F.when(F.col("earlier_mean") != 0, F.col("packs") / F.col("earlier_mean")))

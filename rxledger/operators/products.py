@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.aggregates import mean_double, money_sum, sum0
 from rxledger.functions.dates import month_start
-from rxledger.functions.text import is_yes, match_text, party_id
+from rxledger.functions.text import is_yes, match_text, name_key, party_id
+from rxledger.operators.catalog import catalog_keys
 from rxledger.operators.common import ranked_head, schedule_equals
 from rxledger.operators.sequence import with_previous
 
@@ -168,3 +169,23 @@ def rate_above_mrp(raw: DataFrame) -> DataFrame:
             .select("line_id", "invoice_no", "supplier_gst_no", "product_name", "purchase_rate", "mrp_per_pack",
                     (r - m).cast("decimal(18,2)").alias("excess"),
                     ((r - m) * F.col("qty_packs")).cast("decimal(28,2)").alias("excess_value")))
+
+
+def supplier_cost_comparison(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each supplier charges per pack of a product, discounts and free packs included.
+
+    ``cost_index`` is 1 for the product's cheapest supplier. Lines without a product in the
+    catalog, a supplier, a quantity or an amount are left out, and so are suppliers whose packs
+    or spend do not add up to more than 0.
+    """
+    keys = catalog_keys(catalog).select("pk", "mk", "product_code")
+    bought = (lines.filter(F.col("qty_packs").isNotNull() & F.col("taxable_amount").isNotNull())
+              .select(name_key("product_name").alias("pk"), name_key("manufacturer_name").alias("mk"), party_id("supplier_gst_no").alias("gstin"),
+                      (F.col("qty_packs") + F.coalesce("free_qty", F.lit(0))).alias("packs"), "taxable_amount").filter("gstin != ''")
+              # Added up by name first, so that a popular product joins with few rows.
+              .groupBy("pk", "mk", "gstin").agg(F.sum("packs").alias("packs"), F.sum("taxable_amount").alias("spend")))
+    costs = (bought.join(keys, ["pk", "mk"]).groupBy("product_code", "gstin")
+             .agg(F.sum("packs").alias("packs"), money_sum("spend").alias("spend")).filter("packs > 0 and spend > 0")
+             .withColumn("unit_cost", F.col("spend").cast("double") / F.col("packs")))
+    cheapest = F.min("unit_cost").over(Window.partitionBy("product_code"))
+    return costs.withColumn("cost_index", F.col("unit_cost") / cheapest)

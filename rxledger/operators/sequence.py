@@ -1,4 +1,4 @@
-"""Previous-row lookups over ordered groups that stay balanced when one group is huge.
+"""Previous rows and running totals in ordered groups that stay balanced when one group is huge.
 
 A window ``lag`` partitioned by a key puts every row of a key into one task,
 so a distributor with a third of all lines would become one straggler task.
@@ -8,12 +8,13 @@ its sorted rows once and puts the previous row's values beside each row. The res
 is written with its partition numbers, so that everything after this reads one and
 the same partitioning. Only the first row of each partition is left without a
 predecessor; it gets the last row of the partition before, from a table of one row
-per partition.
+per partition. Running totals work alike: each partition adds up its own rows, and gets the
+total of the partitions before it from a table of one row per partition and key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -80,3 +81,30 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], values: l
     joined = joined.withColumn(f"{prefix}exists", same)
     return joined.select(*df.columns, f"{prefix}exists",
                          *[F.when(F.col(f"{prefix}exists"), above[v]).alias(f"{prefix}{v}") for v in values])
+
+
+def with_running(df: DataFrame, keys: list[str], order: list[Column], totals: dict[str, tuple[Callable[[Column], Column], str]],
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add each named total over a row and all rows before it with the same keys.
+
+    ``totals`` maps a new column to a function and a column: ``{"upto": (F.sum, "amount")}``.
+    The function is ``F.sum``, ``F.min`` or ``F.max``; nulls are skipped. ``order`` must make rows unique within a key.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = materialize(range_partitioned(df, keys, order, n).withColumn("_pid", F.spark_partition_id()), "sequence")
+    inside = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_pid", *keys).agg(*[f(c).alias(name) for name, (f, c) in totals.items()])
+    carry = parts.select("_pid", *keys, *[f(name).over(before).alias(f"_before_{name}") for name, (f, _) in totals.items()]) \
+        .withColumnsRenamed({k: f"_of_{k}" for k in keys}).withColumnRenamed("_pid", "_of_pid")
+    same = F.col("_pid") == F.col("_of_pid")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    summed = rows.withColumns({f"_inside_{name}": f(c).over(inside) for name, (f, c) in totals.items()}).join(carry, same)
+
+    def both(name: str, f: Callable[[Column], Column]) -> Column:
+        a, b = F.col(f"_before_{name}"), F.col(f"_inside_{name}")
+        joined = {F.sum: a + b, F.max: F.greatest(a, b), F.min: F.least(a, b)}[f]
+        return F.coalesce(joined, a, b).alias(name)
+
+    return summed.select(*df.columns, *[both(name, f) for name, (f, _) in totals.items()])

@@ -1,4 +1,4 @@
-"""Readers for the four purchase tables and the cleaning step every report starts from.
+"""Readers for the purchase tables and the cleaning step every report starts from.
 
 A table lives at ``<base_dir>/<name>.parquet`` (a file or a directory of parts).
 Columns are always selected by name, so extra or reordered columns in a
@@ -46,6 +46,25 @@ def read_drug_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
         "shelf_life_months", "listed_on")
 
 
+def read_supplier_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments by buyers for invoices."""
+    return spark.read.parquet(table_path(base_dir, "supplier_payments")).select(
+        "payment_id", "paid_on", "supplier_gst_no", "invoice_no", "amount", "mode")
+
+
+def read_credit_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credits for returned stock and price differences."""
+    return spark.read.parquet(table_path(base_dir, "credit_notes")).select(
+        "credit_id", "issued_on", "supplier_gst_no", "invoice_no", "product_name", "batch_no",
+        "qty_returned", "credit_amount", "reason")
+
+
+def read_price_ceilings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notices of the highest MRP allowed for price-controlled products."""
+    return spark.read.parquet(table_path(base_dir, "price_ceilings")).select(
+        "ceiling_id", "product_code", "effective_from", "ceiling_per_pack")
+
+
 def parse_invoice_dates(raw: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
     """``invoice_date`` text to a date; text that is not a valid date in ``fmt`` becomes null.
 

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["invoice_lines", "feed_files", "trade_parties", "drug_catalog"]
+TABLES = ["invoice_lines", "feed_files", "trade_parties", "drug_catalog",
+          "supplier_payments", "credit_notes", "price_ceilings"]
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
