@@ -6,9 +6,9 @@ large weight would have to be repeated many times, so each source is clamped at
 by weight, until no source is above its clamp (water-filling).
 
 A source's target is met by whole repetitions of every document and, for the
-fraction that is left, by one more copy of documents in a seeded random order until
-the words are reached. The last of them is repeated in part, which makes the
-source's total exact to a word.
+fraction that is left, by one more copy of documents in a seeded random order, as long
+as they fit. One more document, the one whose size comes nearest to what is still missing,
+closes the gap. Documents are only ever taken whole.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from rxledger.llm.text import GAP, WHITE_SPACE, whole_text, words
+from rxledger.llm.text import whole_text, words
 from rxledger.sources.storage import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -66,11 +66,11 @@ def _sized(docs: DataFrame, seed: int, carry: list[str]) -> DataFrame:
 
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
              max_epochs: float = MAX_EPOCHS) -> DataFrame:
-    """One row per source: size, target, whole repetitions, and where its last partial one ends.
+    """One row per source: size, target, whole repetitions, and which documents get one more copy.
 
     Sources take the weights in turn, by code point with a null source last.
-    ``last_order`` is the place of the document repeated in part, and
-    ``last_share`` the part of its words. Only per-source rows, the sums of ranges
+    Documents before ``last_order`` get one more copy, and so does the one at ``closing_order``;
+    a null means all or none. Only per-source rows, the sums of ranges
     of each source's random order, and the documents of one range are ever ordered.
     """
     part = F.shiftrightunsigned(F.col("mix_order"), 52)
@@ -100,21 +100,30 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: flo
     t = targets.select(F.col("source").alias("of"), "fraction")
     last = (inside.withColumn("upto", running).join(t, F.col("source").eqNullSafe(F.col("of"))).drop("source")
             .filter((F.col("upto") >= F.col("fraction")) & (F.col("upto") - F.col("size") < F.col("fraction")))
-            .select("of", F.col("mix_order").alias("last_order"),
-                    ((F.col("fraction") - F.col("upto") + F.col("size")) / F.col("size")).alias("last_share")))
-    plan = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "fraction", "weight")
+            .select("of", F.col("mix_order").alias("last_order"), (F.col("fraction") - F.col("upto") + F.col("size")).alias("gap")))
+    last = materialize(last, "mix")
+    # The document, of all not taken yet, that leaves the least of the gap; it must leave less than none does.
+    error = F.abs(F.col("mix_size") - F.col("gap"))
+    closing = (sized.join(last, F.col("source").eqNullSafe(F.col("of")) & ~_earlier(F.col("mix_order"), F.col("last_order")))
+               .filter(error < F.col("gap")).groupBy("of").agg(F.min(F.struct(error, "mix_order")).alias("best"))
+               .select("of", F.col("best.mix_order").alias("closing_order")))
+    plan = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "gap", "fraction", "weight") \
+        .join(closing, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     return materialize(plan, "mix")
 
 
+def _earlier(order: Column, last: Column) -> Column:
+    """Whether a place in the random order comes before another; their upper 12 bits are unsigned."""
+    a, b = F.shiftrightunsigned(order, 52), F.shiftrightunsigned(last, 52)
+    return (a < b) | ((a == b) & (order < last))
+
+
 def _taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row with its source's plan, and ``extra``: the words of it repeated once more."""
+    """Each row with its source's plan, and ``copies``: how often the mix takes it."""
     p = plan.withColumnRenamed("source", "plan_source")
-    order, last = F.col("mix_order"), F.col("last_order")
-    by_range = F.shiftrightunsigned(order, 52), F.shiftrightunsigned(last, 52)
-    earlier = (by_range[0] < by_range[1]) | ((by_range[0] == by_range[1]) & (order < last))
-    extra = F.when(last.isNull(), 0).when(earlier, F.col("mix_size")) \
-        .when(order == last, F.round(F.col("last_share") * F.col("mix_size"))).otherwise(0).cast("long")
-    return sized.join(p, F.col("source").eqNullSafe(F.col("plan_source"))).withColumn("extra", extra)
+    extra = _earlier(F.col("mix_order"), F.col("last_order")) | F.col("mix_order").eqNullSafe(F.col("closing_order"))
+    return sized.join(p, F.col("source").eqNullSafe(F.col("plan_source"))) \
+        .withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long"))
 
 
 def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
@@ -128,28 +137,17 @@ def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: flo
     plan = plan_mix(sized, weights, budget, max_epochs)
     return _taken(sized, plan).select(
         "doc_id", F.col("mix_size").alias("size"), "source_size", "target",
-        (F.col("whole") * F.col("mix_size") + F.col("extra")).alias("taken"))
+        (F.col("copies") * F.col("mix_size")).alias("taken"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
         max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The mixed corpus: ``docs`` with each row repeated as often as the mix takes it.
 
-    A partial repetition holds the document's first words, single-spaced. Documents
-    without words carry nothing into the mix and are left out.
+    Documents without words carry nothing into the mix and are left out.
     """
     plan = plan_mix(materialize(_sized(docs, seed, ["source"]), "mix"), weights, budget, max_epochs)
-    row = F.struct(*docs.columns)
-    rows = _taken(docs.select(row.alias("doc"), "source", F.size(words(whole_text())).cast("long").alias("mix_size"),
+    rows = _taken(docs.select(F.struct(*docs.columns).alias("doc"), "source", F.size(words(whole_text())).cast("long").alias("mix_size"),
                               _order(seed).alias("mix_order")), plan)
-    whole = F.array_repeat(F.col("mix_size"), (F.col("whole") + (F.col("extra") == F.col("mix_size")).cast("long")).cast("int"))
-    part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("mix_size")), F.array("extra")).otherwise(
-        F.array().cast("array<bigint>"))
-    copies = rows.filter("mix_size > 0").select("doc", "mix_size", F.explode(F.concat(whole, part)).alias("n"))
-    cut = F.col("n") < F.col("mix_size")
-    text = F.when(cut, F.array_join(F.slice(F.split(F.btrim(F.col("doc.text"), F.lit(WHITE_SPACE)), GAP), 1, F.col("n").cast("int")), " ")) \
-        .otherwise(F.col("doc.text"))
-    shown = copies.withColumn("text", text)
-    new = {"text": F.col("text"), "n_chars": F.when(cut, F.length("text")).otherwise(F.col("doc.n_chars")).cast("long")} \
-        if "n_chars" in docs.columns else {"text": F.col("text")}
-    return shown.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return rows.filter("mix_size > 0").select("doc", copies.alias("copy")).select(*[F.col("doc")[c].alias(c) for c in docs.columns])
