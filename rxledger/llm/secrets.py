@@ -81,13 +81,22 @@ def find_secrets(text: str, novelty: float = NOVELTY) -> list[tuple[str, int, in
     found = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
-    covered, last = [(a, b) for _, a, b in found], 0
+    covered: list[list[int]] = []
+    for a, b in sorted(s[1:] for s in found):
+        if covered and a <= covered[-1][1]:
+            covered[-1][1] = max(b, covered[-1][1])
+        else:
+            covered.append([a, b])
+    # Strings are looked at from left to right, so those covered before them are passed once.
+    passed, last = 0, 0
     for word in _SENSITIVE.finditer(text):
         at, reach = max(word.end(), last), word.end() + REACH
         while near := _STRING.search(text, at, reach + SHORTEST):
             start, end = _STRING.match(text, near.start()).span()
             at = last = end
-            known = any(a < end and start < b for a, b in covered)
+            while passed < len(covered) and covered[passed][1] <= start:
+                passed += 1
+            known = passed < len(covered) and covered[passed][0] < end
             if known or _novel(text, start, end, novelty):
                 # Keys go on in further lines, and signed tokens behind dots.
                 start = end if known else start
