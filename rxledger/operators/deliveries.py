@@ -35,33 +35,16 @@ def current_invoices(raw: DataFrame) -> DataFrame:
     return keyed.join(winners, _same_key(keyed, winners, ("src_file",)), "left_semi").select(*cols)
 
 
-def merge_delivery_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of delivered files into the current-state table.
-
-    Keys not in the batch keep their rows. For keys in the batch, the rows of the
-    file with the key's greatest line_id (over the current rows and the batch)
-    survive and all other rows of the key are deleted. Rows already present
-    (same line_id) are not added twice, so re-merging a batch changes nothing.
-    """
-    cols = current.columns
-    bkeys = batch.select(*invoice_key()).distinct()
-    ckeyed = current.select("*", *invoice_key())
-    untouched = ckeyed.join(bkeys, _same_key(ckeyed, bkeys), "left_anti").select(*cols)
-    affected = ckeyed.join(bkeys, _same_key(ckeyed, bkeys), "left_semi").select(*cols)
-    pool = affected.unionByName(batch.select(*cols)).dropDuplicates(["line_id"])
-    return untouched.unionByName(current_invoices(pool))
-
-
 # Invoice numbers look like INV/2024-25/000004707: fiscal year, then serial.
 _INVOICE_NO = "^INV/([0-9]{4}-[0-9]{2})/([0-9]+)$"
-# Serials per slice of the current-state table.
+# Serials per slice of a table of deliveries.
 SERIALS_PER_SLICE = 100_000
 # Slices for all invoice numbers of another form.
 OTHER_SLICES = 64
 
 
 def invoice_slice(invoice_no: str = "invoice_no") -> Column:
-    """The slice of the current-state table an invoice lives in: its fiscal year and
+    """The slice of a table of deliveries an invoice lives in: its fiscal year and
     serial block, or one of 64 slices by hash for numbers of another form. Every line of
     an invoice key falls in one slice, and re-sent invoices are recent, so a delivery touches
     few slices."""

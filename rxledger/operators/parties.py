@@ -1,7 +1,7 @@
 """Supplier and buyer analysis.
 
 The name-based reports pool every party whose name contains the text, as a
-user typing part of a name expects. The scorecards key parties by tax id.
+user typing part of a name expects, or matches it as a pattern with ``regex=True``. The scorecards key parties by tax id.
 """
 
 from __future__ import annotations
@@ -20,17 +20,19 @@ from rxledger.functions.text import match_text, party_id
 from rxledger.operators.common import ranked_head
 
 
-def supplier_lines(lines: DataFrame, supplier_name: str) -> DataFrame:
-    return lines.filter(match_text("supplier_name", supplier_name or ""))
+def supplier_lines(lines: DataFrame, supplier_name: str, regex: bool = False) -> DataFrame:
+    """Lines of suppliers whose name contains a text, or matches a pattern; case is ignored."""
+    return lines.filter(match_text("supplier_name", supplier_name or "", regex))
 
 
-def buyer_lines(lines: DataFrame, buyer_name: str) -> DataFrame:
-    return lines.filter(match_text("buyer_name", buyer_name or ""))
+def buyer_lines(lines: DataFrame, buyer_name: str, regex: bool = False) -> DataFrame:
+    """Lines of buyers whose name contains a text, or matches a pattern; case is ignored."""
+    return lines.filter(match_text("buyer_name", buyer_name or "", regex))
 
 
-def supplier_overview(lines: DataFrame, supplier_name: str) -> DataFrame:
+def supplier_overview(lines: DataFrame, supplier_name: str, regex: bool = False) -> DataFrame:
     """One row over all matching suppliers; no row when nothing matches."""
-    return (supplier_lines(lines, supplier_name)
+    return (supplier_lines(lines, supplier_name, regex)
             .agg(first_by_line("supplier_name").alias("supplier_name"),
                  first_by_line("supplier_gst_no").alias("supplier_gst"),
                  F.count_distinct("supplier_name").alias("matched_parties"),
@@ -42,16 +44,16 @@ def supplier_overview(lines: DataFrame, supplier_name: str) -> DataFrame:
             .filter(F.col("total_line_items") > 0))
 
 
-def supplier_top_products(lines: DataFrame, supplier_name: str, top_n: int = 10) -> DataFrame:
+def supplier_top_products(lines: DataFrame, supplier_name: str, top_n: int = 10, regex: bool = False) -> DataFrame:
     """Products of matching suppliers by taxable amount, grouped by name only."""
-    agg = (supplier_lines(lines, supplier_name).groupBy("product_name")
+    agg = (supplier_lines(lines, supplier_name, regex).groupBy("product_name")
            .agg(money_sum("taxable_amount").alias("total_taxable_amount")))
     return ranked_head(agg, top_n, F.col("total_taxable_amount").desc(), F.col("product_name"))
 
 
-def supplier_invoices(lines: DataFrame, supplier_name: str) -> DataFrame:
+def supplier_invoices(lines: DataFrame, supplier_name: str, regex: bool = False) -> DataFrame:
     """Per invoice of the matching lines: first date and buyer, line count, total."""
-    return (supplier_lines(lines, supplier_name).groupBy("invoice_no")
+    return (supplier_lines(lines, supplier_name, regex).groupBy("invoice_no")
             .agg(first_non_null_by_line("invoice_date").alias("date"),
                  first_by_line("buyer_name").alias("buyer"),
                  F.count(F.lit(1)).alias("items"),
@@ -59,9 +61,9 @@ def supplier_invoices(lines: DataFrame, supplier_name: str) -> DataFrame:
             .orderBy("invoice_no"))
 
 
-def buyer_overview(lines: DataFrame, buyer_name: str) -> DataFrame:
+def buyer_overview(lines: DataFrame, buyer_name: str, regex: bool = False) -> DataFrame:
     """One row over all matching buyers; no row when nothing matches."""
-    return (buyer_lines(lines, buyer_name)
+    return (buyer_lines(lines, buyer_name, regex)
             .agg(first_by_line("buyer_name").alias("buyer_name"),
                  first_by_line("buyer_gst_no").alias("buyer_gst"),
                  F.count_distinct("buyer_name").alias("matched_parties"),
@@ -72,23 +74,23 @@ def buyer_overview(lines: DataFrame, buyer_name: str) -> DataFrame:
             .filter(F.col("total_products_purchased") > 0))
 
 
-def buyer_schedule_mix(lines: DataFrame, buyer_name: str) -> DataFrame:
+def buyer_schedule_mix(lines: DataFrame, buyer_name: str, regex: bool = False) -> DataFrame:
     """Lines per exact drug_schedule value for matching buyers, most frequent first."""
-    return (buyer_lines(lines, buyer_name).groupBy("drug_schedule")
+    return (buyer_lines(lines, buyer_name, regex).groupBy("drug_schedule")
             .agg(F.count(F.lit(1)).alias("line_count"))
             .orderBy(F.col("line_count").desc(), F.col("drug_schedule")))
 
 
-def buyer_top_products(lines: DataFrame, buyer_name: str, top_n: int = 10) -> DataFrame:
+def buyer_top_products(lines: DataFrame, buyer_name: str, top_n: int = 10, regex: bool = False) -> DataFrame:
     """Products of matching buyers by packs, grouped by name only."""
-    agg = (buyer_lines(lines, buyer_name).groupBy("product_name")
+    agg = (buyer_lines(lines, buyer_name, regex).groupBy("product_name")
            .agg(sum0("qty_packs").alias("total_qty_packs")))
     return ranked_head(agg, top_n, F.col("total_qty_packs").desc(), F.col("product_name"))
 
 
-def buyer_gst_paid(lines: DataFrame, buyer_name: str) -> DataFrame:
+def buyer_gst_paid(lines: DataFrame, buyer_name: str, regex: bool = False) -> DataFrame:
     """Tax paid by each matching buyer name (not pooled), largest first."""
-    return (buyer_lines(lines, buyer_name).groupBy("buyer_name")
+    return (buyer_lines(lines, buyer_name, regex).groupBy("buyer_name")
             .agg(money_sum("taxable_amount").alias("taxable_amount"),
                  total_gst().alias("total_gst"),
                  money_sum("total_invoice_amt").alias("total_invoice"))

@@ -68,7 +68,7 @@ def highest_discount_invoices(lines: DataFrame) -> DataFrame:
 
 
 def manufacturer_lines_in_month(lines: DataFrame, manufacturer: str, year: int,
-                                month: int) -> DataFrame:
+                                month: int, regex: bool = False) -> DataFrame:
     """One manufacturer's lines invoiced in a calendar month, in file order.
 
     The month is a half-open date range, which Parquet can use to skip row groups
@@ -76,7 +76,7 @@ def manufacturer_lines_in_month(lines: DataFrame, manufacturer: str, year: int,
     """
     start = dt.date(year, month, 1)
     end = dt.date(year + (month == 12), month % 12 + 1, 1)
-    return (lines.filter(match_text("manufacturer_name", manufacturer or ""))
+    return (lines.filter(match_text("manufacturer_name", manufacturer or "", regex))
             .filter((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
             .orderBy("line_id"))
 

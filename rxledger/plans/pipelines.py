@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.operators.deliveries import current_invoices, invoice_slice, merge_delivery_batch
+from rxledger.functions.aggregates import money_sum
+from rxledger.functions.dates import month_start
+from rxledger.functions.text import party_id as party_key
+from rxledger.operators.deliveries import current_invoices, invoice_slice
 from rxledger.operators.history import merge_supplier_history, supplier_history
-from rxledger.schema import LINE_COLUMNS
+from rxledger.operators.quality import validate_purchase_lines
+from rxledger.plans.checks import LINE_RULE_FAILURES_SQL
+from rxledger.schema import LINE_COLUMNS, MONEY_SUM
 from rxledger.sources.csv import read_purchases_csv
 from rxledger.sources.storage import fresh_work_dir, materialize, path_exists
 from rxledger.sources.tables import CLEAN_LINES_SQL, clean_lines, purchase_lines, read_invoice_lines
-from rxledger.sqlref import WITH_LINES, party_id
+from rxledger.sqlref import WITH_LINES, money, party_id
+
+# Files that a run adds to a slice of the delivery log, at most.
+FILES_PER_SLICE = 8
 
 
 def write_clean_lines(lines: DataFrame, out_dir: str) -> None:
@@ -31,11 +37,12 @@ def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
 def ingest_purchase_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw lines and write them as the table the report jobs read.
 
-    Nothing is dropped or merged. With no ``out_dir`` the table goes to a fresh
-    folder under the cluster's checkpoint root. Returns the written table.
+    Nothing is dropped or merged. Written to ``<base_dir>/purchase_lines.parquet``, the
+    table is what all report jobs over ``base_dir`` read from then on. With no ``out_dir`` it
+    goes to a fresh folder under the cluster's checkpoint root. Returns the written table.
     """
     target = out_dir or fresh_work_dir(spark, "purchase_lines")
-    write_clean_lines(purchase_lines(spark, base_dir), target)
+    write_clean_lines(clean_lines(read_invoice_lines(spark, base_dir)), target)
     return read_clean_lines(spark, target)
 
 
@@ -51,95 +58,68 @@ def ingest_purchase_csv(spark: SparkSession, csv_path: str, out_dir: str | None
     return read_clean_lines(spark, target)
 
 
-def upsert_invoice_deliveries(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merges the delivered files that a current-state table lacks into it, and returns its lines.
+def store_deliveries(lines: DataFrame, log_dir: str) -> DataFrame:
+    """Adds the raw lines that a delivery log lacks to it, and returns the whole log.
 
-    With no ``table_dir`` a new table is begun under the cluster's checkpoint root.
+    The log is a Parquet table of all lines ever delivered, partitioned by ``slice``
+    (``invoice_slice``); nothing in it is changed or removed. New lines are looked up by their
+    slice and line_id, so only slices that they fall in are read, and a run that stopped half-way
+    is completed by the next one.
     """
-    lines = read_invoice_lines(spark, base_dir)
-    table = DeliveryTable(spark, table_dir or fresh_work_dir(spark, "deliveries"))
-    table.merge(lines)
-    current = table.current()
-    return lines.select(*LINE_COLUMNS).limit(0) if current is None else current
-
-
-class DeliveryTable:
-    """A current-state table of invoice lines, updated one batch of files at a time.
+    spark = lines.sparkSession
+    new = lines.select(*LINE_COLUMNS).withColumn("slice", invoice_slice())
+    stored = spark.read.schema(new.schema)
+    if path_exists(spark, log_dir):
+        touched = stored.parquet(log_dir).join(new.select("slice").distinct(), "slice", "left_semi").select("slice", "line_id")
+        new = materialize(new.join(touched, ["slice", "line_id"], "left_anti"), "deliveries")
+    # A slice is written by a few tasks, so that it gets few files.
+    spread = F.pmod(F.xxhash64("line_id"), F.lit(FILES_PER_SLICE))
+    new.repartition("slice", spread).write.mode("append").partitionBy("slice").parquet(log_dir)
+    return stored.parquet(log_dir)
+
+
+def upsert_invoice_deliveries(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Adds the lines not loaded before to a delivery log, and writes and returns the current version of every invoice.
+
+    The current version depends on the lines in the log alone, so it is the same however the
+    files were dealt to runs. With no ``log_dir`` a new log is begun under the cluster's
+    checkpoint root, where the current lines are written too.
+    """
+    log = store_deliveries(read_invoice_lines(spark, base_dir), log_dir or fresh_work_dir(spark, "deliveries"))
+    return materialize(current_invoices(log.select(*LINE_COLUMNS)), "current-invoices")
 
-    The table is stored in slices (``invoice_slice``). A merge rewrites only the
-    slices its batch touches, so its cost follows the batch, not the table.
-    Layout under ``root``, written once and never overwritten:
 
-    * ``data/s<n>-<attempt>/_slice=<slice>/`` – slices written by commit n (Parquet);
-    * ``commits/c<n>-<attempt>/`` – the commit record, written last: the slices
-      it replaced with their folders, and the src_files it merged. An attempt
-      that stopped before its commit record is ignored; the retry writes anew.
+def load_delivered_files(spark: SparkSession, base_dir: str, log_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Loads the lines not loaded before, writes the reporting tables anew, and accounts for every line received.
 
-    The current table is, for every slice, the folder of its latest commit.
-    Files already recorded in a commit are skipped, so a batch re-run after a
-    stop neither repeats nor skips a file.
+    Tables written to ``out_dir``, a new folder: ``purchase_lines.parquet`` (current lines, cleaned),
+    ``quarantine.parquet`` (their rule failures), ``supplier_months.parquet`` (their amounts per
+    supplier tax id and invoice month) and ``files.parquet``. The last is returned: for every
+    file its lines received, current and replaced by later deliveries, the current ones that
+    fail a rule, and their amount. With no ``out_dir`` the tables go under the cluster's checkpoint root.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.root}/commits"):
-            return None
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/commits")
-
-    def version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
-        return int(commits.agg(F.max("v")).first()[0] or 0)
-
-    def _slice_folders(self, slices: list[str] | None = None) -> list[str]:
-        """Latest folder of each slice (of the given slices only, if any); one row per slice."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        parts = commits.filter(F.col("kind") == "slice")
-        if slices is not None:
-            parts = parts.filter(F.col("name").isin(slices))
-        latest = parts.groupBy("name").agg(F.max_by("folder", "v").alias("folder"))
-        return [r.folder for r in latest.collect()]
-
-    def current(self) -> DataFrame | None:
-        folders = self._slice_folders()
-        return self.spark.read.parquet(*folders).select(*LINE_COLUMNS) if folders else None
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of raw lines (whole files); returns the committed version."""
-        v = self.version()
-        commits = self._commits()
-        if commits is not None:
-            done = commits.filter(F.col("kind") == "file").select(F.col("name").alias("src_file"))
-            batch = batch.join(done, "src_file", "left_anti")
-        batch = batch.select(*LINE_COLUMNS).withColumn("_slice", invoice_slice())
-        # The touched slices are few (bounded by fiscal years x serial blocks).
-        slices = [r._slice for r in batch.select("_slice").distinct().collect()]
-        if not slices:
-            return v
-        folders = self._slice_folders(slices)
-        batch_lines = batch.drop("_slice")
-        if folders:
-            cur = self.spark.read.parquet(*folders).select(*LINE_COLUMNS)
-            merged = merge_delivery_batch(cur, batch_lines)
-        else:
-            merged = current_invoices(batch_lines)
-        nxt = v + 1
-        attempt = uuid.uuid4().hex[:12]
-        path = f"{self.root}/data/s{nxt}-{attempt}"
-        merged.withColumn("_slice", invoice_slice()).write.partitionBy("_slice").parquet(path)
-        record = (batch.select(F.lit("file").alias("kind"), F.col("src_file").alias("name"),
-                               F.lit(None).cast("string").alias("folder")).distinct()
-                  .unionByName(self.spark.createDataFrame(
-                      [("slice", s, f"{path}/_slice={s}") for s in slices], "kind string, name string, folder string"))
-                  .withColumn("v", F.lit(nxt)))
-        record.write.parquet(f"{self.root}/commits/c{nxt}-{attempt}")
-        return nxt
+    out = (out_dir or fresh_work_dir(spark, "reporting")).rstrip("/")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+        return spark.read.parquet(f"{out}/{name}.parquet")
+
+    log = store_deliveries(read_invoice_lines(spark, base_dir), log_dir or fresh_work_dir(spark, "deliveries"))
+    current = materialize(current_invoices(log.select(*LINE_COLUMNS)), "current-invoices")
+    lines = written(clean_lines(current), "purchase_lines")
+    failures = written(validate_purchase_lines(current), "quarantine")
+    written(lines.groupBy(party_key("supplier_gst_no").alias("gstin"), month_start("invoice_date").alias("month")).agg(
+        money_sum("taxable_amount").alias("taxable_amount"), money_sum("total_invoice_amt").alias("total_invoice_amt")), "supplier_months")
+
+    received = log.groupBy("src_file").agg(F.count("*").alias("received"))
+    failing = lines.select("line_id", "src_file").join(failures.select("line_id"), "line_id", "left_semi") \
+        .groupBy("src_file").agg(F.count("*").alias("failing"))
+    kept = lines.groupBy("src_file").agg(F.count("*").alias("current"), money_sum("total_invoice_amt").alias("current_amount"))
+    count = {c: F.coalesce(c, F.lit(0)) for c in ("current", "failing")}
+    files = received.join(kept, "src_file", "left").join(failing, "src_file", "left").select(
+        "src_file", "received", count["current"].alias("current"), (F.col("received") - count["current"]).alias("replaced"),
+        count["failing"].alias("failing"), F.coalesce("current_amount", F.lit(0)).cast(MONEY_SUM).alias("current_amount"))
+    return written(files, "files")
 
 
 def supplier_history_scd2(spark: SparkSession, base_dir: str, history_dir: str | None = None,
@@ -159,7 +139,6 @@ def supplier_history_scd2(spark: SparkSession, base_dir: str, history_dir: str |
     return materialize(merge_supplier_history(spark.read.parquet(history_dir), lines, new), "supplier-history")
 
 
-
 # Expected-result SQL (DuckDB) for the jobs above, over views named after the tables -------------
 
 CLEANED_LINES_SQL = CLEAN_LINES_SQL
@@ -170,6 +149,12 @@ w AS (SELECT invoice_no, sup, arg_max(src_file, line_id) AS win FROM k GROUP BY
 SELECT k.* EXCLUDE (sup) FROM k JOIN w
   ON k.invoice_no IS NOT DISTINCT FROM w.invoice_no AND k.sup = w.sup AND k.src_file = w.win"""
 
+DELIVERED_FILES_SQL = f"""
+WITH cur AS ({CURRENT_INVOICE_LINES_SQL}), bad AS (SELECT DISTINCT line_id FROM ({LINE_RULE_FAILURES_SQL}))
+SELECT l.src_file, count(*) AS received, count(cur.line_id) AS current, count(*) - count(cur.line_id) AS replaced,
+       count(cur.line_id) FILTER (bad.line_id IS NOT NULL) AS failing, {money('cur.total_invoice_amt')} AS current_amount
+FROM invoice_lines l LEFT JOIN cur USING (line_id) LEFT JOIN bad USING (line_id) GROUP BY l.src_file"""
+
 SUPPLIER_VERSIONS_SQL = WITH_LINES + f""",
 s AS (SELECT {party_id('supplier_gst_no')} AS gstin, line_id, invoice_date, supplier_name, supplier_dl_no
       FROM lines WHERE invoice_date IS NOT NULL AND {party_id('supplier_gst_no')} <> ''),

@@ -7,6 +7,7 @@ party, no date bound keeps every line, and no invoice list selects every invoice
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,32 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import parse_iso_date
 from rxledger.functions.text import blank_if_missing, match_text
 from rxledger.operators import expiry, handling, parties, products, profile, search, tax
+from rxledger.operators.common import SEARCH_SCOPES, check_limit, newest_first
 from rxledger.operators.questions import answer_question
 from rxledger.sources.records import read_records_json, to_records, write_records_json
 from rxledger.sources.storage import fresh_work_dir
-from rxledger.sources.tables import clean_lines, purchase_lines, read_invoice_lines
+from rxledger.sources.tables import clean_lines, ingested_lines, purchase_lines, read_invoice_lines
 from rxledger.sqlref import TOTAL_GST, WITH_LINES, count0, money, party_id
 
 
 # Search and lookup -----------------------------------------------------------------
 
+def _newest(spark: SparkSession, base_dir: str, matching: Callable[[DataFrame], DataFrame], max_results: int) -> DataFrame:
+    """The newest of the matching lines. Raw lines are chosen on the columns that needs; only the chosen ones are cleaned in full."""
+    check_limit(max_results, "max_results")
+    ingested = ingested_lines(spark, base_dir)
+    if ingested is not None:
+        return newest_first(matching(ingested)).limit(max_results)
+    tested = ["drug_schedule", *SEARCH_SCOPES["all"]]
+    raw = read_invoice_lines(spark, base_dir).withColumns({c: blank_if_missing(c) for c in tested})
+    chosen = matching(raw).orderBy(parse_iso_date("invoice_date").desc_nulls_last(), "line_id").limit(max_results)
+    return clean_lines(chosen)
+
+
 def search_lines(spark: SparkSession, base_dir: str, q: str = "", search_in: str = "all",
                  regex: bool = False, max_results: int = 20) -> DataFrame:
     """Lines whose names contain ``q``, newest invoices first."""
-    return search.search_lines(purchase_lines(spark, base_dir), q, search_in, regex, max_results)
+    return _newest(spark, base_dir, lambda lines: search.search_matches(lines, q, search_in, regex), max_results)
 
 
 def search_counts(spark: SparkSession, base_dir: str, q: str = "", search_in: str = "all",
@@ -35,6 +49,11 @@ def search_counts(spark: SparkSession, base_dir: str, q: str = "", search_in: st
     return search.search_counts(purchase_lines(spark, base_dir), q, search_in, regex, max_results)
 
 
+def _lines_of(spark: SparkSession, base_dir: str, invoice_numbers: str) -> DataFrame:
+    """Lines that may be of the listed invoices: the list is tested where the table is scanned."""
+    return purchase_lines(spark, base_dir, F.col("invoice_no").isin(search.parse_invoice_list(invoice_numbers)))
+
+
 def invoice_line_lookup(spark: SparkSession, base_dir: str,
                         invoice_numbers: str | None = None) -> DataFrame:
     """Lines of the listed invoices in file order; with no list, every invoice."""
@@ -42,28 +61,27 @@ def invoice_line_lookup(spark: SparkSession, base_dir: str,
         # Sort the raw rows, then clean: cleaning commutes with the order and
         # then runs once, after the shuffle, in parallel over the sorted ranges.
         return clean_lines(read_invoice_lines(spark, base_dir).orderBy("line_id"))
-    return search.invoice_line_lookup(purchase_lines(spark, base_dir), invoice_numbers)
+    return search.invoice_line_lookup(_lines_of(spark, base_dir, invoice_numbers), invoice_numbers)
 
 
 def invoice_summary(spark: SparkSession, base_dir: str,
                     invoice_numbers: str | None = None) -> DataFrame:
     """Summary per listed invoice; with no list, the register of every invoice."""
-    lines = purchase_lines(spark, base_dir)
     if invoice_numbers is None:
-        return search.invoice_summary_all(lines)
-    return search.invoice_summary(lines, invoice_numbers)
+        return search.invoice_summary_all(purchase_lines(spark, base_dir))
+    return search.invoice_summary(_lines_of(spark, base_dir, invoice_numbers), invoice_numbers)
 
 
 def schedule_lines(spark: SparkSession, base_dir: str, schedule: str = "Schedule H",
-                   supplier_name: str = "", max_results: int = 50) -> DataFrame:
+                   supplier_name: str = "", max_results: int = 50, regex: bool = False) -> DataFrame:
     """Lines of one schedule, newest invoices first."""
-    return search.schedule_lines(purchase_lines(spark, base_dir), schedule, supplier_name, max_results)
+    return _newest(spark, base_dir, lambda lines: search.schedule_matches(lines, schedule, supplier_name, regex), max_results)
 
 
 def schedule_counts(spark: SparkSession, base_dir: str, schedule: str = "Schedule H",
-                    supplier_name: str = "", max_results: int = 50) -> DataFrame:
+                    supplier_name: str = "", max_results: int = 50, regex: bool = False) -> DataFrame:
     """Lines of one schedule before and after the limit."""
-    return search.schedule_counts(purchase_lines(spark, base_dir), schedule, supplier_name, max_results)
+    return search.schedule_counts(purchase_lines(spark, base_dir), schedule, supplier_name, max_results, regex)
 
 
 # Expiry ---------------------------------------------------------------------------
@@ -105,41 +123,41 @@ def shelf_life_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Suppliers and buyers -------------------------------------------------------------
 
-def supplier_overview(spark: SparkSession, base_dir: str, supplier_name: str = "") -> DataFrame:
+def supplier_overview(spark: SparkSession, base_dir: str, supplier_name: str = "", regex: bool = False) -> DataFrame:
     """Pooled summary of suppliers whose name contains the text."""
-    return parties.supplier_overview(purchase_lines(spark, base_dir), supplier_name)
+    return parties.supplier_overview(purchase_lines(spark, base_dir), supplier_name, regex)
 
 
 def supplier_top_products(spark: SparkSession, base_dir: str, supplier_name: str = "",
-                          top_n: int = 10) -> DataFrame:
+                          top_n: int = 10, regex: bool = False) -> DataFrame:
     """Top products of matching suppliers by taxable amount."""
-    return parties.supplier_top_products(purchase_lines(spark, base_dir), supplier_name, top_n)
+    return parties.supplier_top_products(purchase_lines(spark, base_dir), supplier_name, top_n, regex)
 
 
-def supplier_invoices(spark: SparkSession, base_dir: str, supplier_name: str = "") -> DataFrame:
+def supplier_invoices(spark: SparkSession, base_dir: str, supplier_name: str = "", regex: bool = False) -> DataFrame:
     """Invoices of matching suppliers."""
-    return parties.supplier_invoices(purchase_lines(spark, base_dir), supplier_name)
+    return parties.supplier_invoices(purchase_lines(spark, base_dir), supplier_name, regex)
 
 
-def buyer_overview(spark: SparkSession, base_dir: str, buyer_name: str = "") -> DataFrame:
+def buyer_overview(spark: SparkSession, base_dir: str, buyer_name: str = "", regex: bool = False) -> DataFrame:
     """Pooled summary of buyers whose name contains the text."""
-    return parties.buyer_overview(purchase_lines(spark, base_dir), buyer_name)
+    return parties.buyer_overview(purchase_lines(spark, base_dir), buyer_name, regex)
 
 
-def buyer_schedule_mix(spark: SparkSession, base_dir: str, buyer_name: str = "") -> DataFrame:
+def buyer_schedule_mix(spark: SparkSession, base_dir: str, buyer_name: str = "", regex: bool = False) -> DataFrame:
     """Lines per drug schedule for matching buyers."""
-    return parties.buyer_schedule_mix(purchase_lines(spark, base_dir), buyer_name)
+    return parties.buyer_schedule_mix(purchase_lines(spark, base_dir), buyer_name, regex)
 
 
 def buyer_top_products(spark: SparkSession, base_dir: str, buyer_name: str = "",
-                       top_n: int = 10) -> DataFrame:
+                       top_n: int = 10, regex: bool = False) -> DataFrame:
     """Top products of matching buyers by packs."""
-    return parties.buyer_top_products(purchase_lines(spark, base_dir), buyer_name, top_n)
+    return parties.buyer_top_products(purchase_lines(spark, base_dir), buyer_name, top_n, regex)
 
 
-def buyer_gst_paid(spark: SparkSession, base_dir: str, buyer_name: str = "") -> DataFrame:
+def buyer_gst_paid(spark: SparkSession, base_dir: str, buyer_name: str = "", regex: bool = False) -> DataFrame:
     """GST paid per matching buyer name."""
-    return parties.buyer_gst_paid(purchase_lines(spark, base_dir), buyer_name)
+    return parties.buyer_gst_paid(purchase_lines(spark, base_dir), buyer_name, regex)
 
 
 def all_supplier_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,7 +220,7 @@ def highest_discount_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def manufacturer_lines_in_month(spark: SparkSession, base_dir: str, manufacturer: str = "",
-                                year: int | None = None, month: int | None = None) -> DataFrame:
+                                year: int | None = None, month: int | None = None, regex: bool = False) -> DataFrame:
     """A manufacturer's lines invoiced in one calendar month, in file order.
 
     With no year and month given, the month of the latest invoice date is used;
@@ -212,7 +230,7 @@ def manufacturer_lines_in_month(spark: SparkSession, base_dir: str, manufacturer
     """
     raw = read_invoice_lines(spark, base_dir)
     inv_date = parse_iso_date("invoice_date")
-    maker = match_text(blank_if_missing("manufacturer_name"), manufacturer or "")
+    maker = match_text(blank_if_missing("manufacturer_name"), manufacturer or "", regex)
     if year is not None and month is not None:
         start = dt.date(year, month, 1)
         end = dt.date(year + (month == 12), month % 12 + 1, 1)
@@ -241,16 +259,26 @@ def narcotic_register_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Tax ------------------------------------------------------------------------------
 
+def _dated_lines(spark: SparkSession, base_dir: str, start_date: str | None, end_date: str | None) -> DataFrame:
+    """Lines that may be within date bounds: ISO dates sort as text, so the scan can test the bounds."""
+    date, bounds = F.col("invoice_date"), F.lit(True)
+    if start_date:
+        bounds = bounds & (date >= F.lit(str(start_date)))
+    if end_date:
+        bounds = bounds & (date <= F.lit(str(end_date)))
+    return purchase_lines(spark, base_dir, bounds)
+
+
 def gst_breakdown(spark: SparkSession, base_dir: str, group_by: str = "invoice",
                   start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Tax per invoice, supplier or buyer within optional dates."""
-    return tax.gst_breakdown(purchase_lines(spark, base_dir), group_by, start_date, end_date)
+    return tax.gst_breakdown(_dated_lines(spark, base_dir, start_date, end_date), group_by, start_date, end_date)
 
 
 def gst_totals(spark: SparkSession, base_dir: str, start_date: str | None = None,
                end_date: str | None = None) -> DataFrame:
     """Tax totals within optional dates."""
-    return tax.gst_totals(purchase_lines(spark, base_dir), start_date, end_date)
+    return tax.gst_totals(_dated_lines(spark, base_dir, start_date, end_date), start_date, end_date)
 
 
 def gst_rollup_supplier_month(spark: SparkSession, base_dir: str) -> DataFrame:

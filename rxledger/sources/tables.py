@@ -7,12 +7,13 @@ delivery never shift data into the wrong field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import parse_iso_date, parse_month_year
 from rxledger.functions.text import blank_if_missing
 from rxledger.schema import DATE_COLUMNS, LINE_COLUMNS, RAW_LINE_SCHEMA, TEXT_COLUMNS
+from rxledger.sources.storage import path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -103,9 +104,22 @@ def clean_lines(raw: DataFrame, invoice_date_format: str = "yyyy-MM-dd") -> Data
     return out.select(*LINE_COLUMNS)
 
 
-def purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned purchase lines read from ``<base_dir>/invoice_lines.parquet``."""
-    return clean_lines(read_invoice_lines(spark, base_dir))
+def ingested_lines(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    """The cleaned lines of ``<base_dir>/purchase_lines.parquet``, or None if there is no such table."""
+    path = table_path(base_dir, "purchase_lines")
+    return spark.read.parquet(path).select(*LINE_COLUMNS) if path_exists(spark, path) else None
+
+
+def purchase_lines(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """Cleaned purchase lines: those ingested to ``purchase_lines.parquet``, or else the raw lines, cleaned while read.
+
+    ``where`` is tested before the cleaning, on text as delivered or on the typed columns of
+    the ingested table, so that it reaches the scan of either.
+    """
+    ingested = ingested_lines(spark, base_dir)
+    lines = read_invoice_lines(spark, base_dir) if ingested is None else ingested
+    lines = lines if where is None else lines.filter(where)
+    return clean_lines(lines) if ingested is None else lines
 
 
 # Expected-result SQL (DuckDB) for the cleaning step, over a view named ``invoice_lines``.

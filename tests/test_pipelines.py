@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from rxledger.operators.deliveries import current_invoices
 from rxledger.operators.history import merge_supplier_history, supplier_history
-from rxledger.plans.pipelines import DeliveryTable, ingest_purchase_lines, read_clean_lines
+from rxledger.plans.pipelines import (
+    ingest_purchase_lines,
+    load_delivered_files,
+    read_clean_lines,
+    store_deliveries,
+    upsert_invoice_deliveries,
+)
 from rxledger.sources.storage import checkpoint_root
 from rxledger.sources.tables import clean_lines, read_invoice_lines
 
@@ -22,18 +28,26 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_delivery_table_batches_match_all_at_once(spark, odd_dir):
+def test_files_in_any_batches_give_the_same_tables(spark, odd_dir, tmp_path):
     raw = read_invoice_lines(spark, odd_dir)
-    files = [r.src_file for r in raw.groupBy("src_file").agg(F.min("line_id").alias("m"))
-             .orderBy("m").collect()]
-    table = DeliveryTable(spark, _fresh(spark, "deliveries"))
-    cut = [0, len(files) // 3, len(files) // 2, len(files)]
-    for a, b in zip(cut, cut[1:]):
-        batch = raw.filter(F.col("src_file").isin(files[a:b]))
-        v = table.merge(batch)
-        assert table.merge(batch) == v        # a re-run changes nothing
-    want = current_invoices(raw)
-    assert _sorted(table.current()) == _sorted(want)
+    files = [r.src_file for r in raw.groupBy("src_file").agg(F.min("line_id").alias("m")).orderBy("m").collect()]
+    log, cut = _fresh(spark, "log"), [0, len(files) // 3, len(files) // 2, len(files)]
+    for n, (a, b) in enumerate(zip([0, *cut[1:-1], 0], cut[1:] + [len(files)])):
+        # The last batch delivers all files again.
+        raw.filter(F.col("src_file").isin(files[a:b])).write.parquet(f"{tmp_path}/{n}/invoice_lines.parquet")
+        current = upsert_invoice_deliveries(spark, f"{tmp_path}/{n}", log)
+        report = load_delivered_files(spark, f"{tmp_path}/{n}", log, f"{tmp_path}/{n}/tables")
+    assert _sorted(current) == _sorted(current_invoices(raw))
+    assert _sorted(report) == _sorted(load_delivered_files(spark, odd_dir))
+    assert report.agg(F.sum("received")).first()[0] == raw.count()
+    months = spark.read.parquet(f"{tmp_path}/{n}/tables/supplier_months.parquet")
+    assert months.agg(F.sum("total_invoice_amt")).first()[0] == report.agg(F.sum("current_amount")).first()[0]
+
+
+def test_a_log_that_was_written_in_part_is_completed(spark, sf0001):
+    raw, log = read_invoice_lines(spark, sf0001), _fresh(spark, "part")
+    store_deliveries(raw.filter("line_id % 3 = 0"), log)
+    assert _sorted(store_deliveries(raw, log).select("line_id")) == _sorted(raw.select("line_id"))
 
 
 def test_supplier_history_merge_equals_rebuild(spark, odd_dir):
@@ -62,45 +76,6 @@ def test_ingest_writes_a_complete_typed_table(spark, sf0001):
     assert dict(read_clean_lines(spark, out).dtypes)["invoice_date"] == "date"
 
 
-def test_delivery_table_ignores_an_attempt_without_commit(spark, sf0001):
-    raw = read_invoice_lines(spark, sf0001)
-    root = _fresh(spark, "crash")
-    table = DeliveryTable(spark, root)
-    starts = raw.groupBy("src_file").agg(F.min("line_id").alias("start"))
-    cut = starts.agg(F.percentile_approx("start", 0.5)).first()[0]
-    early = starts.filter(F.col("start") < cut).select("src_file")
-    assert table.merge(raw.join(early, "src_file", "left_semi")) == 1
-    # A run that stopped after writing its snapshot but before its commit record.
-    raw.limit(3).write.parquet(f"{root}/data/s2-stopped/_slice=other")
-    assert table.version() == 1
-    assert table.merge(raw) == 2
-    assert _sorted(table.current()) == _sorted(current_invoices(raw))
-
-
-def test_delivery_merge_rewrites_only_touched_slices(spark):
-    from rxledger.schema import RAW_LINE_SCHEMA
-
-    fields = [f.name for f in RAW_LINE_SCHEMA.fields]
-
-    def line(i, src, inv, qty):
-        # Invented lines: an invoice number, its supplier and a quantity are enough here.
-        r = dict.fromkeys(fields)
-        r.update(line_id=i, src_file=src, invoice_no=inv, supplier_gst_no="27AAAAA0000A1Z5", qty_packs=qty)
-        return tuple(r[c] for c in fields)
-
-    table = DeliveryTable(spark, _fresh(spark, "slices"))
-    first = [line(1, "f1", "INV/2022-23/000000001", 5), line(2, "f1", "INV/2023-24/000000001", 7)]
-    resend = [line(3, "f2", "INV/2023-24/000000001", 9)]
-    table.merge(spark.createDataFrame(first, RAW_LINE_SCHEMA))
-    table.merge(spark.createDataFrame(resend, RAW_LINE_SCHEMA))
-    folders = sorted(table._slice_folders())
-    assert len(folders) == 2
-    assert "/data/s1-" in folders[0] and "_slice=2022-23-000000" in folders[0]
-    assert "/data/s2-" in folders[1] and "_slice=2023-24-000000" in folders[1]
-    got = sorted((r.line_id, r.qty_packs) for r in table.current().collect())
-    assert got == [(1, 5), (3, 9)]
-
-
 def test_supplier_history_merge_of_recent_and_late_lines(spark, odd_dir):
     lines = clean_lines(read_invoice_lines(spark, odd_dir))
     cut = lines.agg(F.percentile_approx("line_id", 0.8)).first()[0]

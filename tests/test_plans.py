@@ -9,6 +9,7 @@ from rxledger.operators import search, tax
 from rxledger.plans import checks, reports
 from rxledger.plans.pipelines import ingest_purchase_lines, read_clean_lines
 from rxledger.sources.storage import checkpoint_root
+from rxledger.sources.tables import read_invoice_lines
 
 
 def _plan(df) -> str:
@@ -47,3 +48,31 @@ def test_catalog_enrichment_does_not_shuffle_the_lines(spark, sf0001):
 def test_price_history_never_gathers_a_product_in_one_task(spark, sf0001):
     plan = _plan(reports.product_price_history(spark, sf0001))
     assert "hashpartitioning(product_name" not in plan
+
+
+def test_filters_of_report_jobs_reach_the_scan(spark, sf0001, tmp_path):
+    base = str(tmp_path)
+    read_invoice_lines(spark, sf0001).write.parquet(f"{base}/invoice_lines.parquet")
+    number = read_invoice_lines(spark, sf0001).agg({"invoice_no": "max"}).first()[0]
+    jobs = [(lambda: reports.gst_breakdown(spark, base, "supplier", "2023-04-01", "2024-03-31"), "GreaterThanOrEqual(invoice_date,2023-04-01)"),
+            (lambda: reports.gst_totals(spark, base, end_date="2023-06-30"), "LessThanOrEqual(invoice_date,2023-06-30)"),
+            (lambda: reports.invoice_line_lookup(spark, base, number), f"EqualTo(invoice_no,{number})"),
+            (lambda: reports.invoice_summary(spark, base, number), f"EqualTo(invoice_no,{number})"),
+            (lambda: reports.search_lines(spark, base, "pharma"), ""), (lambda: reports.schedule_lines(spark, base, "schedule h", "^K", regex=True), "")]
+
+    def results():
+        for job, pushed in jobs:
+            assert pushed in _plan(job()).replace(", ", ",")
+        return [job().collect() for job, _ in jobs]
+
+    raw = results()
+    assert all(raw)
+    ingest_purchase_lines(spark, base, f"{base}/purchase_lines.parquet")
+    assert results() == raw
+    assert all("/purchase_lines.parquet/" in f for f in reports.top_products(spark, base).inputFiles())
+
+
+def test_names_match_as_patterns_on_request(spark, sf0001):
+    names = {r.buyer for r in reports.supplier_invoices(spark, sf0001, "^kavirona.*ltd$", regex=True).select("buyer").collect()}
+    assert names and reports.supplier_invoices(spark, sf0001, "^kavirona.*ltd$").count() == 0
+    assert reports.buyer_gst_paid(spark, sf0001, "^(?!.*a)", regex=True).filter("lower(buyer_name) like '%a%'").count() == 0
