@@ -109,6 +109,12 @@ def valid_arguments(name: Column, arguments: Column, tools: dict[str, dict]) ->
     return F.coalesce(verdict, F.lit(False))
 
 
+def parsed_or_text(arguments: Column) -> Column:
+    """JSON text as the value it holds; other text as a string."""
+    text = F.variant_get(F.parse_json(F.to_json(F.struct(arguments.alias("text")))), "$.text", "variant")
+    return F.coalesce(F.try_parse_json(arguments), text)
+
+
 def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """(conv_id, turn, step, json, problem) for every message, and for every call without a result.
 
@@ -118,13 +124,14 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     message's calls), ``no such call`` (a result that stays at its own turn) and ``no
     result`` (a call whose result is missing; it has no json). Null texts count as empty
     and null roles as ``user``; repeated messages stay repeated, but a call with a repeated
-    identifier counts once. Other columns are ignored.
+    identifier counts once. Arguments that are not valid JSON stay in the message as a string.
+    Other columns are ignored.
     """
     rows = messages.select("conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
                            in_order(F.col("tool_calls").cast(CALLS)).alias("calls"), "tool_call_id")
     said = rows.filter("tool_call_id is null")
     shown = F.transform("calls", lambda c: F.struct(
-        F.try_parse_json(c["arguments"]).alias("arguments"), c["id"].alias("id"), c["name"].alias("name")))
+        parsed_or_text(c["arguments"]).alias("arguments"), c["id"].alias("id"), c["name"].alias("name")))
     wrong = F.exists("calls", lambda c: ~valid_arguments(c["name"], c["arguments"], tools))
     spoken = said.select("conv_id", "turn", F.lit(0).alias("step"), F.to_json(F.struct(
         F.col("text").alias("content"), "role", F.when(F.size("calls") > 0, shown).alias("tool_calls"))).alias("json"),

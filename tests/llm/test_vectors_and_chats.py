@@ -69,3 +69,14 @@ def test_arguments_are_checked_in_depth(spark):
     assert {r.arguments for r in got if r.valid} == set(good)
     with pytest.raises(ValueError):
         valid_arguments(F.lit("t"), F.col("arguments"), {"t": {"$ref": "#/x"}})
+
+
+def test_malformed_arguments_stay_in_the_message(spark):
+    # Calls made up for the test; the first one's arguments are cut off.
+    given = ['{"query": "a \\"b', '{"query":1}', None, ""]
+    calls = [(f"c{n}", "search", a, None) for n, a in enumerate(given)]
+    rows = spark.createDataFrame([(1, 1, "assistant", "x", calls, None)],
+                                 f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string")
+    said = format_chats(rows, {}).filter("step = 0").first()
+    shown = [c.get("arguments") for c in json.loads(said.json)["tool_calls"]]
+    assert shown == ['{"query": "a \\"b', {"query": 1}, None, ""] and said.problem == "invalid arguments"
