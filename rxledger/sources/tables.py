@@ -66,6 +66,12 @@ def read_price_ceilings(spark: SparkSession, base_dir: str) -> DataFrame:
         "ceiling_id", "product_code", "effective_from", "ceiling_per_pack")
 
 
+def read_assistant_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages of the chats in which an assistant answers staff by calling reports."""
+    return spark.read.parquet(table_path(base_dir, "assistant_messages")).select(
+        "message_id", "chat_id", "sent_at", "role", "content", "tool_calls", "tool_call_id")
+
+
 def parse_invoice_dates(raw: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
     """``invoice_date`` text to a date; text that is not a valid date in ``fmt`` becomes null.
 

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["invoice_lines", "feed_files", "trade_parties", "drug_catalog",
-          "supplier_payments", "credit_notes", "price_ceilings"]
+          "supplier_payments", "credit_notes", "price_ceilings", "assistant_messages"]
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
