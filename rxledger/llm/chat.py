@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # JSON Schema types as Spark names the type of a parsed value.
@@ -119,9 +119,12 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """(conv_id, turn, step, json, problem) for every message, and for every call without a result.
 
     ``messages`` has conv_id, turn, role, text, tool_calls (of type ``CALLS``) and
-    tool_call_id, which is set on results. A message is step 0 of its turn; the result of
-    its n-th call is step n. ``problem`` is null or one of ``invalid arguments`` (in the
-    message's calls), ``no such call`` (a result that stays at its own turn) and ``no
+    tool_call_id, which is set on results. A message is step 0 of its turn; the first result of
+    its n-th call is step n. All other results stay at their own turn, right before its message,
+    with steps below 0. So no two rows share a place, unless messages share a turn.
+
+    ``problem`` is null or one of ``invalid arguments`` (in the message's calls), ``no such
+    call`` (of a result), ``repeated result`` (of a call that has an earlier one) and ``no
     result`` (a call whose result is missing; it has no json). Null texts count as empty
     and null roles as ``user``; repeated messages stay repeated, but a call with a repeated
     identifier counts once. Arguments that are not valid JSON stay in the message as a string.
@@ -141,10 +144,15 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
         .groupBy("conv_id", F.col("call.id").alias("call_id")) \
         .agg(F.min(F.struct("turn", (F.col("at") + 1).alias("step"))).alias("place"))
     results = rows.filter("tool_call_id is not null").withColumnRenamed("tool_call_id", "call_id")
-    answered = results.join(calls, ["conv_id", "call_id"], "left").select(
-        "conv_id", F.coalesce("place.turn", "turn").alias("turn"), F.coalesce("place.step", F.lit(0)).alias("step"),
-        F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"))).alias("json"),
-        F.when(F.col("place").isNull(), "no such call").alias("problem"))
+    copy = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy("turn", "text"))
+    placed = results.withColumn("copy", copy).join(calls, ["conv_id", "call_id"], "left")
+    answer = F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"))).alias("json")
+    first = F.col("place").isNotNull() & (F.col("copy") == 1)
+    answered = placed.filter(first).select("conv_id", "place.turn", "place.step", answer, F.lit(None).cast("string").alias("problem"))
+    before = Window.partitionBy("conv_id", "turn").orderBy(F.desc("call_id"), F.desc("copy"))
+    others = placed.filter(~first).select(
+        "conv_id", "turn", (-F.row_number().over(before)).alias("step"), answer,
+        F.when(F.col("place").isNull(), "no such call").otherwise("repeated result").alias("problem"))
     unanswered = calls.join(results, ["conv_id", "call_id"], "left_anti").select(
         "conv_id", "place.turn", "place.step", F.lit(None).cast("string").alias("json"), F.lit("no result").alias("problem"))
-    return spoken.union(answered).union(unanswered)
+    return spoken.union(answered).union(others).union(unanswered)

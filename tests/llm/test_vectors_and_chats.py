@@ -48,7 +48,7 @@ def test_tool_results_follow_their_calls(spark):
     d = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string, json string")
     got = sorted((r for r in format_chats(d, tools).collect() if r.conv_id), key=lambda r: (r.turn, r.step))
     assert [(r.turn, r.step, r.problem) for r in got] == [
-        (0, 0, None), (1, 0, "invalid arguments"), (1, 1, None), (1, 2, "no result"), (1, 3, None), (6, 0, "no such call")]
+        (0, 0, None), (1, 0, "invalid arguments"), (1, 1, None), (1, 2, "no result"), (1, 3, None), (6, -1, "no such call")]
     message = json.loads(got[1].json)
     assert [c["id"] for c in message["tool_calls"]] == ["1", "3", "2"]
     assert got[0].json == '{"content":"hi","role":"user"}'
@@ -80,3 +80,17 @@ def test_malformed_arguments_stay_in_the_message(spark):
     said = format_chats(rows, {}).filter("step = 0").first()
     shown = [c.get("arguments") for c in json.loads(said.json)["tool_calls"]]
     assert shown == ['{"query": "a \\"b', {"query": 1}, None, ""] and said.problem == "invalid arguments"
+
+
+def test_every_row_has_its_own_place(spark):
+    # Chat made up for the test: repeated results, some logged in the turn of a message, and results without a call.
+    calls = [("a", "add", "{}", None), ("b", "add", "{}", None)]
+    said = [(1, 1, "assistant", "x", calls, None), (1, 3, "user", "y", None, None)]
+    results = [(1, t, "tool", text, None, c) for t, text, c in [
+        (3, "late", "a"), (2, "early", "a"), (3, "late", "a"), (3, "?", "z"), (3, "?", "z"), (3, "one", "b"), (4, "?", "y")]]
+    rows = spark.createDataFrame(said + results, f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string")
+    got = sorted(format_chats(rows, {"add": {}}).collect(), key=lambda r: (r.turn, r.step))
+    assert [(r.turn, r.step, json.loads(r.json)["content"], r.problem) for r in got] == [
+        (1, 0, "x", None), (1, 1, "early", None), (1, 2, "one", None),
+        (3, -4, "late", "repeated result"), (3, -3, "late", "repeated result"), (3, -2, "?", "no such call"), (3, -1, "?", "no such call"),
+        (3, 0, "y", None), (4, -1, "?", "no such call")]
