@@ -20,11 +20,13 @@ from rxledger.llm.text import whole_text
 from rxledger.sources.storage import materialize
 
 # Chunk sizes in bytes: shortest, longest, and one cut in 2 ** CUT_BITS places.
-SHORTEST = 24
+SHORTEST = 12
 LONGEST = 256
-CUT_BITS = 5
+CUT_BITS = 4
 WINDOW = 32
-MIN_PASSAGE = 100
+# A passage loses up to some 80 bytes at its ends, where chunks hold other text too. So this
+# finds passages of 50 words (about 300 bytes), and leaves out most that have half as many.
+MIN_PASSAGE = 120
 BLOCK_BYTES = 1 << 20
 
 
