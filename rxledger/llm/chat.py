@@ -145,14 +145,14 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
         .agg(F.min(F.struct("turn", (F.col("at") + 1).alias("step"))).alias("place"))
     results = rows.filter("tool_call_id is not null").withColumnRenamed("tool_call_id", "call_id")
     copy = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy("turn", "text"))
-    placed = results.withColumn("copy", copy).join(calls, ["conv_id", "call_id"], "left")
-    answer = F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"))).alias("json")
-    first = F.col("place").isNotNull() & (F.col("copy") == 1)
-    answered = placed.filter(first).select("conv_id", "place.turn", "place.step", answer, F.lit(None).cast("string").alias("problem"))
-    before = Window.partitionBy("conv_id", "turn").orderBy(F.desc("call_id"), F.desc("copy"))
-    others = placed.filter(~first).select(
-        "conv_id", "turn", (-F.row_number().over(before)).alias("step"), answer,
-        F.when(F.col("place").isNull(), "no such call").otherwise("repeated result").alias("problem"))
-    unanswered = calls.join(results, ["conv_id", "call_id"], "left_anti").select(
-        "conv_id", "place.turn", "place.step", F.lit(None).cast("string").alias("json"), F.lit("no result").alias("problem"))
-    return spoken.union(answered).union(others).union(unanswered)
+    linked = results.withColumn("copy", copy).join(calls, ["conv_id", "call_id"], "full")
+    no_call, no_result = F.col("place").isNull(), F.col("copy").isNull()
+    alone = no_call | F.coalesce(F.col("copy") > 1, F.lit(False))
+    answer = F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"))
+    linked = linked.select(
+        "conv_id", F.when(alone, F.col("turn")).otherwise(F.col("place.turn")).alias("turn"), "place.step", "call_id", "copy", alone.alias("alone"),
+        F.when(~no_result, F.to_json(answer)).alias("json"),
+        F.when(no_result, "no result").when(no_call, "no such call").when(alone, "repeated result").alias("problem"))
+    before = Window.partitionBy("conv_id", "turn", "alone").orderBy(F.desc("call_id"), F.desc("copy"))
+    step = F.when(F.col("alone"), -F.row_number().over(before)).otherwise(F.col("step"))
+    return spoken.union(linked.select("conv_id", "turn", step.alias("step"), "json", "problem"))
