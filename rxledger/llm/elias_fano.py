@@ -45,6 +45,9 @@ class Reader:
         self.high = np.frombuffer(data, np.uint8, n_high, at + n_low)
         self.end = at + n_low + n_high
 
+    def __len__(self) -> int:
+        return self.n
+
     def _low(self, i: int) -> int:
         first = i * self.low_bits
         part = int.from_bytes(self.low[first // 8:(first + self.low_bits + 7) // 8].tobytes(), "little")

@@ -18,6 +18,7 @@ files, and any storage that Spark can reach will do.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,8 +45,9 @@ def pack_shard(doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
     return b"".join((MAGIC, head, elias_fano.encode(ends), elias_fano.encode((known - least).view(np.uint64)), flat.tobytes()))
 
 
-def read_shards(data: bytes) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
-    """The doc_ids, ends and ids of each shard in a file."""
+def open_shards(data: bytes) -> Iterator[tuple[int, int, elias_fano.Reader, elias_fano.Reader, np.ndarray]]:
+    """What each shard of a file holds, still coded: the number of documents without doc_id, the
+    smallest doc_id, the doc_ids less the smallest, the ends, and the ids."""
     at = 0
     while at < len(data):
         if data[at:at + 4] != MAGIC:
@@ -54,11 +56,29 @@ def read_shards(data: bytes) -> Iterator[tuple[list[int | None], np.ndarray, np.
         least = int(np.frombuffer(data, "<i8", 1, at + 16)[0])
         ends = elias_fano.Reader(data, at + 24)
         names = elias_fano.Reader(data, ends.end)
-        ids = np.frombuffer(data, f"<u{width}", n, names.end)
-        yield [None] * unnamed + (names.all().view(np.int64) + least).tolist(), ends.all().astype(np.int64), ids
+        yield unnamed, least, names, ends, np.frombuffer(data, f"<u{width}", n, names.end)
         at = names.end + n * width + 1
 
 
+def read_shards(data: bytes) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """The doc_ids, ends and ids of each shard in a file."""
+    for unnamed, least, names, ends, ids in open_shards(data):
+        yield [None] * unnamed + (names.all().view(np.int64) + least).tolist(), ends.all().astype(np.int64), ids
+
+
+def find_documents(data: bytes, doc_id: int) -> Iterator[np.ndarray]:
+    """The ids of every document in a file with this doc_id.
+
+    Of the coded lists only the few entries that the search touches are read.
+    """
+    for unnamed, least, names, ends, ids in open_shards(data):
+        i = bisect_left(names, doc_id - least)
+        while i < len(names) and names[i] == doc_id - least:
+            at = unnamed + i
+            yield ids[ends[at - 1] if at else 0:ends[at]]
+            i += 1
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
                       shard_tokens: int = SHARD_TOKENS) -> None:
     """Writes the ids of every document, each with ``end_id`` behind it, to a new folder.
@@ -109,3 +129,21 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     bases = materialize(read.groupBy("file").agg(F.sum("n_tokens").alias("n"))
                         .select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")), "token-files")
     return read.join(bases, "file").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def token_ids_of(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """(doc_id, ids) of some documents in a folder of token files, such as those behind a sample to inspect.
+
+    Documents that the files lack have no row; repeated ones have one each.
+    """
+    wanted = sorted(set(doc_ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                data = content.as_py()
+                found = [(d, ids) for d in wanted for ids in find_documents(data, d)]
+                yield pa.record_batch([pa.array([d for d, _ in found], pa.int64()),
+                                       pa.array([ids.astype(np.int64) for _, ids in found], pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, "doc_id long, ids array<long>")
