@@ -58,9 +58,10 @@ def materialize(df, purpose: str):
     This cuts the lineage of iterative jobs like ``DataFrame.checkpoint`` does,
     but computes the input once (a checkpoint recomputes it after its first
     pass unless it is cached), and the result keeps its statistics for the
-    next round's planning.
+    next round's planning. Rows may hold very long texts, so the writer looks at
+    its memory from the first row on, not only after a hundred.
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}).parquet(path)
     return spark.read.parquet(path)
