@@ -30,6 +30,11 @@ from rxledger.llm.text import whole_text, words
 from rxledger.sources.storage import materialize
 
 WINDOW = 8
+
+# Texts of more bytes are counted in blocks of about as many characters, since an
+# array of all their words would take many times their size in memory.
+BLOCK = 1 << 20
+
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
@@ -63,10 +68,30 @@ def _pairs(a: str, step: int) -> Column:
                                     lambda x, y: F.xxhash64(x, y)))
 
 
+def _window_hashes(docs: DataFrame) -> DataFrame:
+    """Turns ``_w1``, the hashes of words, into ``_w8``, one hash per window of eight, by doubling: 2, 4, then 8 words."""
+    d = docs.withColumn("_w2", _pairs("_w1", 1)).drop("_w1")
+    d = d.withColumn("_w4", _pairs("_w2", 2)).drop("_w2")
+    return d.withColumn("_w8", _pairs("_w4", 4)).drop("_w4")
+
+
+def _lines(text: str) -> Column:
+    """The lines that hold a word."""
+    return F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != "")
+
+
+def _character_counts() -> dict[str, Column]:
+    """Signals counted in ``_joined``, the words without the gaps between them."""
+    def count(kind: str) -> Column:
+        return (F.length("_joined") - F.length(F.regexp_replace("_joined", kind, ""))).cast("long")
+
+    return {"word_chars": F.length("_joined").cast("long"), "n_symbols": count(r"[#*$%&|<>]"),
+            "n_capitals": count(r"\p{Lu}"), "n_exclamations": count("!")}
+
+
 def _with_signals(docs: DataFrame) -> DataFrame:
     """Adds the signal columns to rows with a ``_text`` column."""
-    lines = F.filter(F.split("_text", "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != "")
-    d = docs.withColumns({"_words": words(F.col("_text")), "_lines": lines})
+    d = docs.withColumns({"_words": words(F.col("_text")), "_lines": _lines("_text")})
     d = d.withColumns({
         "n_words": F.size("_words").cast("long"),
         "_joined": F.array_join("_words", ""),
@@ -74,10 +99,7 @@ def _with_signals(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_w1": F.transform("_words", lambda w: F.xxhash64(w)),
     }).drop("_words", "_lines")
-    # A window of eight words as one hash, by doubling: 2, 4, then 8 words.
-    d = d.withColumn("_w2", _pairs("_w1", 1)).drop("_w1")
-    d = d.withColumn("_w4", _pairs("_w2", 2)).drop("_w2")
-    d = d.withColumn("_w8", _pairs("_w4", 4)).drop("_w4")
+    d = _window_hashes(d)
     # Only texts with a repeated window need their places: sort windows by hash,
     # keep those equal to a neighbour, and add up the words their places cover.
     d = d.withColumn("_sorted", F.when(
@@ -92,13 +114,46 @@ def _with_signals(docs: DataFrame) -> DataFrame:
         F.lit(0).cast("long"), lambda total, x: total + x)
     return d.withColumns({
         "n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")),
-        "word_chars": F.length("_joined").cast("long"),
-        "n_symbols": F.regexp_count("_joined", F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_capitals": F.regexp_count("_joined", F.lit(r"\p{Lu}")).cast("long"),
-        "n_exclamations": F.regexp_count("_joined", F.lit("!")).cast("long"),
+        **_character_counts(),
     }).drop("_at", "_joined", "_text")
 
 
+def _blocks(text: str, ends: str) -> Column:
+    """A text in blocks of ``BLOCK`` characters, each prolonged to the next character of the class ``ends``."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}+[^{ends}]*+[{ends}]?+"), F.lit(0))
+
+
+def _signals_by_block(texts: DataFrame) -> DataFrame:
+    """The signals of very long texts (``_row``, ``_text``), one row per text that has a word.
+
+    Counts equal those of ``_with_signals``; words and lines are rows here, so a text's size does not matter.
+    """
+    lines = (texts.select("_row", F.explode(_blocks("_text", r"\n")).alias("_text"))
+             .select("_row", F.explode(_lines("_text")).alias("_line")).groupBy("_row", "_line").count()
+             .groupBy("_row").agg(F.sum("count").alias("n_lines"), F.sum(F.col("count") - 1).alias("n_dup_lines")))
+    blocks = (texts.select("_row", F.posexplode(_blocks("_text", r"\x20\x09-\x0D")).alias("_block", "_text"))
+              .select("_row", "_block", words(F.col("_text")).alias("_words"))
+              .select("_row", "_block", F.size("_words").cast("long").alias("n_words"), F.array_join("_words", "").alias("_joined"),
+                      F.transform("_words", lambda w: F.xxhash64(w)).alias("_w1"))
+              .withColumns(_character_counts()).drop("_joined"))
+    blocks = materialize(blocks, "quality-blocks").filter("n_words > 0")
+    counts = blocks.groupBy("_row").agg(*[F.sum(c).alias(c) for c in ["n_words", *_character_counts()]])
+
+    # Windows that begin in a block end within its next seven words, at most seven blocks on.
+    in_text = Window.partitionBy("_row").orderBy("_block")
+    following = F.flatten(F.collect_list(F.slice("_w1", 1, WINDOW - 1)).over(in_text.rowsBetween(1, WINDOW - 1)))
+    before = F.coalesce(F.sum("n_words").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    windows = (_window_hashes(blocks.select("_row", before.alias("_before"), F.concat("_w1", F.slice(following, 1, WINDOW - 1)).alias("_w1")))
+               .select("_row", "_before", F.posexplode("_w8").alias("_i", "_hash"))
+               .select("_row", "_hash", (F.col("_before") + F.col("_i")).alias("_at")))
+    alike = Window.partitionBy("_row", "_hash").orderBy("_at")
+    repeated = windows.select("_row", "_at", F.coalesce(F.lag("_at").over(alike), F.lead("_at").over(alike)).alias("_other")).dropna()
+    step = F.lead("_at", 1).over(Window.partitionBy("_row").orderBy("_at")) - F.col("_at")
+    covered = (repeated.select("_row", F.least(F.coalesce(step, F.lit(WINDOW)), F.lit(WINDOW)).alias("_step"))
+               .groupBy("_row").agg(F.sum("_step").alias("n_repeat_words")))
+    return counts.join(lines, "_row").join(covered, "_row", "left")
+
+
 def _exceeds(rule: str, cutoff: Column) -> Column:
     """Whether a document's share for a rule is above a cutoff; false where either is null."""
     return F.coalesce(F.try_divide(*RULES[rule]) > cutoff, F.lit(False))
@@ -173,13 +228,19 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
 
     ``labels`` has doc_id and quality (1: good). ``carry`` lists the columns of
     ``docs`` to keep (default: all). Null texts count as empty and fail; a null
-    stratum is a stratum of its own; repeated rows are judged alike; with no
-    labels only the plain faults reject.
+    stratum counts as the empty one; repeated rows are judged alike; with no
+    labels only the plain faults reject; no documents give no rows. Texts may be
+    of any length.
     """
     carry = docs.columns if carry is None else carry
     rows = docs.select(F.struct(*carry).alias("doc"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                        F.col("doc_id").alias("_id"), whole_text().alias("_text"))
-    judged = materialize(_with_signals(rows), "quality")
+    judged = _with_signals(rows.filter(F.octet_length("_text") <= BLOCK))
+    long = materialize(rows.filter(F.octet_length("_text") > BLOCK).withColumn("_row", F.monotonically_increasing_id()), "quality-long")
+    if not long.isEmpty():
+        counted = long.drop("_text").join(_signals_by_block(long.select("_row", "_text")), "_row", "left").drop("_row")
+        judged = judged.unionByName(counted.fillna(0, SIGNALS))
+    judged = materialize(judged, "quality")
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
     cutoffs = materialize(certified_cutoffs(
         judged.drop("doc").join(good, "_id", "left_semi"), max_false_rejection), "quality-cutoffs")

@@ -6,8 +6,9 @@ much more often toxic texts hold it than others, and a logistic regression is fi
 on the scaled features (Wang and Manning, "Baselines and Bigrams", ACL 2012). Character
 n-grams also catch inflected and disguised forms of the words seen in training.
 
-The model is fitted in one task on at most ``most_toxic`` texts labelled toxic and three
-times as many others, drawn at random; scoring is then one pass over the documents.
+The model is fitted in one task on the features of at most ``most_toxic`` texts labelled
+toxic and three times as many others, drawn at random; scoring is then one pass over the
+documents.
 """
 
 from __future__ import annotations
@@ -64,10 +65,9 @@ class Features:
         return self._distinct(np.concatenate(kept)) if kept else np.zeros(0, np.int64)
 
 
-def fit_weights(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """One weight per feature, log-count ratio included, and the intercept."""
-    size, features = 1 << FEATURE_BITS, Features()
-    found = [features.of(t) for t in texts]
+def fit_weights(found: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """One weight per feature, log-count ratio included, and the intercept, from each text's features."""
+    size = 1 << FEATURE_BITS
     count = {y: np.bincount(np.concatenate([f for f, t in zip(found, toxic) if t == y] or [np.zeros(0, np.int64)]),
                             minlength=size) for y in (0, 1)}
     share = {y: (count[y] + SMOOTHING) / ((toxic == y).sum() + SMOOTHING) for y in (0, 1)}
@@ -103,14 +103,21 @@ def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC) -> tup
     chosen = F.broadcast(sample(1, most_toxic).union(sample(0, OTHERS_PER_TOXIC * most_toxic)))
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select("text", F.col("toxic").cast("long"))
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = Features()
+        for batch in batches:
+            for text, toxic in zip(batch.column(0), batch.column(1)):
+                found = features.of(text.as_py()).astype("<i4").tobytes()
+                yield pa.record_batch([pa.array([found]), pa.array([toxic.as_py()])], ["features", "toxic"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
-        weights, bias = fit_weights([t for t, _ in rows], np.array([y for _, y in rows], np.int64))
+        rows = [(np.frombuffer(f.as_py(), "<i4"), y.as_py()) for b in batches for f, y in zip(b.column(0), b.column(1))]
+        weights, bias = fit_weights([f for f, _ in rows], np.array([y for _, y in rows], np.int64))
         used = np.flatnonzero(weights)
         yield pa.record_batch([pa.array([x]) for x in (
             used.astype("<i4").tobytes(), weights[used].astype("<f4").tobytes(), bias)], ["used", "weights", "bias"])
 
-    model = texts.repartition(1).mapInArrow(run, "used binary, weights binary, bias double").first()
+    model = texts.mapInArrow(hashed, "features binary, toxic long").repartition(1).mapInArrow(run, "used binary, weights binary, bias double").first()
     full = np.zeros(1 << FEATURE_BITS, np.float32)
     if model is None:
         return full, 0.0
