@@ -128,10 +128,12 @@ def _signals_by_block(texts: DataFrame) -> DataFrame:
 
     Counts equal those of ``_with_signals``; words and lines are rows here, so a text's size does not matter.
     """
-    lines = (texts.select("_row", F.explode(_blocks("_text", r"\n")).alias("_text"))
-             .select("_row", F.explode(_lines("_text")).alias("_line")).groupBy("_row", "_line").count()
+    # Before a plain explode Spark filters out empty arrays, which computes these arrays once more or far
+    # more often; before explode_outer it doesn't.
+    lines = (texts.select("_row", F.explode_outer(_blocks("_text", r"\n")).alias("_text"))
+             .select("_row", F.explode_outer(_lines("_text")).alias("_line")).dropna().groupBy("_row", "_line").count()
              .groupBy("_row").agg(F.sum("count").alias("n_lines"), F.sum(F.col("count") - 1).alias("n_dup_lines")))
-    blocks = (texts.select("_row", F.posexplode(_blocks("_text", r"\x20\x09-\x0D")).alias("_block", "_text"))
+    blocks = (texts.select("_row", F.posexplode_outer(_blocks("_text", r"\x20\x09-\x0D")).alias("_block", "_text"))
               .select("_row", "_block", words(F.col("_text")).alias("_words"))
               .select("_row", "_block", F.size("_words").cast("long").alias("n_words"), F.array_join("_words", "").alias("_joined"),
                       F.transform("_words", lambda w: F.xxhash64(w)).alias("_w1"))
@@ -144,8 +146,9 @@ def _signals_by_block(texts: DataFrame) -> DataFrame:
     following = F.flatten(F.collect_list(F.slice("_w1", 1, WINDOW - 1)).over(in_text.rowsBetween(1, WINDOW - 1)))
     before = F.coalesce(F.sum("n_words").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     windows = (_window_hashes(blocks.select("_row", before.alias("_before"), F.concat("_w1", F.slice(following, 1, WINDOW - 1)).alias("_w1")))
-               .select("_row", "_before", F.posexplode("_w8").alias("_i", "_hash"))
-               .select("_row", "_hash", (F.col("_before") + F.col("_i")).alias("_at")))
+               .select("_row", "_before", F.posexplode_outer("_w8").alias("_i", "_hash")).dropna()
+               .select("_row", "_hash", (F.col("_before") + F.col("_i")).alias("_at"))
+               .repartition("_row", "_hash"))
     alike = Window.partitionBy("_row", "_hash").orderBy("_at")
     repeated = windows.select("_row", "_at", F.coalesce(F.lag("_at").over(alike), F.lead("_at").over(alike)).alias("_other")).dropna()
     step = F.lead("_at", 1).over(Window.partitionBy("_row").orderBy("_at")) - F.col("_at")
