@@ -13,6 +13,9 @@ SEARCH_SCOPES = {
     "all": ["product_name", "manufacturer_name", "supplier_name", "buyer_name"],
 }
 
+# Bits in which keys are marked, in words of 64: a table of half a million rows at most.
+MARKS = 1 << 25
+
 
 def check_limit(n: int | None, name: str) -> None:
     if n is not None and n < 0:
@@ -34,3 +37,18 @@ def ranked_head(df: DataFrame, n: int | None, *order: Column) -> DataFrame:
     check_limit(n, "top_n")
     out = df.orderBy(*order)
     return out if n is None else out.limit(n)
+
+
+def parted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and the others, whose key surely is not.
+
+    ``key`` is a 64-bit hash in both tables. Each key sets one of ``MARKS`` bits, which are small
+    enough to broadcast however many keys there are, so wide rows are told apart without a shuffle.
+    If few rows have such a key, an exact join or aggregate over the first part alone moves few rows.
+    """
+    mark = F.pmod(F.col(key), F.lit(MARKS))
+    bit = (mark % 64).cast("int")
+    words = (keys.groupBy(F.shiftright(mark, 6).alias("_word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")))
+    marked = (F.shiftright(mark, 6) == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(words), marked, "left_semi"), rows.join(F.broadcast(words), marked, "left_anti")

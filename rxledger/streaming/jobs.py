@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions.dates import parse_iso_date, utc_date, utc_hour
 from rxledger.functions.text import blank_if_missing, is_yes, party_id, strip_ws
+from rxledger.operators.common import parted
 from rxledger.operators.deliveries import invoice_slice
 from rxledger.operators.quality import content_key
-from rxledger.schema import LINE_COLUMNS, MONEY_SUM, RAW_LINE_SCHEMA
-from rxledger.sources.storage import path_exists
+from rxledger.schema import BUSINESS_COLUMNS, LINE_COLUMNS, MONEY_SUM, RAW_LINE_SCHEMA
+from rxledger.sources.storage import materialize, path_exists
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,11 +59,10 @@ def _batch_writer(sink: str, transform):
     return write
 
 
-def write_attempt(out: DataFrame, sink: str, batch_id: int, partition_by: str | None = None) -> None:
+def write_attempt(out: DataFrame, sink: str, batch_id: int) -> None:
     spark = out.sparkSession
     attempt = "a" + uuid.uuid4().hex
-    writer = out.write.partitionBy(partition_by) if partition_by else out.write
-    writer.parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+    out.write.parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
     (spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
      .write.parquet(f"{sink}/_commits/{batch_id}-{attempt}"))
 
@@ -93,31 +93,33 @@ def start_ingest_lines(stream: DataFrame, run: StreamRun, available_now: bool =
 
     Two lines are copies when every business column is equal (null equal to
     null). Of each set of copies only the earliest survives (smallest loaded_at,
-    then line_id): within a batch one aggregate on the content digest keeps the
-    earliest copy whole (combined map-side, so a large set of copies is reduced
-    before the shuffle), and copies of lines kept by earlier batches are removed
-    by an anti join on the digest stored with every kept line.
+    then line_id). Most lines have no copy: a 64-bit hash that occurs once, in the
+    batch and among earlier lines, shows that, and they are written where they are. Only
+    the others are shuffled: one aggregate on the content digest keeps the earliest copy,
+    and an anti join on the digests of earlier batches removes what those have kept.
     """
     spark = stream.sparkSession
     sink = run.sink
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One aggregate keeps the earliest copy whole, so the batch is shuffled once.
-        row = F.struct(*[F.col(c) for c in LINE_COLUMNS])
-        fresh = (batch.select(*LINE_COLUMNS).withColumn("content_key", content_key())
-                 .groupBy("content_key")
-                 .agg(F.min_by(row, F.struct("loaded_at", "line_id")).alias("_first"))
-                 .select("_first.*", "content_key"))
-        fresh = fresh.withColumn("_slice", invoice_slice())
+        lines = batch.select(*LINE_COLUMNS, F.xxhash64(*BUSINESS_COLUMNS).alias("content_hash"), invoice_slice().alias("invoice_slice"))
+        hashes, seen = lines.select("content_hash"), None
         if path_exists(spark, f"{sink}/_commits"):
-            # Copies share their invoice number, hence their slice: only the slices
-            # this batch touches are read back (partition pruning), not the history.
-            touched = [r._slice for r in fresh.select("_slice").distinct().collect()]
+            # Copies share their invoice number, hence their slice. Lines arrive roughly by
+            # invoice number, so most files of the history hold none of this batch's slices.
+            touched = [r.invoice_slice for r in lines.select("invoice_slice").distinct().collect()]
             seen = (committed_rows(spark, sink)
-                    .filter((F.col("batch_id") < batch_id) & F.col("_slice").isin(touched))
-                    .select("content_key"))
-            fresh = fresh.join(seen, "content_key", "left_anti")
-        write_attempt(fresh, sink, batch_id, partition_by="_slice")
+                    .filter((F.col("batch_id") < batch_id) & F.col("invoice_slice").isin(touched)))
+            hashes = hashes.unionByName(seen.select("content_hash"))
+        # Written first, as a stream's batches run without adaptive execution and a broadcast has a time limit.
+        repeated = materialize(hashes.groupBy("content_hash").count().filter("count > 1").select("content_hash"), "repeated-lines")
+        some, single = parted(lines.withColumn("content_key", content_key()), repeated, "content_hash")
+        row = F.struct(*[F.col(c) for c in lines.columns])
+        first = (some.groupBy("content_key").agg(F.min_by(row, F.struct("loaded_at", "line_id")).alias("_first"))
+                 .select("_first.*", "content_key"))
+        if seen is not None:
+            first = first.join(seen.select("content_key"), "content_key", "left_anti")
+        write_attempt(single.unionByName(first), sink, batch_id)
 
     return _start(stream, run, write, available_now=available_now)
 

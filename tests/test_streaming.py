@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from rxledger.plans import checks
@@ -53,6 +54,20 @@ def test_ingest_survives_restart(spark, odd_dir):
     assert_same_rows(jobs.read_ingested_lines(spark, run.sink), odd_dir, streams.FIRST_COPIES_SQL)
 
 
+def test_ingest_moves_only_lines_with_copies(spark, delivered_lines):
+    folder = tempfile.mkdtemp(prefix="run-place-", dir="/tmp")
+    delivered_lines.write.parquet(f"{folder}/in")
+    run = StreamRun(checkpoint=f"{folder}/checkpoint", sink=f"{folder}/out")
+    jobs.start_ingest_lines(jobs.read_line_stream(spark, f"{folder}/in"), run).awaitTermination()
+    kept = spark.read.parquet(f"{run.sink}/batch_id=0").select("line_id", F.input_file_name().alias("at")).collect()
+    assert sorted(r.line_id for r in kept) == [*range(400), 1000]      # 1001 is a copy of 1
+    stretches = {}
+    for r in kept:
+        if r.line_id not in (1, 1000):
+            stretches.setdefault(r.at, set()).add(r.line_id // 100)
+    assert all(len(s) == 1 for s in stretches.values())
+
+
 def test_hourly_totals_survive_restart(spark, odd_dir):
     run = _run_in_two_goes(spark, odd_dir, jobs.start_hourly_load_totals, "hourly")
     assert_same_rows(jobs.read_hourly_load_totals(spark, run.sink), odd_dir, streams.HOURLY_LOAD_TOTALS_SQL)
