@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import party_id
+from rxledger.operators.common import parted
 
 
 def invoice_key() -> list[Column]:
@@ -23,16 +24,21 @@ def _same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()) ->
 def current_invoices(raw: DataFrame) -> DataFrame:
     """Keep, for each invoice key, exactly the rows of the file holding its greatest line_id.
 
-    The winning file per key comes from a partial aggregate (``max_by``), so a
-    key with very many rows is combined map-side; the semi join back is keyed on
-    (key, file), where adaptive execution splits any skewed key. A null invoice
-    number is a key of its own (null-safe equality).
+    Most invoices come in one file only, and their rows are kept where they are. Only rows of
+    invoices sent in several files are compared: the winning file per key comes from a partial
+    aggregate (``max_by``), and the semi join back is keyed on (key, file), where adaptive
+    execution splits any skewed key. A null invoice number is a key of its own (null-safe equality).
     """
     cols = raw.columns
-    keyed = raw.select("*", *invoice_key())
-    winners = (keyed.groupBy("_inv", "_sup").agg(F.max_by("src_file", "line_id").alias("_win"))
+    keyed = raw.select("*", *invoice_key()).withColumn("_key", F.xxhash64("_inv", "_sup"))
+    file = F.xxhash64("src_file")
+    resent = (keyed.groupBy("_key").agg(F.min(file).alias("a"), F.max(file).alias("b"), F.max(F.col("src_file").isNull()).alias("unnamed"))
+              .filter((F.col("a") != F.col("b")) | F.col("unnamed")).select("_key"))
+    several, single = parted(keyed, resent, "_key")
+    winners = (several.groupBy("_inv", "_sup").agg(F.max_by("src_file", "line_id").alias("_win"))
                .withColumnRenamed("_win", "src_file"))
-    return keyed.join(winners, _same_key(keyed, winners, ("src_file",)), "left_semi").select(*cols)
+    latest = several.join(winners, _same_key(several, winners, ("src_file",)), "left_semi")
+    return single.select(*cols).unionByName(latest.select(*cols))
 
 
 # Invoice numbers look like INV/2024-25/000004707: fiscal year, then serial.

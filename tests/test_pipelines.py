@@ -56,6 +56,17 @@ def _in_place(lines, place):
     return all(r.n == 1 for r in held.collect())
 
 
+def test_only_invoices_sent_again_are_moved(spark, delivered_lines):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")      # as if the tables were large
+    try:
+        current = current_invoices(delivered_lines).select("line_id", F.spark_partition_id().alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.line_id for r in current) == [*range(5, 400), 1000, 1001]
+    assert _in_place(spark.createDataFrame(current), F.col("at"))
+
+
 def test_the_log_keeps_lines_as_they_were_delivered(spark, delivered_lines):
     log = _fresh(spark, "in-place")
     assert _in_place(store_deliveries(delivered_lines.filter("line_id % 2 = 0"), log), F.input_file_name())
